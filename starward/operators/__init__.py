@@ -2,7 +2,7 @@
 
 from starward.operators.asof import rebuild_as_of
 from starward.operators.graph import connected_components, star_edges
-from starward.operators.keys import assign_surrogate_keys, sequence_numbers
+from starward.operators.keys import assign_surrogate_keys, bucket_numbers, sequence_numbers
 from starward.operators.merge import (
     MergeError,
     any_changed,
@@ -18,6 +18,7 @@ __all__ = [
     "MergeError",
     "any_changed",
     "assign_surrogate_keys",
+    "bucket_numbers",
     "changed_columns",
     "classify",
     "connected_components",

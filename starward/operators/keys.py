@@ -49,15 +49,47 @@ def sequence_numbers(
     )
 
 
+def bucket_numbers(
+    df: DataFrame,
+    keys: Sequence[str],
+    start: int = 1,
+    out_col: str = "seq",
+    group_by: Sequence[str] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: consecutive integers from ``start`` (per ``group_by`` group), in no promised order.
+
+    Rows are spread over ``buckets`` hash buckets of ``keys``; each bucket is numbered in ``keys``
+    order and offset by the sizes of the buckets before it. Hashing and ordering are
+    deterministic, so the same input gets the same numbers, and everything stays in one plan with
+    no materialisation. When ``keys`` are unique the buckets are even, whatever the skew of the
+    group columns; rows equal in ``keys`` are interchangeable and number in either order.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_by = list(group_by)
+    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
+    counts = tagged.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    rank = F.row_number().over(Window.partitionBy(*group_by, "_bucket").orderBy(*keys))
+    return (
+        tagged.withColumn("_rank", rank)
+        .join(offsets, [*group_by, "_bucket"])
+        .withColumn(out_col, (F.lit(start) + F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
+        .drop("_bucket", "_rank", "_offset")
+    )
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     natural_key: Sequence[str],
     high_water: int,
     key_col: str,
 ) -> DataFrame:
-    """Give each row a new key above ``high_water``, in natural-key order.
+    """Give each row a new key above ``high_water``; ``natural_key`` must be unique in ``df``.
 
     ``high_water`` is the largest key ever given by the dimension, deleted rows included, so a
-    key is never reused and keys given later are always larger.
+    key is never reused and keys given later are always larger. Keys are dense and the same for
+    the same input, so rerunning a load gives the same keys.
     """
-    return sequence_numbers(df, list(natural_key), start=high_water + 1, out_col=key_col)
+    return bucket_numbers(df, list(natural_key), start=high_water + 1, out_col=key_col)

@@ -99,9 +99,9 @@ def scd1_merge(
     column, ``key``) is not deleted but ``kept`` with its old values: operational records still
     point at it. New ids get keys above ``high_water``.
 
-    Returns the change set: ``load_date``, ``key``, ``action``, the tracked columns and
-    ``key_col`` after the load; values and key are null on ``delete``. The dimension after the
-    load is every row whose action is not ``delete``.
+    Returns the change set: ``load_date``, ``key``, ``action``, the tracked columns after the
+    load (null on ``delete``) and ``key_col`` (on ``delete`` the key the row held). The dimension
+    after the load is every row whose action is not ``delete``.
     """
     if check:
         check_source(source, [key], allow_empty)
@@ -127,14 +127,13 @@ def scd1_merge(
         F.col(key),
         F.col("_action").alias("action"),
         *values,
-        F.when(F.col("_action") != DELETE, F.col(f"_t_{key_col}")).cast("bigint").alias(key_col),
+        F.col(f"_t_{key_col}").cast("bigint").alias(key_col),
     )
     return _key_inserts(changes, [key], key_col, high_water)
 
 
 def _key_inserts(changes: DataFrame, natural_key: Sequence[str], key_col: str, high_water: int) -> DataFrame:
-    """Fill ``key_col`` of insert rows with new keys; the change set is materialised once."""
-    changes = changes.checkpoint(eager=True)
+    """Fill ``key_col`` of insert rows with new keys, in the same plan as the change set."""
     inserts = changes.filter(F.col("action") == INSERT).drop(key_col)
     keyed = assign_surrogate_keys(inserts, natural_key, high_water, key_col)
     return changes.filter(F.col("action") != INSERT).unionByName(keyed)

@@ -25,7 +25,7 @@ from starward.functions import (
     visit_time_ok,
     visit_timestamp,
 )
-from starward.operators import reference_orphans, sequence_numbers
+from starward.operators import bucket_numbers, sequence_numbers
 from starward.plans.operational import next_dates
 from starward.sources import Tables
 
@@ -223,21 +223,16 @@ def visit_drop_orphans(merged: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _ids_by_business_date(df: DataFrame, order: list[str], base: int, out_col: str) -> DataFrame:
-    """Ids ``base + yyyyMMdd * 2^32 + position within the business date``.
+    """Ids ``base + yyyyMMdd * 2^32 + number within the business date``.
 
     The block of a business date depends only on that date and its own rows, so reloading a date
     gives the same ids and never touches another date's ids; ``base`` lies above every existing
-    id. Positions come from one distributed sequence, offset by each date's first number (a
-    per-date minimum, combined map-side).
+    id. Numbers within a date come from hash buckets of the row, so a date holding a third of
+    all rows is still numbered by many tasks.
     """
-    numbered = sequence_numbers(df, ["business_date", *order], start=0, out_col="_seq")
-    firsts = numbered.groupBy("business_date").agg(F.min("_seq").alias("_first"))
+    numbered = bucket_numbers(df, order, start=0, out_col="_seq", group_by=["business_date"])
     day = (F.year("business_date") * 10000 + F.month("business_date") * 100 + F.dayofmonth("business_date")).cast("bigint")
-    return (
-        numbered.join(firsts, "business_date")
-        .withColumn(out_col, F.lit(base) + F.shiftleft(day, 32) + (F.col("_seq") - F.col("_first")))
-        .drop("_seq", "_first")
-    )
+    return numbered.withColumn(out_col, F.lit(base) + F.shiftleft(day, 32) + F.col("_seq")).drop("_seq")
 
 
 def _next_id(df: DataFrame, col: str) -> int:

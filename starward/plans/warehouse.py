@@ -182,6 +182,7 @@ class Warehouse:
         self._done: dict[str, list[dt.date]] = {}
         self._ops_ready = False
         self._next_log_id: int | None = None
+        self._hw: dict[str, int] = {}
 
     # ----------------------------------------------------------------- storage
     def _path(self, step: str) -> str:
@@ -239,17 +240,23 @@ class Warehouse:
             done.sort()
 
     def _high_water(self, step: str) -> int:
-        if not self._done.get("_keys/" + step):
-            return 0
-        top = self.spark.read.parquet(f"{self.root}/_keys/{step}").agg(F.max("high_water")).first()[0]
-        return int(top or 0)
-
-    def _record_high_water(self, step: str, load: dt.date, key_col: str, previous: int) -> None:
-        top = self.changes_at(step, load).agg(F.max(key_col)).first()[0]
-        value = max(previous, int(top or 0))
-        row = self.spark.createDataFrame([(load, value)], "load_date date, high_water bigint")
+        """Largest key the dimension ever gave; read from ``<root>/_keys`` once, then kept in memory."""
+        if step not in self._hw:
+            self._hw[step] = 0
+            if self._done.get("_keys/" + step):
+                top = self.spark.read.parquet(f"{self.root}/_keys/{step}").agg(F.max("high_water")).first()[0]
+                self._hw[step] = int(top or 0)
+        return self._hw[step]
+
+    def _record_high_water(self, step: str, load: dt.date, top: int | None) -> None:
+        """Append a new high-water mark when the load gave keys above the previous one."""
+        previous = self._high_water(step)
+        if top is None or top <= previous:
+            return
+        row = self.spark.createDataFrame([(load, int(top))], "load_date date, high_water bigint")
         row.write.mode("append").parquet(f"{self.root}/_keys/{step}")
         self._done.setdefault("_keys/" + step, []).append(load)
+        self._hw[step] = int(top)
 
     # ------------------------------------------------------------- operational
     def _prepare_operational(self) -> None:
@@ -435,13 +442,19 @@ class Warehouse:
             changes = self._step_fact_shifts(load)
         else:
             raise ValueError(f"unknown step {step!r}")
-        previous = self._high_water(step) if step in TYPE1_DIMENSIONS or step == "dim_patients" else 0
         self._write(step, load, changes)
-        if step in TYPE1_DIMENSIONS:
-            self._record_high_water(step, load, TYPE1_DIMENSIONS[step].key_col, previous)
-        elif step == "dim_patients":
-            self._record_high_water(step, load, "patient_key", previous)
-        counts = {r["action"]: r["count"] for r in self.changes_at(step, load).groupBy("action").count().collect()}
+        key_col = TYPE1_DIMENSIONS[step].key_col if step in TYPE1_DIMENSIONS else "patient_key"
+        keyed = step in TYPE1_DIMENSIONS or step == "dim_patients"
+        summary = self.changes_at(step, load).groupBy("action").agg(
+            F.count(F.lit(1)).alias("n"), (F.max(key_col) if keyed else F.lit(None)).alias("top")
+        )
+        counts, top = {}, None
+        for r in summary.collect():
+            counts[r["action"]] = r["n"]
+            if r["top"] is not None:
+                top = max(top or 0, int(r["top"]))
+        if keyed:
+            self._record_high_water(step, load, top)
         inserted = counts.get(INSERT, 0)
         updated = counts.get(UPDATE, 0) + counts.get(CLOSE, 0)
         deleted = counts.get(DELETE, 0)

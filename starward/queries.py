@@ -27,12 +27,22 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+#: Warehouses refreshed in this application, by (application id, input folder, Type 2 mode).
+_REFRESHED: dict[tuple[str, str, str], Warehouse] = {}
+
+
 def _warehouse(spark: SparkSession, root: str, steps=None, patient_mode: str = "current") -> Warehouse:
-    wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "warehouse"), patient_mode=patient_mode)
-    if steps is None:
+    """A warehouse refreshed over every load from the tables under ``root``.
+
+    Reports read the warehouse a refresh wrote, so within one application a completed refresh of
+    the same input folder is reused; ``warehouse_refresh`` always builds a new one.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), patient_mode)
+    wh = _REFRESHED.get(key)
+    if wh is None:
+        wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "warehouse"), patient_mode=patient_mode)
         wh.run()
-    else:
-        wh.run(steps=steps)
+        _REFRESHED[key] = wh
     return wh
 
 
@@ -116,7 +126,10 @@ _PATIENT_COLUMNS = ["patient_id", "start_date", "end_date", "is_current", "full_
 
 def _type1(spark, root, step):
     wh = _warehouse(spark, root, steps=[step])
-    return wh.changes(step).select(*_TYPE1_COLUMNS[step])
+    cols = _TYPE1_COLUMNS[step]
+    key_col = cols[-1]
+    live = F.col("action") != "delete"
+    return wh.changes(step).select(*cols[:-1], F.when(live, F.col(key_col)).alias(key_col))
 
 
 def scd1_clinics(spark, root):
