@@ -73,9 +73,21 @@ def drop_layouts(drop_files: DataFrame) -> DataFrame:
 
 def drop_file_catalog(tables: Tables) -> DataFrame:
     """Every delivery with its business date, clinic, layout, line count, redelivery rank and lateness."""
-    layouts = drop_layouts(tables.drop_files)
     lines = tables.visit_lines.select("delivery_id").unionByName(tables.patient_lines.select("delivery_id"))
     counts = lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("line_rows"))
+    return drop_file_catalog_of(tables.drop_files, counts)
+
+
+def drop_file_catalog_of(drop_files: DataFrame, line_counts: DataFrame | None) -> DataFrame:
+    """The catalogue of the given deliveries; ``line_counts`` (delivery_id, line_rows) may be absent.
+
+    The redelivery rank orders the deliveries of one path by arrival, so it needs every delivery
+    of that path in ``drop_files``; the window runs per path over the small delivery table.
+    """
+    layouts = drop_layouts(drop_files)
+    if line_counts is None:
+        line_counts = drop_files.select("delivery_id").limit(0).withColumn("line_rows", F.lit(0).cast("bigint"))
+    counts = line_counts
     rank = F.row_number().over(Window.partitionBy("file_path").orderBy("arrived_at", "delivery_id"))
     return layouts.join(counts, "delivery_id", "left").select(
         "delivery_id",
