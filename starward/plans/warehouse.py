@@ -15,7 +15,9 @@ grows.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,12 @@ STEPS = (
     "fact_visits",
 )
 
+#: Steps grouped into phases: a phase's steps are independent and run together.
+PHASES = (
+    ("dim_dates", "dim_clinics", "dim_doctors", "dim_shifts", "dim_procedures", "dim_patients"),
+    ("fact_doctor_shifts", "fact_visits"),
+)
+
 #: Log message of each step when it succeeds.
 SUCCESS_MESSAGES = {
     "dim_dates": "calendar loaded",
@@ -183,6 +191,8 @@ class Warehouse:
         self._ops_ready = False
         self._next_log_id: int | None = None
         self._hw: dict[str, int] = {}
+        self._log_lock = threading.Lock()
+        self._ops_lock = threading.Lock()
 
     # ----------------------------------------------------------------- storage
     def _path(self, step: str) -> str:
@@ -261,8 +271,11 @@ class Warehouse:
     # ------------------------------------------------------------- operational
     def _prepare_operational(self) -> None:
         """Rebuild visits and doctor shifts as of every load once, partitioned by load date."""
-        if self._ops_ready:
-            return
+        with self._ops_lock:
+            if not self._ops_ready:
+                self._write_operational()
+
+    def _write_operational(self) -> None:
         visits_as_of(self.tables.visit_records, self.loads).write.mode("overwrite").partitionBy("load_date").parquet(
             f"{self.root}/_operational/visits"
         )
@@ -417,12 +430,14 @@ class Warehouse:
 
     # --------------------------------------------------------------------- log
     def _log(self, step: str, message: str) -> None:
-        if self._next_log_id is None:
-            top = self.tables.etl_log.agg(F.max("log_id")).first()[0]
-            self._next_log_id = int(top or 0) + 1
-        row = (self._next_log_id, dt.datetime.now(), step, message[:2000])
-        self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/etl_log")
-        self._next_log_id += 1
+        """Append one row to the audit log; ids continue after the operational log's largest."""
+        with self._log_lock:
+            if self._next_log_id is None:
+                top = self.tables.etl_log.agg(F.max("log_id")).first()[0]
+                self._next_log_id = int(top or 0) + 1
+            row = (self._next_log_id, dt.datetime.now(), step, message[:2000])
+            self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/etl_log")
+            self._next_log_id += 1
 
     def log(self) -> DataFrame:
         """The audit log: the operational log's rows followed by this warehouse's appended rows."""
@@ -461,18 +476,32 @@ class Warehouse:
         unchanged = counts.get(UNCHANGED, 0) + counts.get(KEPT, 0)
         return (load, step, 1, inserted, updated, deleted, unchanged)
 
+    def _run_logged(self, step: str, load: dt.date) -> tuple:
+        try:
+            row = self.run_step(step, load)
+        except Exception as exc:
+            self._log(step, f"error: {type(exc).__name__}: {exc}")
+            return (load, step, -1, 0, 0, 0, 0)
+        self._log(step, SUCCESS_MESSAGES[step])
+        return row
+
     def run_load(self, load: dt.date, steps: Sequence[str] = STEPS) -> list[tuple]:
-        """Run the steps of one load in order; the first failure is logged and ends the load."""
+        """Run one load: the calendar and dimensions together, then both facts together.
+
+        Steps of one phase are independent, so their Spark jobs are submitted from parallel
+        threads and share the cluster. A failing dimension step is logged with status -1 and the
+        load stops before its facts, which would otherwise join incomplete dimensions.
+        """
         rows = []
-        for step in [s for s in STEPS if s in steps]:
-            try:
-                row = self.run_step(step, load)
-            except Exception as exc:
-                self._log(step, f"error: {type(exc).__name__}: {exc}")
-                rows.append((load, step, -1, 0, 0, 0, 0))
+        for phase in PHASES:
+            wanted = [s for s in phase if s in steps]
+            if not wanted:
+                continue
+            with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+                results = list(pool.map(lambda step: self._run_logged(step, load), wanted))
+            rows.extend(results)
+            if any(r[2] != 1 for r in results):
                 break
-            self._log(step, SUCCESS_MESSAGES[step])
-            rows.append(row)
         return rows
 
     def run(self, steps: Sequence[str] = STEPS, loads: Sequence[dt.date] | None = None) -> DataFrame:

@@ -296,7 +296,9 @@ def fact_doctor_shifts_sync(spark, root):
 
 def warehouse_refresh(spark, root):
     wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "warehouse"))
-    return wh.run()
+    status = wh.run().checkpoint(eager=True)
+    _REFRESHED[(spark.sparkContext.applicationId, root.rstrip("/"), "current")] = wh
+    return status
 
 
 def warehouse_rerun(spark, root):
