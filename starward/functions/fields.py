@@ -20,16 +20,17 @@ EMAIL_PATTERN = (
 )
 
 # Visit time of day: hour 0-23 in one or two digits, two-digit minutes, optional two-digit seconds.
-VISIT_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?$"
+VISIT_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?\z"
 
 # Visit ids: 1 to 18 ASCII digits, leading zeros allowed.
-VISIT_ID_PATTERN = r"^[0-9]{1,18}$"
+VISIT_ID_PATTERN = r"^[0-9]{1,18}\z"
 
 # Visit charge: optional minus, optional dollar sign, digits, optional 1 to 4 decimals.
-VISIT_CHARGE_PATTERN = r"^-?\$?[0-9]+(\.[0-9]{1,4})?$"
+VISIT_CHARGE_PATTERN = r"^-?\$?[0-9]+(\.[0-9]{1,4})?\z"
 
-# One comma-separated field under standard CSV quoting, preceded by the start or a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)'
+# One comma-separated field under standard CSV quoting, preceded by its comma (the line gets a
+# leading comma, so every match consumes at least one character and empty fields are kept).
+_CSV_FIELD = r',("(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)'
 _CSV_QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
 
 
@@ -54,7 +55,7 @@ def split_quoted(line: Column | str) -> Column:
     one quote) and loses its enclosing quotes; text after the closing quote is kept; an unclosed
     quote runs to the end of the line. Quotes inside an unquoted field are ordinary characters.
     """
-    tokens = F.regexp_extract_all(_c(line), F.lit(_CSV_FIELD), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(_CSV_FIELD), 1)
     return F.transform(
         tokens,
         lambda t: F.when(

@@ -319,7 +319,7 @@ def strict_convert_patients(validated: DataFrame) -> DataFrame:
     for name, width in PATIENT_WIDTHS:
         cond = F.length(F.col(name)) > width
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
-    zip_ok = (F.col("zipcode") == "") | F.col("zipcode").rlike(r"^[0-9]{1,9}$")
+    zip_ok = (F.col("zipcode") == "") | F.col("zipcode").rlike(r"^[0-9]{1,9}\z")
     reason = reason.when(~F.coalesce(zip_ok, F.lit(False)), F.lit("zipcode"))
     checked = rows.withColumn("reason", reason)
     ok = F.col("reason").isNull()

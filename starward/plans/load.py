@@ -32,11 +32,16 @@ STAGING_COLUMNS = [
     "charge_text",
 ]
 
-_CSV_OPTIONS = {
+#: CSV options of the patient files: a header, doubled quotes, no trimming, nulls written as ``\N``
+#: and empty text as ``""``, so that an empty field and a missing one stay different when the
+#: files are read back (the reader takes all but ``emptyValue``).
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "emptyValue": '""',
 }
 
 PATIENT_FILE_SCHEMA = T.StructType(
@@ -53,7 +58,12 @@ PATIENT_FILE_SCHEMA = T.StructType(
 
 
 def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    """Replace the partitions ``df`` holds, leaving the others.
+
+    Rows are rebalanced by the partition columns first, so each output folder gets a few files
+    instead of one per task; AQE splits a folder that holds a skewed share of the rows.
+    """
+    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
@@ -83,10 +93,11 @@ def split_patient_files(validated: DataFrame, path: str) -> DataFrame:
     """
     cols = [f.name for f in PATIENT_FILE_SCHEMA.fields if f.name != "business_date"]
     rows = validated.select(*cols, "business_date")
-    _replace_partitions(rows.filter(F.col("is_valid")), f"{path}/accepted", ["business_date"], "csv", **_CSV_OPTIONS)
-    _replace_partitions(rows.filter(~F.col("is_valid")), f"{path}/rejected", ["business_date"], "csv", **_CSV_OPTIONS)
+    _replace_partitions(rows.filter(F.col("is_valid")), f"{path}/accepted", ["business_date"], "csv", **CSV_OPTIONS)
+    _replace_partitions(rows.filter(~F.col("is_valid")), f"{path}/rejected", ["business_date"], "csv", **CSV_OPTIONS)
     spark = validated.sparkSession
-    reader = spark.read.schema(PATIENT_FILE_SCHEMA).options(**_CSV_OPTIONS)
+    read_options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    reader = spark.read.schema(PATIENT_FILE_SCHEMA).options(**read_options)
     both = reader.csv(f"{path}/accepted").unionByName(reader.csv(f"{path}/rejected"))
     return both.select(
         "delivery_id", "line_no", "business_date", "site_clinic_id", *drops.PATIENT_FIELDS, "is_valid", "reason"

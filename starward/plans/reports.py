@@ -83,6 +83,17 @@ def rpt_doctor_shifts(wh: Warehouse, load: dt.date) -> DataFrame:
     )
 
 
+#: CSV options of exported reports: a header, doubled quotes, no trimming, nulls as ``\N``.
+REPORT_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "emptyValue": '""',
+}
+
+
 def export_reports(reports: dict[str, DataFrame], root: str, run_date: dt.date, name: str = "clinic_reports") -> str:
     """Write each report as its own CSV dataset with a header under ``<root>/<name>_<yyyy-MM-dd>/``.
 
@@ -91,13 +102,7 @@ def export_reports(reports: dict[str, DataFrame], root: str, run_date: dt.date,
     """
     folder = f"{root.rstrip('/')}/{name}_{run_date.isoformat()}"
     for report, df in reports.items():
-        (
-            df.write.mode("overwrite")
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{folder}/{report}")
-        )
+        df.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(f"{folder}/{report}")
     return folder
 
 

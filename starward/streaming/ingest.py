@@ -85,7 +85,8 @@ class IngestPaths:
 
 def _replace(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
