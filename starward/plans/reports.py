@@ -194,10 +194,16 @@ def returning_patient_rate(report: DataFrame, within_days: int = 90) -> DataFram
     ).withColumn("rate", (F.col("returned") / F.col("patients")).cast("double"))
 
 
-def approx_distinct_patients(report: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct patients per clinic and month estimated with HyperLogLog++ (mergeable sketches)."""
+def approx_distinct_patients(report: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct patients per clinic and month estimated with mergeable HLL sketches.
+
+    The DataSketches HLL keeps small groups in its list mode (effectively exact) and switches to
+    registers as a group grows; at ``lg_config_k`` 16 its relative error is about 0.4%. Sketches
+    merge map-side, so no group's patient ids are ever gathered.
+    """
+    sketch = F.hll_sketch_agg(F.col("patient_id"), lg_config_k)
     return report.groupBy("clinic_id", month_id("visit_date").alias("month_id")).agg(
-        F.count(F.lit(1)).alias("visits"), F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients")
+        F.count(F.lit(1)).alias("visits"), F.hll_sketch_estimate(sketch).cast("double").alias("approx_patients")
     )
 
 
