@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -429,15 +429,16 @@ class Warehouse:
         )
 
     # --------------------------------------------------------------------- log
-    def _log(self, step: str, message: str) -> None:
-        """Append one row to the audit log; ids continue after the operational log's largest."""
+    def _log_many(self, entries: list[tuple[str, str]]) -> None:
+        """Append one audit-log row per (step, message); ids continue after the operational log's largest."""
         with self._log_lock:
             if self._next_log_id is None:
                 top = self.tables.etl_log.agg(F.max("log_id")).first()[0]
                 self._next_log_id = int(top or 0) + 1
-            row = (self._next_log_id, dt.datetime.now(), step, message[:2000])
-            self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/etl_log")
-            self._next_log_id += 1
+            now = dt.datetime.now()
+            rows = [(self._next_log_id + i, now, step, message[:2000]) for i, (step, message) in enumerate(entries)]
+            self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/etl_log")
+            self._next_log_id += len(rows)
 
     def log(self) -> DataFrame:
         """The audit log: the operational log's rows followed by this warehouse's appended rows."""
@@ -457,33 +458,31 @@ class Warehouse:
             changes = self._step_fact_shifts(load)
         else:
             raise ValueError(f"unknown step {step!r}")
-        self._write(step, load, changes)
         key_col = TYPE1_DIMENSIONS[step].key_col if step in TYPE1_DIMENSIONS else "patient_key"
         keyed = step in TYPE1_DIMENSIONS or step == "dim_patients"
-        summary = self.changes_at(step, load).groupBy("action").agg(
-            F.count(F.lit(1)).alias("n"), (F.max(key_col) if keyed else F.lit(None)).alias("top")
+        # Counts per action and the largest key are gathered while the change set is written.
+        observation = Observation(f"{step}-{load.isoformat()}")
+        action = F.col("action")
+        changes = changes.observe(
+            observation,
+            F.count_if(action == INSERT).alias("inserted"),
+            F.count_if((action == UPDATE) | (action == CLOSE)).alias("updated"),
+            F.count_if(action == DELETE).alias("deleted"),
+            F.count_if((action == UNCHANGED) | (action == KEPT)).alias("unchanged"),
+            (F.max(key_col) if keyed else F.lit(None).cast("bigint")).alias("top"),
         )
-        counts, top = {}, None
-        for r in summary.collect():
-            counts[r["action"]] = r["n"]
-            if r["top"] is not None:
-                top = max(top or 0, int(r["top"]))
+        self._write(step, load, changes)
+        m = observation.get
         if keyed:
-            self._record_high_water(step, load, top)
-        inserted = counts.get(INSERT, 0)
-        updated = counts.get(UPDATE, 0) + counts.get(CLOSE, 0)
-        deleted = counts.get(DELETE, 0)
-        unchanged = counts.get(UNCHANGED, 0) + counts.get(KEPT, 0)
-        return (load, step, 1, inserted, updated, deleted, unchanged)
-
-    def _run_logged(self, step: str, load: dt.date) -> tuple:
+            self._record_high_water(step, load, m["top"])
+        return (load, step, 1, m["inserted"], m["updated"], m["deleted"], m["unchanged"])
+
+    def _run_logged(self, step: str, load: dt.date) -> tuple[tuple, str]:
         try:
             row = self.run_step(step, load)
         except Exception as exc:
-            self._log(step, f"error: {type(exc).__name__}: {exc}")
-            return (load, step, -1, 0, 0, 0, 0)
-        self._log(step, SUCCESS_MESSAGES[step])
-        return row
+            return (load, step, -1, 0, 0, 0, 0), f"error: {type(exc).__name__}: {exc}"
+        return row, SUCCESS_MESSAGES[step]
 
     def run_load(self, load: dt.date, steps: Sequence[str] = STEPS) -> list[tuple]:
         """Run one load: the calendar and dimensions together, then both facts together.
@@ -498,7 +497,9 @@ class Warehouse:
             if not wanted:
                 continue
             with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
-                results = list(pool.map(lambda step: self._run_logged(step, load), wanted))
+                outcomes = list(pool.map(lambda step: self._run_logged(step, load), wanted))
+            self._log_many([(row[1], message) for row, message in outcomes])
+            results = [row for row, _ in outcomes]
             rows.extend(results)
             if any(r[2] != 1 for r in results):
                 break
