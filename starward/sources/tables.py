@@ -43,6 +43,13 @@ class Tables:
     root: str
     _cache: dict = field(default_factory=dict)
 
+    def with_tables(self, **frames: DataFrame) -> "Tables":
+        """A copy that serves the given frames in place of the named tables (e.g. drops read from CSV files)."""
+        copy = Tables(self.spark, self.root)
+        copy._cache.update(self._cache)
+        copy._cache.update(frames)
+        return copy
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in OPERATIONAL_TABLES:
             raise AttributeError(name)
