@@ -127,7 +127,9 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
     catalog = drops.drop_file_catalog(tables)
 
     # Patients first: parse, validate, split into two files, convert, append with new ids.
-    validated = drops.patient_drop_validation(drops.patient_line_parse(tables.drop_files, tables.patient_lines))
+    # Frames that feed several outputs are persisted, so each line is parsed once; a lost
+    # executor's cached blocks are recomputed from the lineage.
+    validated = drops.patient_drop_validation(drops.patient_line_parse(tables.drop_files, tables.patient_lines)).persist()
     split = split_patient_files(validated, f"{out}/patient_files")
     converted = drops.strict_convert_patients(split)
     _replace_partitions(
@@ -141,9 +143,8 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
     _replace_partitions(appended_patients, f"{out}/patients", ["business_date"])
 
     # Visits: stage raw text, quarantine bad lines, merge, check references, append.
-    parsed = drops.visit_line_parse(tables.drop_files, tables.visit_lines)
-    stage_visit_lines(parsed, f"{out}/staging")
-    checked = drops.visit_line_check(parsed)
+    checked = drops.visit_line_check(drops.visit_line_parse(tables.drop_files, tables.visit_lines)).persist()
+    stage_visit_lines(checked, f"{out}/staging")
     _replace_partitions(drops.visit_line_quarantine(checked), f"{out}/visit_quarantine", ["business_date"])
     _replace_partitions(drops.visit_drop_merge(checked), f"{out}/merged_visits", ["business_date"])
     merged = spark.read.parquet(f"{out}/merged_visits")
@@ -168,9 +169,12 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
     result = catalog.select("business_date").distinct()
     for c in counts:
         result = result.join(c, "business_date", "left")
-    return result.select(
+    result = result.select(
         "business_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS]
-    )
+    ).checkpoint(eager=True)
+    validated.unpersist()
+    checked.unpersist()
+    return result
 
 
 def end_to_end_daily_run(tables: Tables, out: str) -> DataFrame:
