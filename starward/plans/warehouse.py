@@ -282,8 +282,25 @@ class Warehouse:
         doctor_shifts_as_of(self.tables.doctor_shift_records, self.loads).write.mode("overwrite").partitionBy(
             "load_date"
         ).parquet(f"{self.root}/_operational/doctor_shifts")
+        self._write_used_ids()
         self._ops_ready = True
 
+    def _write_used_ids(self) -> None:
+        """Ids each dimension's operational records still name at each load, computed once.
+
+        One pass over each rebuilt table unpivots its reference columns to (dimension, id) and
+        keeps distinct rows (combined map-side), so every Type 1 step reads a small table instead
+        of rescanning the visits.
+        """
+        parts = []
+        for source, flag in (("visits", "used_by_visits"), ("doctor_shifts", "used_by_shifts")):
+            refs = [(spec.entity, spec.id_col) for spec in TYPE1_DIMENSIONS.values() if getattr(spec, flag)]
+            table = self.spark.read.parquet(f"{self.root}/_operational/{source}")
+            pairs = F.array(*[F.struct(F.lit(e).alias("entity"), F.col(c).cast("bigint").alias("id")) for e, c in refs])
+            parts.append(table.select("load_date", F.explode(pairs).alias("_r")).select("load_date", "_r.entity", "_r.id"))
+        used = parts[0].unionByName(parts[1]).filter(F.col("id").isNotNull()).distinct()
+        used.write.mode("overwrite").partitionBy("load_date", "entity").parquet(f"{self.root}/_operational/used_ids")
+
     def visits_at(self, load: dt.date) -> DataFrame:
         self._prepare_operational()
         return self.spark.read.parquet(f"{self.root}/_operational/visits").filter(F.col("load_date") == F.lit(load))
@@ -296,15 +313,11 @@ class Warehouse:
 
     def used_ids(self, spec: Type1Dimension, load: dt.date) -> DataFrame:
         """Ids of the dimension that operational records in force at ``load`` still name."""
-        parts = []
-        if spec.used_by_visits:
-            parts.append(self.visits_at(load).select(spec.id_col))
-        if spec.used_by_shifts:
-            parts.append(self.doctor_shifts_at(load).select(spec.id_col))
-        used = parts[0]
-        for p in parts[1:]:
-            used = used.unionByName(p)
-        return used.filter(F.col(spec.id_col).isNotNull())
+        self._prepare_operational()
+        used = self.spark.read.parquet(f"{self.root}/_operational/used_ids")
+        return used.filter((F.col("load_date") == F.lit(load)) & (F.col("entity") == spec.entity)).select(
+            F.col("id").alias(spec.id_col)
+        )
 
     # ------------------------------------------------------------------- steps
     def _step_dates(self, load: dt.date) -> DataFrame:
