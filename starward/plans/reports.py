@@ -106,6 +106,40 @@ def export_reports(reports: dict[str, DataFrame], root: str, run_date: dt.date,
     return folder
 
 
+def patient_moves(versions: DataFrame) -> DataFrame:
+    """Each change of city, state or zip between a patient version and the next one.
+
+    The window runs per patient over that patient's versions only, which number at most one per
+    load.
+    """
+    w = Window.partitionBy("patient_id").orderBy("start_date")
+    nxt = versions.select(
+        "patient_id",
+        "city",
+        "state",
+        "zip_code",
+        F.lead("start_date").over(w).alias("_next_start"),
+        F.lead("city").over(w).alias("_next_city"),
+        F.lead("state").over(w).alias("_next_state"),
+        F.lead("zip_code").over(w).alias("_next_zip"),
+    ).filter(F.col("_next_start").isNotNull())
+    moved = (
+        ~F.col("city").eqNullSafe(F.col("_next_city"))
+        | ~F.col("state").eqNullSafe(F.col("_next_state"))
+        | ~F.col("zip_code").eqNullSafe(F.col("_next_zip"))
+    )
+    return nxt.filter(moved).select(
+        "patient_id",
+        F.col("_next_start").alias("moved_on"),
+        F.col("city").alias("from_city"),
+        F.col("_next_city").alias("to_city"),
+        F.col("state").alias("from_state"),
+        F.col("_next_state").alias("to_state"),
+        F.col("zip_code").alias("from_zip"),
+        F.col("_next_zip").alias("to_zip"),
+    )
+
+
 def daily_clinic_revenue(report: DataFrame) -> DataFrame:
     return report.groupBy("clinic_id", "visit_date").agg(
         F.count(F.lit(1)).alias("visits"),

@@ -165,10 +165,6 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
     )
 
 
-class StepFailed(RuntimeError):
-    pass
-
-
 class Warehouse:
     """A star schema maintained load by load under one folder."""
 
@@ -328,7 +324,7 @@ class Warehouse:
         return added.unionByName(kept)
 
     def _step_type1(self, spec: Type1Dimension, load: dt.date) -> DataFrame:
-        source = self.tables.__getattr__(spec.table)
+        source = getattr(self.tables, spec.table)
         extract = spec.extract(source)
         extract = snapshot_on(extract, load) if spec.dated else extract
         return scd1_merge(

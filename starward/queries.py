@@ -17,7 +17,7 @@ from starward.plans.load import daily_file_load as run_daily_file_load
 from starward.plans.load import end_to_end_daily_run as run_end_to_end
 from starward.plans.load import split_patient_files, stage_visit_lines
 from starward.plans.schedule import LAST_LOAD, LOAD_DATES
-from starward.plans.warehouse import TYPE1_DIMENSIONS, Warehouse
+from starward.plans.warehouse import STATUS_SCHEMA, TYPE1_DIMENSIONS, Warehouse
 from starward.session import ensure_checkpoint_dir, scratch_path
 from starward.sources import Tables
 
@@ -227,39 +227,7 @@ def dimension_delete_guard(spark, root):
 
 def patient_moves(spark, root):
     wh = _warehouse(spark, root, steps=["dim_patients"])
-    versions = wh.state("dim_patients", LAST_LOAD)
-    return operational_patient_moves(versions)
-
-
-def operational_patient_moves(versions: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("patient_id").orderBy("start_date")
-    nxt = versions.select(
-        "patient_id",
-        "city",
-        "state",
-        "zip_code",
-        F.lead("start_date").over(w).alias("_next_start"),
-        F.lead("city").over(w).alias("_next_city"),
-        F.lead("state").over(w).alias("_next_state"),
-        F.lead("zip_code").over(w).alias("_next_zip"),
-    ).filter(F.col("_next_start").isNotNull())
-    moved = (
-        ~F.col("city").eqNullSafe(F.col("_next_city"))
-        | ~F.col("state").eqNullSafe(F.col("_next_state"))
-        | ~F.col("zip_code").eqNullSafe(F.col("_next_zip"))
-    )
-    return nxt.filter(moved).select(
-        "patient_id",
-        F.col("_next_start").alias("moved_on"),
-        F.col("city").alias("from_city"),
-        F.col("_next_city").alias("to_city"),
-        F.col("state").alias("from_state"),
-        F.col("_next_state").alias("to_state"),
-        F.col("zip_code").alias("from_zip"),
-        F.col("_next_zip").alias("to_zip"),
-    )
+    return reports.patient_moves(wh.state("dim_patients", LAST_LOAD))
 
 
 # ------------------------------------------------------------------------------ facts
@@ -303,10 +271,7 @@ def warehouse_refresh(spark, root):
 
 def warehouse_rerun(spark, root):
     wh = _warehouse(spark, root)
-    rows = wh.run_load(LAST_LOAD)
-    from starward.plans.warehouse import STATUS_SCHEMA
-
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+    return spark.createDataFrame(wh.run_load(LAST_LOAD), STATUS_SCHEMA)
 
 
 # ---------------------------------------------------------------------------- reports

@@ -122,3 +122,19 @@ def test_refresh_steps_all_succeed_and_rerun_changes_nothing(spark, dataset):
         assert r["status"] == 1 and r["inserted"] == 0 and r["updated"] == 0 and r["deleted"] == 0
     calendar = [r for r in rerun if r["step"] == "dim_dates"][0]
     assert calendar["unchanged"] == 7670
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_patient_moves_follow_the_history(spark, dataset):
+    root = _root(dataset)
+    versions = {}
+    for r in queries.scd2_patients(spark, root).collect():
+        versions.setdefault(r["patient_id"], []).append(r)
+    want = Counter()
+    for pid, vs in versions.items():
+        vs.sort(key=lambda r: r["start_date"])
+        for a, b in zip(vs, vs[1:]):
+            if (a["city"], a["state"], a["zip_code"]) != (b["city"], b["state"], b["zip_code"]):
+                want[(pid, b["start_date"], a["city"], b["city"], a["state"], b["state"], a["zip_code"], b["zip_code"])] += 1
+    got = Counter(tuple(r) for r in queries.patient_moves(spark, root).collect())
+    assert got == want
