@@ -156,7 +156,7 @@ def scd2_merge(
 
     ``mode="current"`` matches current versions only: a new or returning id opens a version, a
     changed one closes its current version and opens another, an absent one is closed, and closed
-    versions never change. ``mode="reference"`` reproduces the original warehouse: any version,
+    versions never change. ``mode="reference"`` applies the legacy rule: any version,
     closed or not, equal to a source row on the id and every tracked value is left alone (a null
     value never equals), every other version is stamped closed at this load, and a source row
     equal to no version is inserted.

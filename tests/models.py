@@ -94,7 +94,7 @@ def scd2_current(sources: dict) -> list[tuple]:
 
 
 def scd2_reference(sources: dict) -> list[tuple]:
-    """(id, start, end, is_current, values...) after the loads, as the original merge does it."""
+    """(id, start, end, is_current, values...) after the loads under the legacy rule (closed versions match too)."""
 
     def equal(a, b):
         return all(x is not None and y is not None and x == y for x, y in zip(a, b))

@@ -76,3 +76,37 @@ def test_type2_sequences_match_models(spark, loads):
         if mode == "current":
             current = Counter(r["id"] for r in final if r["is_current"] == 1)
             assert all(n == 1 for n in current.values())
+
+
+TIMES = st.lists(
+    st.tuples(st.integers(1, 4), st.integers(0, 8), st.integers(0, 5), st.booleans()), min_size=1, max_size=25
+)
+
+
+@SETTINGS
+@given(rows=TIMES)
+def test_as_of_matches_brute_force(spark, rows):
+    import datetime as dt
+
+    from starward.operators import rebuild_as_of
+
+    base = dt.datetime(2023, 12, 31)
+    loads = [dt.date(2024, 1, 1), dt.date(2024, 1, 3), dt.date(2024, 1, 6)]
+    # Versions: (key, recorded day offset, value, void); rows equal in key and time are made copies.
+    table = {}
+    for key, day, value, void in rows:
+        table.setdefault((key, day), (value, void))
+    records = [(k, base + dt.timedelta(days=d), v, void) for (k, d), (v, void) in table.items()]
+    records += records[:2]
+    df = spark.createDataFrame(records, "k bigint, rec timestamp_ntz, v int, void boolean")
+    got = sorted(tuple(r) for r in rebuild_as_of(df, "k", "rec", loads, void_col="void").select("load_date", "k", "v").collect())
+    want = []
+    for load in loads:
+        t = dt.datetime.combine(load, dt.time())
+        for k in sorted({r[0] for r in records}):
+            seen = [r for r in records if r[0] == k and r[1] <= t]
+            if seen:
+                last = max(seen, key=lambda r: r[1])
+                if not last[3]:
+                    want.append((load, k, last[2]))
+    assert got == sorted(want)
