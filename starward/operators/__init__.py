@@ -1,6 +1,6 @@
 """Schema-independent DataFrame operators."""
 
-from starward.operators.asof import rebuild_as_of
+from starward.operators.asof import as_of_intervals, in_force, rebuild_as_of
 from starward.operators.graph import connected_components, star_edges
 from starward.operators.keys import assign_surrogate_keys, bucket_numbers, sequence_numbers
 from starward.operators.merge import (
@@ -17,6 +17,7 @@ from starward.operators.quality import duplicate_keys, null_counts, orphans, ref
 __all__ = [
     "MergeError",
     "any_changed",
+    "as_of_intervals",
     "assign_surrogate_keys",
     "bucket_numbers",
     "changed_columns",
@@ -24,6 +25,7 @@ __all__ = [
     "connected_components",
     "duplicate_keys",
     "fact_merge",
+    "in_force",
     "null_counts",
     "orphans",
     "rebuild_as_of",

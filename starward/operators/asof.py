@@ -7,7 +7,8 @@ before that time, left out when that version is a void.
 Plan shape: each version is tagged with the first load that can see it and reduced per
 (key, load bucket) with ``max_by``. That aggregate runs partially on the map side, so a key with a
 huge number of versions is collapsed before the shuffle. The forward fill across loads then runs
-over at most one row per key and load, and every output row is produced by one ``explode``.
+over at most one row per key and load. Versions can be kept as spans of loads (one row per
+version) or exploded into one row per load.
 """
 
 from __future__ import annotations
@@ -23,19 +24,20 @@ def _load_times(loads: Sequence[dt.date]) -> list[dt.datetime]:
     return [dt.datetime.combine(d, dt.time()) for d in loads]
 
 
-def rebuild_as_of(
+def as_of_intervals(
     records: DataFrame,
     key: str,
     version_col: str,
     loads: Sequence[dt.date],
     void_col: str | None = None,
-    load_col: str = "load_date",
 ) -> DataFrame:
-    """Rows in force at each load date (taken at 00:00:00), one per load and key.
+    """Each live version once, with the loads it is in force for: ``[valid_from, valid_to)``.
 
-    ``records`` holds versions of rows; rows that share ``key`` and ``version_col`` are copies
-    and count once. The result has ``load_col`` first, then the columns of ``records`` (the void
-    flag dropped, since only live rows remain).
+    ``valid_from`` is the first load (taken at 00:00:00) that sees the version as the latest of
+    its key, ``valid_to`` the first load that sees a later one (null when none does). Versions that
+    are never in force at a load, and voids, are left out. Storing spans keeps the size at one row
+    per version however many loads there are; the table at load ``d`` is the rows with
+    ``valid_from <= d`` and ``valid_to`` null or after ``d``.
     """
     loads = sorted(loads)
     times = _load_times(loads)
@@ -53,17 +55,45 @@ def rebuild_as_of(
     )
     # A bucket's version stays in force until the next bucket that has a version of the key.
     w = Window.partitionBy(key).orderBy("_bucket")
-    spans = latest_per_bucket.withColumn("_until", F.coalesce(F.lead("_bucket").over(w), F.lit(len(loads))))
-    exploded = spans.select(
-        key,
-        "_row",
-        F.explode(F.sequence(F.col("_bucket"), F.col("_until") - 1)).alias("_idx"),
-    )
-    out = exploded.select(
-        F.element_at(load_dates, F.col("_idx") + 1).alias(load_col),
+    spans = latest_per_bucket.withColumn("_until", F.lead("_bucket").over(w))
+    out = spans.select(
+        F.element_at(load_dates, F.col("_bucket") + 1).alias("valid_from"),
+        F.when(F.col("_until").isNotNull(), F.element_at(load_dates, F.col("_until") + 1)).alias("valid_to"),
         F.col(key),
         *[F.col(f"_row.{c}").alias(c) for c in value_cols],
     )
     if void_col:
         out = out.filter(~F.col(void_col)).drop(void_col)
     return out
+
+
+def in_force(intervals: DataFrame, load: dt.date) -> DataFrame:
+    """Rows of an interval table in force at ``load`` (filters Parquet row groups by their stats)."""
+    d = F.lit(load)
+    return intervals.filter((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") > d)))
+
+
+def rebuild_as_of(
+    records: DataFrame,
+    key: str,
+    version_col: str,
+    loads: Sequence[dt.date],
+    void_col: str | None = None,
+    load_col: str = "load_date",
+) -> DataFrame:
+    """Rows in force at each load date (taken at 00:00:00), one per load and key.
+
+    ``records`` holds versions of rows; rows that share ``key`` and ``version_col`` are copies
+    and count once. The result has ``load_col`` first, then the columns of ``records`` (the void
+    flag dropped, since only live rows remain). Each version's span of loads is exploded, so the
+    output is produced row by row from :func:`as_of_intervals`.
+    """
+    loads = sorted(loads)
+    load_dates = F.array(*[F.lit(d) for d in loads])
+    spans = as_of_intervals(records, key, version_col, loads, void_col)
+    value_cols = [c for c in spans.columns if c not in ("valid_from", "valid_to")]
+    covered = F.filter(
+        load_dates,
+        lambda d: (d >= F.col("valid_from")) & (F.col("valid_to").isNull() | (d < F.col("valid_to"))),
+    )
+    return spans.select(F.explode(covered).alias(load_col), *value_cols)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starward.functions import span_end
 from starward.operators import (
+    as_of_intervals,
     changed_columns,
     connected_components,
     duplicate_keys,
@@ -38,6 +39,18 @@ def visits_as_of(visit_records: DataFrame, loads: Sequence[dt.date] = LOAD_DATES
     return rebuild_as_of(versions, "visit_id", "_version", loads, void_col="is_void").drop("_version")
 
 
+def visit_intervals(visit_records: DataFrame, loads: Sequence[dt.date] = LOAD_DATES) -> DataFrame:
+    """Each live visit version once, with the span of loads it is in force for."""
+    versions = visit_records.select(*VISIT_COLUMNS).withColumn("_version", F.col("recorded_at"))
+    return as_of_intervals(versions, "visit_id", "_version", loads, void_col="is_void").drop("_version")
+
+
+def doctor_shift_intervals(doctor_shift_records: DataFrame, loads: Sequence[dt.date] = LOAD_DATES) -> DataFrame:
+    """Each live doctor-shift version once, with the span of loads it is in force for."""
+    versions = doctor_shift_records.select(*SHIFT_COLUMNS).withColumn("_version", F.col("recorded_at"))
+    return as_of_intervals(versions, "doctors_shift_id", "_version", loads, void_col="is_void").drop("_version")
+
+
 def doctor_shifts_as_of(doctor_shift_records: DataFrame, loads: Sequence[dt.date] = LOAD_DATES) -> DataFrame:
     """The operational doctor-shift table as it stood at each load."""
     versions = doctor_shift_records.select(*SHIFT_COLUMNS).withColumn("_version", F.col("recorded_at"))

@@ -35,7 +35,8 @@ from starward.plans.extracts import (
     extract_shifts,
     snapshot_on,
 )
-from starward.plans.operational import doctor_shifts_as_of, visits_as_of
+from starward.operators import in_force
+from starward.plans.operational import doctor_shift_intervals, visit_intervals
 from starward.plans.schedule import CALENDAR_END, CALENDAR_START, LOAD_DATES
 from starward.sources import Tables
 
@@ -270,50 +271,61 @@ class Warehouse:
         with self._ops_lock:
             if not self._ops_ready:
                 self._write_operational()
+                self._ops_ready = True
 
     def _write_operational(self) -> None:
-        visits_as_of(self.tables.visit_records, self.loads).write.mode("overwrite").partitionBy("load_date").parquet(
+        """Write each live visit and doctor-shift version once with its span of loads.
+
+        The table at any load is a filter of these spans, so the storage is one row per version
+        however many loads the warehouse runs.
+        """
+        visit_intervals(self.tables.visit_records, self.loads).write.mode("overwrite").parquet(
             f"{self.root}/_operational/visits"
         )
-        doctor_shifts_as_of(self.tables.doctor_shift_records, self.loads).write.mode("overwrite").partitionBy(
-            "load_date"
-        ).parquet(f"{self.root}/_operational/doctor_shifts")
+        doctor_shift_intervals(self.tables.doctor_shift_records, self.loads).write.mode("overwrite").parquet(
+            f"{self.root}/_operational/doctor_shifts"
+        )
         self._write_used_ids()
-        self._ops_ready = True
 
     def _write_used_ids(self) -> None:
-        """Ids each dimension's operational records still name at each load, computed once.
+        """Spans of loads in which operational records name each dimension id, computed once.
 
-        One pass over each rebuilt table unpivots its reference columns to (dimension, id) and
-        keeps distinct rows (combined map-side), so every Type 1 step reads a small table instead
-        of rescanning the visits.
+        One pass over each interval table unpivots its reference columns to (dimension, id, span)
+        and keeps distinct rows (combined map-side), so every Type 1 step reads a small table
+        instead of rescanning the visits.
         """
         parts = []
         for source, flag in (("visits", "used_by_visits"), ("doctor_shifts", "used_by_shifts")):
             refs = [(spec.entity, spec.id_col) for spec in TYPE1_DIMENSIONS.values() if getattr(spec, flag)]
             table = self.spark.read.parquet(f"{self.root}/_operational/{source}")
             pairs = F.array(*[F.struct(F.lit(e).alias("entity"), F.col(c).cast("bigint").alias("id")) for e, c in refs])
-            parts.append(table.select("load_date", F.explode(pairs).alias("_r")).select("load_date", "_r.entity", "_r.id"))
+            parts.append(
+                table.select("valid_from", "valid_to", F.explode(pairs).alias("_r")).select(
+                    "_r.entity", "_r.id", "valid_from", "valid_to"
+                )
+            )
         used = parts[0].unionByName(parts[1]).filter(F.col("id").isNotNull()).distinct()
-        used.write.mode("overwrite").partitionBy("load_date", "entity").parquet(f"{self.root}/_operational/used_ids")
+        used.write.mode("overwrite").partitionBy("entity").parquet(f"{self.root}/_operational/used_ids")
 
-    def visits_at(self, load: dt.date) -> DataFrame:
+    def visit_intervals(self) -> DataFrame:
         self._prepare_operational()
-        return self.spark.read.parquet(f"{self.root}/_operational/visits").filter(F.col("load_date") == F.lit(load))
+        return self.spark.read.parquet(f"{self.root}/_operational/visits")
 
-    def doctor_shifts_at(self, load: dt.date) -> DataFrame:
+    def doctor_shift_intervals(self) -> DataFrame:
         self._prepare_operational()
-        return self.spark.read.parquet(f"{self.root}/_operational/doctor_shifts").filter(
-            F.col("load_date") == F.lit(load)
-        )
+        return self.spark.read.parquet(f"{self.root}/_operational/doctor_shifts")
+
+    def visits_at(self, load: dt.date) -> DataFrame:
+        return in_force(self.visit_intervals(), load).drop("valid_from", "valid_to")
+
+    def doctor_shifts_at(self, load: dt.date) -> DataFrame:
+        return in_force(self.doctor_shift_intervals(), load).drop("valid_from", "valid_to")
 
     def used_ids(self, spec: Type1Dimension, load: dt.date) -> DataFrame:
         """Ids of the dimension that operational records in force at ``load`` still name."""
         self._prepare_operational()
-        used = self.spark.read.parquet(f"{self.root}/_operational/used_ids")
-        return used.filter((F.col("load_date") == F.lit(load)) & (F.col("entity") == spec.entity)).select(
-            F.col("id").alias(spec.id_col)
-        )
+        used = self.spark.read.parquet(f"{self.root}/_operational/used_ids").filter(F.col("entity") == spec.entity)
+        return in_force(used, load).select(F.col("id").alias(spec.id_col))
 
     # ------------------------------------------------------------------- steps
     def _step_dates(self, load: dt.date) -> DataFrame:

@@ -201,17 +201,16 @@ def surrogate_keys(spark, root):
 def dimension_delete_guard(spark, root):
     steps = ["dim_clinics", "dim_doctors", "dim_procedures"]
     wh = _warehouse(spark, root, steps=steps)
-    visits = wh.spark.read.parquet(f"{wh.root}/_operational/visits")
-    shifts = wh.spark.read.parquet(f"{wh.root}/_operational/doctor_shifts")
     out = None
     for step in steps:
         spec = TYPE1_DIMENSIONS[step]
         kept = wh.changes(step).filter(F.col("action") == "kept").select("load_date", F.col(spec.id_col).alias("natural_id"))
-        v = visits.groupBy("load_date", F.col(spec.id_col).alias("natural_id")).agg(F.count(F.lit(1)).alias("visit_uses"))
-        part = kept.join(v, ["load_date", "natural_id"], "left")
+        part = kept
+        part = part.join(_use_counts(kept, wh.visit_intervals(), spec.id_col, "visit_uses"), ["load_date", "natural_id"], "left")
         if spec.used_by_shifts:
-            s = shifts.groupBy("load_date", F.col(spec.id_col).alias("natural_id")).agg(F.count(F.lit(1)).alias("shift_uses"))
-            part = part.join(s, ["load_date", "natural_id"], "left")
+            part = part.join(
+                _use_counts(kept, wh.doctor_shift_intervals(), spec.id_col, "shift_uses"), ["load_date", "natural_id"], "left"
+            )
         else:
             part = part.withColumn("shift_uses", F.lit(0))
         part = part.select(
@@ -225,6 +224,15 @@ def dimension_delete_guard(spark, root):
     return out
 
 
+def _use_counts(kept: DataFrame, intervals: DataFrame, id_col: str, name: str) -> DataFrame:
+    """Rows in force at each kept row's load that name its id: an equi-join on the id, then the span test."""
+    refs = intervals.select(F.col(id_col).alias("natural_id"), "valid_from", "valid_to")
+    joined = kept.join(refs, "natural_id").filter(
+        (F.col("valid_from") <= F.col("load_date")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("load_date")))
+    )
+    return joined.groupBy("load_date", "natural_id").agg(F.count(F.lit(1)).alias(name))
+
+
 def patient_moves(spark, root):
     wh = _warehouse(spark, root, steps=["dim_patients"])
     return reports.patient_moves(wh.state("dim_patients", LAST_LOAD))

@@ -138,3 +138,29 @@ def test_patient_moves_follow_the_history(spark, dataset):
                 want[(pid, b["start_date"], a["city"], b["city"], a["state"], b["state"], a["zip_code"], b["zip_code"])] += 1
     got = Counter(tuple(r) for r in queries.patient_moves(spark, root).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_delete_guard_counts_uses_in_force(spark, dataset):
+    from tests.oracle import duckdb_rows, reference_sql
+
+    root = _root(dataset)
+    visits = duckdb_rows(reference_sql("visit_records_as_of"), root)
+    shifts = duckdb_rows(reference_sql("doctor_shifts_as_of"), root)
+    cols = {"clinic": "clinic_id", "doctor": "doctor_id", "procedure": "procedure_id"}
+    rows = queries.dimension_delete_guard(spark, root).collect()
+    kept = Counter()
+    for name in ("scd1_clinics", "scd1_doctors", "scd1_procedures"):
+        for r in getattr(queries, name)(spark, root).collect():
+            if r["action"] == "kept":
+                kept[(r["load_date"], name.split("_")[1][:-1])] += 1
+    assert Counter((r["load_date"], r["dimension"]) for r in rows) == kept
+    for r in rows:
+        col = cols[r["dimension"]]
+        at = visits[(visits["load_date"].map(models._py) == r["load_date"]) & (visits[col] == r["natural_id"])]
+        assert r["visit_uses"] == len(at)
+        if r["dimension"] != "procedure":
+            at = shifts[(shifts["load_date"].map(models._py) == r["load_date"]) & (shifts[col] == r["natural_id"])]
+            assert r["shift_uses"] == len(at)
+        else:
+            assert r["shift_uses"] == 0
