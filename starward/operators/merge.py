@@ -39,23 +39,30 @@ def changed_columns(pairs: Sequence[tuple[str, Column, Column]]) -> Column:
     return F.nullif(names, F.lit(""))
 
 
-def check_source(source: DataFrame, keys: Sequence[str], allow_empty: bool) -> None:
-    """Refuse a source with repeated keys, or an empty one unless ``allow_empty``.
+def check_source(source: DataFrame, keys: Sequence[str], allow_empty: bool, duplicates: bool = True) -> None:
+    """Refuse an empty source unless ``allow_empty``, and (with ``duplicates``) one with repeated keys.
 
     An empty full snapshot would delete every row, which is almost always a broken extract.
     """
     if not allow_empty and source.isEmpty():
         raise MergeError("source snapshot is empty; pass allow_empty=True to delete every row")
+    if not duplicates:
+        return
     dup = source.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
         raise MergeError(f"source has repeated keys, e.g. {dup[0].asDict()}")
 
 
+def _compared(col: Column, data_type: str, collation: str | None) -> Column:
+    return F.collate(col, collation) if collation and data_type == "string" else col
+
+
 def classify(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
     tracked: Sequence[str],
+    collation: str | None = None,
 ) -> DataFrame:
     """Full outer join of target and source on ``keys`` with presence markers and a change flag.
 
@@ -71,7 +78,13 @@ def classify(
     )
     s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in tracked], F.lit(True).alias("_in_s"))
     joined = t.join(s, list(keys), "full_outer")
-    changed = any_changed([(F.col(f"_s_{c}"), F.col(f"_t_{c}")) for c in tracked])
+    types = dict(source.dtypes)
+    changed = any_changed(
+        [
+            (_compared(F.col(f"_s_{c}"), types.get(c, ""), collation), _compared(F.col(f"_t_{c}"), types.get(c, ""), collation))
+            for c in tracked
+        ]
+    )
     return (
         joined.withColumn("_in_t", F.coalesce(F.col("_in_t"), F.lit(False)))
         .withColumn("_in_s", F.coalesce(F.col("_in_s"), F.lit(False)))
@@ -91,21 +104,24 @@ def scd1_merge(
     used: DataFrame | None = None,
     allow_empty: bool = False,
     check: bool = True,
+    check_duplicates: bool = True,
+    collation: str | None = None,
 ) -> DataFrame:
     """Type 1 merge: insert new ids, overwrite changed ones in place, delete absent ones.
 
     ``target`` is the dimension before the load (``key``, tracked columns, ``key_col``);
     ``source`` the extract of the load's snapshot. An absent id that appears in ``used`` (one
     column, ``key``) is not deleted but ``kept`` with its old values: operational records still
-    point at it. New ids get keys above ``high_water``.
+    point at it. New ids get keys above ``high_water``. Text is compared exactly unless a
+    ``collation`` is given (``"UTF8_LCASE_RTRIM"`` ignores case and trailing spaces).
 
     Returns the change set: ``load_date``, ``key``, ``action``, the tracked columns after the
     load (null on ``delete``) and ``key_col`` (on ``delete`` the key the row held). The dimension
     after the load is every row whose action is not ``delete``.
     """
     if check:
-        check_source(source, [key], allow_empty)
-    joined = classify(target, source, [key], tracked)
+        check_source(source, [key], allow_empty, check_duplicates)
+    joined = classify(target, source, [key], tracked, collation)
     if used is not None:
         marks = used.select(key).distinct().withColumn("_used", F.lit(True))
         joined = joined.join(marks, key, "left")
@@ -151,6 +167,7 @@ def scd2_merge(
     mode: str = "current",
     allow_empty: bool = False,
     check: bool = True,
+    check_duplicates: bool = True,
 ) -> DataFrame:
     """Type 2 merge keeping every version with ``start_date``, ``end_date`` and ``is_current``.
 
@@ -165,7 +182,7 @@ def scd2_merge(
     (closed or restamped now) or ``unchanged``.
     """
     if check:
-        check_source(source, [key], allow_empty)
+        check_source(source, [key], allow_empty, check_duplicates)
     d = F.lit(load_date)
     version_cols = ["start_date", "end_date", "is_current", *tracked, key_col]
     if mode == "current":

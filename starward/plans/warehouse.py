@@ -339,6 +339,8 @@ class Warehouse:
         source = getattr(self.tables, spec.table)
         extract = spec.extract(source)
         extract = snapshot_on(extract, load) if spec.dated else extract
+        # Extracts keep one row per id (same-key rows are copies), so only emptiness is checked:
+        # an empty snapshot fails the step instead of deleting the whole dimension.
         return scd1_merge(
             self.state(spec.step, load),
             extract.select(spec.id_col, *spec.tracked),
@@ -348,7 +350,7 @@ class Warehouse:
             load_date=load,
             high_water=self._high_water(spec.step),
             used=self.used_ids(spec, load),
-            check=False,
+            check_duplicates=False,
         )
 
     def _step_patients(self, load: dt.date) -> DataFrame:
@@ -362,7 +364,7 @@ class Warehouse:
             load_date=load,
             high_water=self._high_water("dim_patients"),
             mode=self.patient_mode,
-            check=False,
+            check_duplicates=False,
         )
 
     def visit_lookup(self, load: dt.date) -> DataFrame:

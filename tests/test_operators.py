@@ -163,3 +163,13 @@ def test_type2_a_b_b(spark):
     loads = [(d1, [(1, "A")]), (d2, [(1, "B")]), (d3, [(1, "B")])]
     assert _run_type2(spark, loads, "current") == [(d1, d2, 0, "A"), (d2, None, 1, "B")]
     assert _run_type2(spark, loads, "reference") == [(d1, d3, 0, "A"), (d2, None, 1, "B")]
+
+
+def test_scd1_collation_ignores_case_and_trailing_spaces(spark):
+    target = _dim(spark, [(1, "Ann", 1), (2, "Bo", 2)])
+    source = _src(spark, [(1, "ANN  "), (2, " Bo")])
+    rows = scd1_merge(
+        target, source, key="id", tracked=["name"], key_col="k", load_date=dt.date(2024, 1, 1), high_water=2,
+        collation="UTF8_LCASE_RTRIM",
+    ).collect()
+    assert {r["id"]: r["action"] for r in rows} == {1: "unchanged", 2: "update"}

@@ -164,3 +164,25 @@ def test_delete_guard_counts_uses_in_force(spark, dataset):
             assert r["shift_uses"] == len(at)
         else:
             assert r["shift_uses"] == 0
+
+
+def test_an_empty_snapshot_fails_its_step_and_stops_the_load(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from starward.plans.warehouse import Warehouse
+    from starward.sources import Tables
+
+    root = _root("sf0.001")
+    tables = Tables(spark, root)
+    # The clinic snapshot of the second load is withheld, as a broken extract would be.
+    broken = tables.with_tables(clinic_sites=tables.clinic_sites.filter(F.col("snapshot_date") != F.lit(dt.date(2024, 3, 1))))
+    wh = Warehouse(spark, broken, os.path.join(scratch, "wh"), loads=[dt.date(2024, 1, 1), dt.date(2024, 3, 1)])
+    rows = wh.run().collect()
+    second = {r["step"]: r["status"] for r in rows if r["load_date"] == dt.date(2024, 3, 1)}
+    assert second["dim_clinics"] == -1
+    assert "fact_visits" not in second and "fact_doctor_shifts" not in second
+    assert all(r["status"] == 1 for r in rows if r["load_date"] == dt.date(2024, 1, 1))
+    log = wh.spark.read.parquet(f"{wh.root}/etl_log").collect()
+    assert any(r["action"] == "dim_clinics" and r["message"].startswith("error") for r in log)
