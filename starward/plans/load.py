@@ -8,6 +8,7 @@ before visits; visit references are checked before any visit is appended.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,13 @@ def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     writer.format(fmt).save(path)
 
 
+def _in_parallel(*writes) -> None:
+    """Run independent writes from parallel threads, so their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def stage_visit_lines(parsed: DataFrame, path: str) -> DataFrame:
     """Land well-formed visit lines as raw text, partitioned by business date and site clinic.
 
@@ -93,8 +101,10 @@ def split_patient_files(validated: DataFrame, path: str) -> DataFrame:
     """
     cols = [f.name for f in PATIENT_FILE_SCHEMA.fields if f.name != "business_date"]
     rows = validated.select(*cols, "business_date")
-    _replace_partitions(rows.filter(F.col("is_valid")), f"{path}/accepted", ["business_date"], "csv", **CSV_OPTIONS)
-    _replace_partitions(rows.filter(~F.col("is_valid")), f"{path}/rejected", ["business_date"], "csv", **CSV_OPTIONS)
+    _in_parallel(
+        lambda: _replace_partitions(rows.filter(F.col("is_valid")), f"{path}/accepted", ["business_date"], "csv", **CSV_OPTIONS),
+        lambda: _replace_partitions(rows.filter(~F.col("is_valid")), f"{path}/rejected", ["business_date"], "csv", **CSV_OPTIONS),
+    )
     spark = validated.sparkSession
     read_options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
     reader = spark.read.schema(PATIENT_FILE_SCHEMA).options(**read_options)
@@ -144,9 +154,11 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
 
     # Visits: stage raw text, quarantine bad lines, merge, check references, append.
     checked = drops.visit_line_check(drops.visit_line_parse(tables.drop_files, tables.visit_lines)).persist()
-    stage_visit_lines(checked, f"{out}/staging")
-    _replace_partitions(drops.visit_line_quarantine(checked), f"{out}/visit_quarantine", ["business_date"])
-    _replace_partitions(drops.visit_drop_merge(checked), f"{out}/merged_visits", ["business_date"])
+    _in_parallel(
+        lambda: stage_visit_lines(checked, f"{out}/staging"),
+        lambda: _replace_partitions(drops.visit_line_quarantine(checked), f"{out}/visit_quarantine", ["business_date"]),
+        lambda: _replace_partitions(drops.visit_drop_merge(checked), f"{out}/merged_visits", ["business_date"]),
+    )
     merged = spark.read.parquet(f"{out}/merged_visits")
     orphans = drops.visit_drop_orphans(merged, tables)
     _replace_partitions(orphans, f"{out}/visit_orphans", ["business_date"])
