@@ -516,21 +516,38 @@ class Warehouse:
         """
         rows = []
         for phase in PHASES:
-            wanted = [s for s in phase if s in steps]
-            if not wanted:
-                continue
-            with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
-                outcomes = list(pool.map(lambda step: self._run_logged(step, load), wanted))
-            self._log_many([(row[1], message) for row, message in outcomes])
-            results = [row for row, _ in outcomes]
+            results = self._run_phase([s for s in phase if s in steps], load)
             rows.extend(results)
             if any(r[2] != 1 for r in results):
                 break
         return rows
 
+    def _run_phase(self, phase: Sequence[str], load: dt.date) -> list[tuple]:
+        if not phase:
+            return []
+        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+            outcomes = list(pool.map(lambda step: self._run_logged(step, load), phase))
+        self._log_many([(row[1], message) for row, message in outcomes])
+        return [row for row, _ in outcomes]
+
     def run(self, steps: Sequence[str] = STEPS, loads: Sequence[dt.date] | None = None) -> DataFrame:
-        """Run every load in date order; returns one status row per load and step."""
-        rows = []
-        for load in sorted(loads or self.loads):
-            rows.extend(self.run_load(load, steps))
+        """Run every load in date order; returns one status row per load and step.
+
+        Dimensions run load after load. A load's facts start once its dimensions succeeded and
+        overlap the next load's dimensions, which never read facts; facts run one load at a time
+        on a single worker, so each fact sync sees the previous load's fact.
+        """
+        dims = [s for s in PHASES[0] if s in steps]
+        facts = [s for s in PHASES[1] if s in steps]
+        rows, pending = [], []
+        with ThreadPoolExecutor(max_workers=1) as fact_worker:
+            for load in sorted(loads or self.loads):
+                dim_rows = self._run_phase(dims, load)
+                rows.extend(dim_rows)
+                if facts and all(r[2] == 1 for r in dim_rows):
+                    pending.append(fact_worker.submit(self._run_phase, facts, load))
+            for future in pending:
+                rows.extend(future.result())
+        order = {step: i for i, step in enumerate(STEPS)}
+        rows.sort(key=lambda r: (r[0], order[r[1]]))
         return self.spark.createDataFrame(rows, STATUS_SCHEMA)
