@@ -177,6 +177,7 @@ class Warehouse:
         loads: Sequence[dt.date] = LOAD_DATES,
         calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
         patient_mode: str = "current",
+        resume: bool = False,
     ):
         self.spark = spark
         self.tables = tables
@@ -190,6 +191,37 @@ class Warehouse:
         self._hw: dict[str, int] = {}
         self._log_lock = threading.Lock()
         self._ops_lock = threading.Lock()
+        if resume:
+            self._discover()
+
+    def _discover(self) -> None:
+        """Pick up the loads a previous run of this warehouse folder completed, and its key marks.
+
+        Only the small list of load folders and high-water rows is read, so a restarted job
+        continues where the last one stopped and never reissues a key.
+        """
+        for step in STEPS:
+            try:
+                loads = self.spark.read.parquet(self._path(step)).select("load_date").distinct().collect()
+            except Exception:
+                continue
+            self._done[step] = sorted(r[0] for r in loads)
+        for step in [*TYPE1_DIMENSIONS, "dim_patients"]:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/_keys/{step}").select("load_date").collect()
+            except Exception:
+                continue
+            self._done["_keys/" + step] = sorted(r[0] for r in rows)
+        try:
+            self.spark.read.parquet(f"{self.root}/_operational/used_ids").schema
+            self._ops_ready = True
+        except Exception:
+            self._ops_ready = False
+        try:
+            top = self.spark.read.parquet(f"{self.root}/etl_log").agg(F.max("log_id")).first()[0]
+            self._next_log_id = int(top) + 1 if top is not None else None
+        except Exception:
+            pass
 
     # ----------------------------------------------------------------- storage
     def _path(self, step: str) -> str:

@@ -186,3 +186,22 @@ def test_an_empty_snapshot_fails_its_step_and_stops_the_load(spark, scratch):
     assert all(r["status"] == 1 for r in rows if r["load_date"] == dt.date(2024, 1, 1))
     log = wh.spark.read.parquet(f"{wh.root}/etl_log").collect()
     assert any(r["action"] == "dim_clinics" and r["message"].startswith("error") for r in log)
+
+
+def test_a_restarted_refresh_resumes_with_the_same_tables_and_keys(spark, scratch):
+    from starward.plans.schedule import LOAD_DATES
+    from starward.plans.warehouse import Warehouse
+    from starward.sources import Tables
+
+    root = _root("sf0.001")
+    whole = Warehouse(spark, Tables(spark, root), os.path.join(scratch, "whole"))
+    whole.run()
+    part = os.path.join(scratch, "part")
+    Warehouse(spark, Tables(spark, root), part).run(loads=LOAD_DATES[:2])
+    # A new job on the same folder picks up where the first one stopped.
+    resumed = Warehouse(spark, Tables(spark, root), part, resume=True)
+    resumed.run(loads=LOAD_DATES[2:])
+    for step in ("dim_clinics", "dim_doctors", "dim_procedures", "dim_shifts", "dim_patients", "fact_visits", "fact_doctor_shifts"):
+        a = Counter(tuple(r) for r in whole.changes(step).collect())
+        b = Counter(tuple(r) for r in resumed.changes(step).collect())
+        assert a == b, step
