@@ -440,7 +440,8 @@ def patients_append(spark, root):
 
 def visits_append(spark, root):
     t = _tables(spark, root)
-    merged = drops.visit_drop_merge(_checked_visits(t))
+    # The merged visits feed the reference check, the anti join and the numbering: merge once.
+    merged = drops.visit_drop_merge(_checked_visits(t)).checkpoint(eager=True)
     return drops.visits_append(merged, drops.visit_drop_orphans(merged, t), t.visit_records)
 
 
