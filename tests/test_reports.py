@@ -143,3 +143,19 @@ def test_plans_stay_in_the_jvm_and_never_pair_everything(spark, name):
     plan = getattr(queries, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} uses {bad}"
+
+
+def _scans(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("\n") if "FileScan parquet" in line]
+
+
+def test_snapshot_filters_and_columns_reach_the_scan(spark):
+    root = _root("sf0.001")
+    scans = _scans(queries.foreign_key_check(spark, root))
+    parents = [s for s in scans if "snapshot_date" in s]
+    assert parents and all("EqualTo(snapshot_date" in s for s in parents)
+    # The parent scans read the id and the date only.
+    assert all(len(s.split("FileScan parquet [", 1)[1].split("]", 1)[0].split(",")) == 2 for s in parents)
+    scans = _scans(queries.procedure_price_history(spark, root))
+    assert scans and all("procedure_name" not in s and "procedure_desc" not in s for s in scans)
