@@ -9,6 +9,8 @@ failing the load, and every load replaces the business dates it touches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -254,9 +256,15 @@ def _next_id(df: DataFrame, col: str) -> int:
 
 
 def visits_append(merged: DataFrame, orphans: DataFrame, visit_records: DataFrame) -> DataFrame:
-    """Merged visits whose references all exist, with new visit ids stable per business date."""
+    """Merged visits whose references all exist, with new visit ids stable per business date.
+
+    Conversion is all or nothing per business date: a date holding any merged row whose typed
+    values did not convert (a charge too large for ``decimal(19,4)``) appends nothing.
+    """
     bad = orphans.select(*MERGED_COLUMNS).distinct()
-    clean = merged.join(bad, MERGED_COLUMNS, "left_anti")
+    failed = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in MERGED_COLUMNS])
+    unconverted = merged.filter(failed).select("business_date").distinct()
+    clean = merged.filter(~failed).join(unconverted, "business_date", "left_anti").join(bad, MERGED_COLUMNS, "left_anti")
     base = _next_id(visit_records, "visit_id")
     order = ["visit_ts", "clinic_id", "patient_id", "doctor_id", "procedure_id", "charge"]
     return _ids_by_business_date(clean, order, base, "visit_id").select("visit_id", *MERGED_COLUMNS)

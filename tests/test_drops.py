@@ -130,3 +130,20 @@ def test_daily_load_counts_add_up(spark, dataset):
         assert r["visits_merged"] == r["visits_orphaned"] + r["visits_appended"]
         assert r["patient_rows"] == r["patients_accepted"] + r["patients_rejected"]
         assert r["patients_appended"] <= r["patients_accepted"]
+
+
+def test_a_date_with_an_unconvertible_visit_appends_nothing(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    schema = "business_date date, visit_ts timestamp_ntz, clinic_id bigint, patient_id bigint, doctor_id bigint, procedure_id bigint, charge decimal(19,4)"
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    t = dt.datetime(2024, 1, 2, 9, 0)
+    merged = spark.createDataFrame(
+        [(d1, t, 1, 2, 3, 4, Decimal("10")), (d1, t, 1, 2, 3, 5, None), (d2, t, 1, 2, 3, 4, Decimal("11"))], schema
+    )
+    orphans = spark.createDataFrame([], schema + ", reference string")
+    records = spark.createDataFrame([(99,)], "visit_id bigint")
+    rows = drops.visits_append(merged, orphans, records).collect()
+    assert [(r["business_date"], r["charge"]) for r in rows] == [(d2, Decimal("11.0000"))]
+    assert rows[0]["visit_id"] > 99
