@@ -173,3 +173,21 @@ def test_scd1_collation_ignores_case_and_trailing_spaces(spark):
         collation="UTF8_LCASE_RTRIM",
     ).collect()
     assert {r["id"]: r["action"] for r in rows} == {1: "unchanged", 2: "update"}
+
+
+def test_overlapping_pairs_split_one_hot_group_across_partitions(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        s = rng.randrange(0, 500)
+        rows.append((1, i, s, s + rng.randrange(1, 15)))  # one group holds every row
+    df = spark.createDataFrame(rows, "g int, id int, s int, e int")
+    keep = (spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r["g"], r["first_id"], r["second_id"]) for r in overlapping_pairs(df, ["g"], "id", "s", "e").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", keep[0])
+        spark.conf.set("spark.sql.shuffle.partitions", keep[1])
+    assert got == _brute_pairs(rows)
