@@ -41,7 +41,7 @@ from starward.llm.common import stored, text_bytes
 END = b" "
 
 CHUNKS = "chunk long, bucket int, words binary, sizes binary, classes binary, counts binary, texts binary, tokens binary, customers array<long>"
-ANSWERS = "chunk long, bucket int, seen binary, roots binary, weights binary, totals array<double>, customers array<double>, tables array<double>"
+ANSWERS = "chunk long, bucket int, sizes binary, classes binary, seen binary, roots binary, weights binary, totals array<double>, customers array<double>, tables array<double>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -71,7 +71,8 @@ def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.
         lengths[i] = len(words)
         tokens += words
     index = dict.fromkeys(tokens)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, index, repeat(0)), dtype=np.uint64, count=len(index))
+    # 56 bits tell the words of one bucket apart, and buckets hold about as many words at any size.
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, index, repeat(0)), dtype=np.uint64, count=len(index)) >> np.uint64(8)
     home = (hashes >> np.uint64(20)) % np.uint64(buckets)
     order = np.lexsort((hashes, home))
     place = np.empty(len(order), dtype=np.int64)
@@ -87,6 +88,8 @@ def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.
     pairs, at = np.unique(codes * contexts + classes, return_inverse=True)
     learns = np.repeat(train, lengths)
     counts = np.bincount(at, weights=learns, minlength=len(pairs)).astype(np.int32)
+    # A text's score is a sum, so its tokens can be listed in the order that packs best.
+    at = np.sort(np.repeat(np.arange(len(texts)) << 32, lengths) + at) & 0xFFFFFFFF
     owner = pairs // contexts
     sizes = np.bincount(owner, minlength=len(hashes)).astype(np.int32)
     word_ends = np.searchsorted(home, np.arange(buckets + 1))
@@ -100,12 +103,12 @@ def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.
             column.append(value)
 
     customers = np.bincount(classes[learns], minlength=contexts) if learns.any() else np.zeros(contexts, dtype=np.int64)
-    add(chunk, -1, None, None, None, None, pack(meta.ravel()), pack(at.astype(np.int32)), customers.astype(np.int64))
+    add(chunk, -1, None, None, None, None, pack(meta.ravel()), pack(np.diff(at, prepend=0).astype(np.int32)), customers.astype(np.int64))
     small = np.uint16 if contexts <= 1 << 16 else np.uint32
     for b in range(buckets):
         w, p = slice(word_ends[b], word_ends[b + 1]), slice(pair_ends[b], pair_ends[b + 1])
         if w.start < w.stop:
-            add(chunk, b, pack(hashes[w]), pack(sizes[w]), pack((pairs[p] % contexts).astype(small)), pack(counts[p]), None, None, None)
+            add(chunk, b, pack(np.diff(hashes[w], prepend=np.uint64(0))), pack(sizes[w]), pack((pairs[p] % contexts).astype(small)), pack(counts[p]), None, None, None)
     return out
 
 
@@ -177,7 +180,7 @@ def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, w
 def answer_bucket(asked: pd.DataFrame, contexts: int, customers: np.ndarray, burn_in: int, samples: int, strength: float) -> dict[str, list]:
     """Seat all pairs of one bucket and answer every chunk that asked."""
     asked = asked.sort_values("chunk", kind="stable")
-    words, sizes = [unpack(x) for x in asked["words"]], [unpack(x) for x in asked["sizes"]]
+    words, sizes = [np.cumsum(unpack(x), dtype=np.uint64) for x in asked["words"]], [unpack(x) for x in asked["sizes"]]
     classes, counts = [unpack(x) for x in asked["classes"]], [unpack(x) for x in asked["counts"]]
     vocabulary, word_at = np.unique(np.concatenate(words), return_inverse=True)
     owner = np.repeat(word_at, np.concatenate(sizes))
@@ -204,7 +207,7 @@ def answer_bucket(asked: pd.DataFrame, contexts: int, customers: np.ndarray, bur
         mine, own = word_at[w : w + len(words[i])], at[p : p + len(classes[i])]
         w, p = w + len(words[i]), p + len(classes[i])
         first = i == 0
-        row = (chunk, asked["bucket"].iloc[0], pack(seen[mine]), pack(roots[mine]), pack(weights[own]), totals if first else None, class_customers if first else None, class_tables if first else None)
+        row = (chunk, asked["bucket"].iloc[0], asked["sizes"].iloc[i], asked["classes"].iloc[i], pack(seen[mine]), pack(roots[mine]), pack(weights[own]), totals if first else None, class_customers if first else None, class_tables if first else None)
         for column, value in zip(out.values(), row):
             column.append(value)
     return out
@@ -218,6 +221,7 @@ def replay_chunk(rows: pd.DataFrame, contexts: int, totals: np.ndarray, customer
     seen, roots = np.concatenate([unpack(x) for x in rest["seen"]]), np.concatenate([unpack(x) for x in rest["roots"]])
     weights = np.concatenate([unpack(x) for x in rest["weights"]]).astype(float)
     sizes, classes = np.concatenate([unpack(x) for x in rest["sizes"]]), np.concatenate([unpack(x) for x in rest["classes"]])
+    at = np.cumsum(unpack(own["tokens"]), dtype=np.int64)
     tokens, words, guests, root_given = totals
     word = np.repeat(np.arange(len(seen)), sizes)
     if tokens:
@@ -226,7 +230,6 @@ def replay_chunk(rows: pd.DataFrame, contexts: int, totals: np.ndarray, customer
         pair_score, word_base = np.log10(chance), np.log10((seen + 1) / (tokens + words + 1))
     else:
         pair_score, word_base = np.zeros(len(word)), np.zeros(len(seen))
-    at = unpack(own["tokens"])
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     return pd.DataFrame({
         "doc_id": pd.arrays.IntegerArray(ids.copy(), known_id == 0),
@@ -303,7 +306,7 @@ def score_texts(
     def replay(rows: pd.DataFrame) -> pd.DataFrame:
         return replay_chunk(rows, contexts, totals, in_class, given, strength)
 
-    told = answers.select("chunk", "bucket", "seen", "roots", "weights").join(asked.select("chunk", "bucket", "sizes", "classes"), ["chunk", "bucket"])
+    told = answers.select("chunk", "bucket", "sizes", "classes", "seen", "roots", "weights")
     every = told.unionByName(replays.select("chunk", "bucket", "texts", "tokens"), allowMissingColumns=True)
     scored = every.groupBy("chunk").applyInPandas(replay, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
