@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-#: A space after another white-space character: a text can't be cut there.
-_SPACE_AFTER_SPACE = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+#: White-space characters other than space and line feed, and how those two can touch.
+_OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
+_TOUCHING = ("  ", " \n", "\n ", "\n\n")
 
 
 class GapTree:
@@ -84,12 +85,12 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
 class WordEncoder:
     """Token ids of texts, word by word, remembering the words seen.
 
-    The tokenizer never joins a space to a visible character before it, so a text can be cut
-    between the two without changing its ids. Words repeat a lot, and looking them up is several
-    times faster than encoding them again.
+    The tokenizer never joins a space to a visible character before it, nor a lone line feed to
+    either neighbour, so a text can be cut there without changing its ids. Words repeat a lot, and
+    looking them up is several times faster than encoding them again.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 200_000) -> None:
+    def __init__(self, tokenizer_file: str, remember: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -97,36 +98,63 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
         self.known: dict[str, bytes] = {}
+        self.line_feed = self._ids("\n")
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     @staticmethod
     def _cut(text: str) -> list[str]:
+        if not any(pair in text for pair in _TOUCHING) and not any(c in text for c in _OTHER_SPACE):
+            parts: list[str] = []
+            for line in text.split("\n"):
+                first, *rest = line.split(" ")
+                parts += ["\n", first]
+                parts += [" " + word for word in rest]
+            return parts[1:]
         first, *rest = text.split(" ")
-        parts = [first, *[" " + word for word in rest]]
-        if not any(pair in text for pair in _SPACE_AFTER_SPACE):
-            return parts
-        cut = parts[:1]
-        for part in parts[1:]:
-            if cut[-1] and not cut[-1][-1].isspace():
-                cut.append(part)
+        parts = [first]
+        for word in rest:
+            if parts[-1] and not parts[-1][-1].isspace():
+                parts.append(" " + word)
             else:
-                cut[-1] += part
-        return cut
+                parts[-1] += " " + word
+        return parts
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many at a time with line feeds between them."""
+        known, plain, ended = self.known, [], []
+        for word in words:
+            if not word or "\n" in word or word[-1].isspace() or word[:2].isspace():
+                known[word] = self._ids(word).tobytes()
+            elif word[-1] in ".,;:!?" and word[-2:-1].isalpha() and word[-2] < "\u0250":
+                # A mark after a letter is a token of its own.
+                ended.append(word)
+                if word[:-1] not in known:
+                    plain.append(word[:-1])
+            else:
+                plain.append(word)
+        plain = list(dict.fromkeys(plain))
+        for at in range(0, len(plain), 1000):
+            part = plain[at : at + 1000]
+            ids = self._ids("\n".join(part))
+            ends = np.append(np.flatnonzero(ids == self.line_feed[0]), len(ids)) * 4
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist()):
+                known[word] = data[start:end]
+                start = end + 4
+        marks = {mark: self._ids(mark).tobytes() for mark in ".,;:!?"}
+        for word in ended:
+            known[word] = known[word[:-1]] + marks[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        cut = [[t] if any(s in t for s in self.special) else self._cut(t) for t in texts]
+        cut = [[] if any(s in t for s in self.special) else self._cut(t) for t in texts]
+        if len(self.known) > self.remember:
+            self.known = {}
         known = self.known
-        new = list({word for words in cut for word in words if word not in known})
-        if len(known) + len(new) > self.remember:
-            known = self.known = {}
-            new = list({word for words in cut for word in words})
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            known.update(zip(part, self._ids(part)))
-        return [b"".join([known[word] for word in words]) for words in cut]
+        self._learn(list({word for words in cut for word in words if word not in known}))
+        return [b"".join([known[word] for word in words]) if words else self._ids(text).tobytes() for words, text in zip(cut, texts)]
 
 
 def _power_cuts(pieces: list[tuple], fill: int) -> Iterator[list[tuple]]:
