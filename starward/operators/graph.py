@@ -31,11 +31,11 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFram
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``src``, ``dst``) with the smallest node of its component.
 
-    Returns ``node``, ``component``. Nodes are integers. Raises if the labels have not settled
-    after ``max_rounds`` rounds (each round at least halves no distance, so deep chains need many).
+    Returns ``node``, ``component``. Nodes are integers. Rounds go on until no label changes; labels
+    only ever fall, so they end on any graph.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .agg(F.least(F.min("dst"), F.first("src")).alias("component"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:
         # A node takes the smallest label among itself and its neighbours' labels; jumping to the
         # label's own label as well halves chain lengths each round.
         neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
@@ -71,4 +71,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle after {max_rounds} rounds")

@@ -55,19 +55,18 @@ def bucket_numbers(
     start: int = 1,
     out_col: str = "seq",
     group_by: Sequence[str] = (),
-    buckets: int | None = None,
+    buckets: int = 256,
 ) -> DataFrame:
     """Add ``out_col``: consecutive integers from ``start`` (per ``group_by`` group), in no promised order.
 
     Rows are spread over ``buckets`` hash buckets of ``keys``; each bucket is numbered in ``keys``
     order and offset by the sizes of the buckets before it. Hashing and ordering are
-    deterministic, so the same input gets the same numbers, and everything stays in one plan with
+    deterministic, so the same input gets the same numbers whatever the session's settings, and everything stays in one plan with
     no materialisation. When ``keys`` are unique the buckets are even, whatever the skew of the
     group columns; rows equal in ``keys`` are interchangeable and number in either order.
     """
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_by = list(group_by)
-    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
+    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     counts = tagged.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from starward.plans import drops, reports
 from starward.plans.schedule import LAST_LOAD, LOAD_DATES
 from starward.plans.warehouse import Warehouse
+from starward.session import has_table
 from starward.sources import Tables
 
 STAGING_COLUMNS = [
@@ -70,6 +71,14 @@ def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     writer.format(fmt).save(path)
 
 
+def _read_back(written: DataFrame, path: str) -> DataFrame:
+    """The stored rows of ``path``, which may be none, with the columns of ``written``."""
+    spark = written.sparkSession
+    if not has_table(spark, path):
+        return spark.createDataFrame([], written.schema)
+    return spark.read.schema(written.schema).parquet(path).select(*written.columns)
+
+
 def _in_parallel(*writes) -> None:
     """Run independent writes from parallel threads, so their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -85,7 +94,7 @@ def stage_visit_lines(parsed: DataFrame, path: str) -> DataFrame:
     """
     ok = parsed.filter(F.col("status") == "ok").select(*STAGING_COLUMNS)
     _replace_partitions(ok, path, ["business_date", "site_clinic_id"])
-    back = parsed.sparkSession.read.parquet(path)
+    back = _read_back(ok, path)
     return back.select(
         F.col("business_date").cast("date"),
         F.col("site_clinic_id").cast("bigint"),
@@ -108,7 +117,10 @@ def split_patient_files(validated: DataFrame, path: str) -> DataFrame:
     spark = validated.sparkSession
     read_options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
     reader = spark.read.schema(PATIENT_FILE_SCHEMA).options(**read_options)
-    both = reader.csv(f"{path}/accepted").unionByName(reader.csv(f"{path}/rejected"))
+    both = spark.createDataFrame([], PATIENT_FILE_SCHEMA)
+    for part in ("accepted", "rejected"):
+        if has_table(spark, f"{path}/{part}", "text"):
+            both = both.unionByName(reader.csv(f"{path}/{part}"))
     return both.select(
         "delivery_id", "line_no", "business_date", "site_clinic_id", *drops.PATIENT_FIELDS, "is_valid", "reason"
     )
@@ -133,7 +145,6 @@ COUNT_COLUMNS = [
 
 def daily_file_load(tables: Tables, out: str) -> DataFrame:
     """Load all deliveries into ``out`` and return per business date what each stage produced."""
-    spark = tables.spark
     catalog = drops.drop_file_catalog(tables)
 
     # Patients first: parse, validate, split into two files, convert, append with new ids.
@@ -143,7 +154,7 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
     split = split_patient_files(validated, f"{out}/patient_files")
     converted = drops.strict_convert_patients(split)
     _replace_partitions(
-        converted.join(split.select("delivery_id", "line_no", "business_date"), ["delivery_id", "line_no"]),
+        converted.filter(~F.col("ok")).join(split.select("delivery_id", "line_no", "business_date"), ["delivery_id", "line_no"]),
         f"{out}/patient_quarantine",
         ["business_date"],
     )
@@ -154,29 +165,30 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
 
     # Visits: stage raw text, quarantine bad lines, merge, check references, append.
     checked = drops.visit_line_check(drops.visit_line_parse(tables.drop_files, tables.visit_lines)).persist()
+    quarantined, merging = drops.visit_line_quarantine(checked), drops.visit_drop_merge(checked)
     _in_parallel(
         lambda: stage_visit_lines(checked, f"{out}/staging"),
-        lambda: _replace_partitions(drops.visit_line_quarantine(checked), f"{out}/visit_quarantine", ["business_date"]),
-        lambda: _replace_partitions(drops.visit_drop_merge(checked), f"{out}/merged_visits", ["business_date"]),
+        lambda: _replace_partitions(quarantined, f"{out}/visit_quarantine", ["business_date"]),
+        lambda: _replace_partitions(merging, f"{out}/merged_visits", ["business_date"]),
     )
-    merged = spark.read.parquet(f"{out}/merged_visits")
+    merged = _read_back(merging, f"{out}/merged_visits")
     orphans = drops.visit_drop_orphans(merged, tables)
     _replace_partitions(orphans, f"{out}/visit_orphans", ["business_date"])
-    orphans = spark.read.parquet(f"{out}/visit_orphans")
-    _replace_partitions(drops.visits_append(merged, orphans, tables.visit_records), f"{out}/visits", ["business_date"])
+    orphans = _read_back(orphans, f"{out}/visit_orphans")
+    appended_visits = drops.visits_append(merged, orphans, tables.visit_records)
+    _replace_partitions(appended_visits, f"{out}/visits", ["business_date"])
 
-    read = spark.read.parquet
     bad = orphans.select(*drops.MERGED_COLUMNS).distinct()
     counts = [
         catalog.filter(F.col("kind") == "Visits").groupBy("business_date").agg(F.sum("line_rows").alias("visit_line_rows")),
-        _per_date(read(f"{out}/visit_quarantine"), "visit_lines_quarantined"),
+        _per_date(_read_back(quarantined, f"{out}/visit_quarantine"), "visit_lines_quarantined"),
         _per_date(merged, "visits_merged"),
         _per_date(merged.join(bad, drops.MERGED_COLUMNS, "left_semi"), "visits_orphaned"),
-        _per_date(read(f"{out}/visits"), "visits_appended"),
+        _per_date(_read_back(appended_visits, f"{out}/visits"), "visits_appended"),
         _per_date(split, "patient_rows"),
         _per_date(split.filter(F.col("is_valid")), "patients_accepted"),
         _per_date(split.filter(~F.col("is_valid")), "patients_rejected"),
-        _per_date(read(f"{out}/patients"), "patients_appended"),
+        _per_date(_read_back(appended_patients, f"{out}/patients"), "patients_appended"),
     ]
     result = catalog.select("business_date").distinct()
     for c in counts:

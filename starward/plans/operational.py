@@ -272,3 +272,12 @@ def duplicate_patient_match(patient_snapshots: DataFrame, on: dt.date = LAST_LOA
     return labels.join(sizes, "component").filter(F.col("cluster_size") >= 2).select(
         F.col("node").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def uncovered_dates(tables: Tables, calendar: DataFrame) -> DataFrame:
+    """Per operational table with dates that ``calendar`` lacks: how many, the first and the last."""
+    visits = tables.visit_records.select(F.lit("visit_records").alias("table"), F.to_date("visit_ts").alias("day"))
+    shifts = tables.doctor_shift_records.select(F.lit("doctor_shift_records").alias("table"), F.col("shift_date").alias("day"))
+    days = visits.unionByName(shifts).distinct()
+    missing = days.join(calendar.select(F.to_date("full_date").alias("day")), "day", "left_anti")
+    return missing.groupBy("table").agg(F.count(F.lit(1)).alias("dates"), F.min("day").alias("first"), F.max("day").alias("last"))

@@ -140,6 +140,12 @@ def patient_moves(versions: DataFrame) -> DataFrame:
     )
 
 
+def visit_measures(wh: Warehouse, load: dt.date) -> DataFrame:
+    """Visit facts with their source ids, date and charge: what totals need, without any dimension."""
+    ids = ["clinic_id", "patient_id", "doctor_id", "procedure_id"]
+    return wh.state("fact_visits", load).select("visit_id", date_from_key("date_key").alias("visit_date"), *ids, "charge")
+
+
 def daily_clinic_revenue(report: DataFrame) -> DataFrame:
     return report.groupBy("clinic_id", "visit_date").agg(
         F.count(F.lit(1)).alias("visits"),

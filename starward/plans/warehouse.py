@@ -38,6 +38,7 @@ from starward.plans.extracts import (
 from starward.operators import in_force
 from starward.plans.operational import doctor_shift_intervals, visit_intervals
 from starward.plans.schedule import CALENDAR_END, CALENDAR_START, LOAD_DATES
+from starward.session import has_table
 from starward.sources import Tables
 
 #: Steps of one load, in the order they run.
@@ -198,30 +199,22 @@ class Warehouse:
         """Pick up the loads a previous run of this warehouse folder completed, and its key marks.
 
         Only the small list of load folders and high-water rows is read, so a restarted job
-        continues where the last one stopped and never reissues a key.
+        continues where the last one stopped and never reissues a key. The operational tables are
+        rebuilt from their current rows, which may be new since then.
         """
         for step in STEPS:
-            try:
-                loads = self.spark.read.parquet(self._path(step)).select("load_date").distinct().collect()
-            except Exception:
+            if not has_table(self.spark, self._path(step)):
                 continue
+            loads = self.spark.read.parquet(self._path(step)).select("load_date").distinct().collect()
             self._done[step] = sorted(r[0] for r in loads)
         for step in [*TYPE1_DIMENSIONS, "dim_patients"]:
-            try:
-                rows = self.spark.read.parquet(f"{self.root}/_keys/{step}").select("load_date").collect()
-            except Exception:
+            if not has_table(self.spark, f"{self.root}/_keys/{step}"):
                 continue
+            rows = self.spark.read.parquet(f"{self.root}/_keys/{step}").select("load_date").collect()
             self._done["_keys/" + step] = sorted(r[0] for r in rows)
-        try:
-            self.spark.read.parquet(f"{self.root}/_operational/used_ids").schema
-            self._ops_ready = True
-        except Exception:
-            self._ops_ready = False
-        try:
+        if has_table(self.spark, f"{self.root}/etl_log"):
             top = self.spark.read.parquet(f"{self.root}/etl_log").agg(F.max("log_id")).first()[0]
             self._next_log_id = int(top) + 1 if top is not None else None
-        except Exception:
-            pass
 
     # ----------------------------------------------------------------- storage
     def _path(self, step: str) -> str:
@@ -272,6 +265,8 @@ class Warehouse:
         if load in self._done.get(step, []):
             # Rerun: the change set may read the partition it replaces, so materialise it first.
             df = df.checkpoint(eager=True)
+            if df.filter(~F.col("action").isin(UNCHANGED, KEPT)).isEmpty():
+                return  # nothing new: the load's own change set stays
         df.drop("load_date").write.mode("overwrite").parquet(self._part(step, load))
         done = self._done.setdefault(step, [])
         if load not in done:
@@ -285,6 +280,11 @@ class Warehouse:
             if self._done.get("_keys/" + step):
                 top = self.spark.read.parquet(f"{self.root}/_keys/{step}").agg(F.max("high_water")).first()[0]
                 self._hw[step] = int(top or 0)
+            if self._done.get(step):
+                # A run may have stopped between writing its rows and storing their mark.
+                key_col = TYPE1_DIMENSIONS[step].key_col if step in TYPE1_DIMENSIONS else "patient_key"
+                used = self.changes(step).agg(F.max(key_col)).first()[0]
+                self._hw[step] = max(self._hw[step], int(used or 0))
         return self._hw[step]
 
     def _record_high_water(self, step: str, load: dt.date, top: int | None) -> None:
@@ -311,10 +311,11 @@ class Warehouse:
         The table at any load is a filter of these spans, so the storage is one row per version
         however many loads the warehouse runs.
         """
-        visit_intervals(self.tables.visit_records, self.loads).write.mode("overwrite").parquet(
+        loads = sorted({*self.loads, *(d for done in self._done.values() for d in done)})
+        visit_intervals(self.tables.visit_records, loads).write.mode("overwrite").parquet(
             f"{self.root}/_operational/visits"
         )
-        doctor_shift_intervals(self.tables.doctor_shift_records, self.loads).write.mode("overwrite").parquet(
+        doctor_shift_intervals(self.tables.doctor_shift_records, loads).write.mode("overwrite").parquet(
             f"{self.root}/_operational/doctor_shifts"
         )
         self._write_used_ids()

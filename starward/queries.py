@@ -8,6 +8,7 @@ session's ``spark.checkpoint.dir`` and return what they computed or read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ def _warehouse(spark: SparkSession, root: str, steps=None, patient_mode: str = "
     wh = _REFRESHED.get(key)
     if wh is None:
         wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "warehouse"), patient_mode=patient_mode)
-        wh.run()
+        failed = [f"{r['load_date']} {r['step']}" for r in wh.run().filter("status != 1").collect()]
+        if failed:
+            raise RuntimeError(f"the warehouse refresh failed at {', '.join(failed)}; see its log")
         _REFRESHED[key] = wh
     return wh
 
@@ -283,6 +286,18 @@ def warehouse_rerun(spark, root):
 
 
 # ---------------------------------------------------------------------------- reports
+def date_dimension(spark, root):
+    """The warehouse's calendar: one row per day with its labels and month and year ids.
+
+    Dates of visits and shifts that it lacks are reported in the log.
+    """
+    tables = _tables(spark, root)
+    calendar = _warehouse(spark, root).state("dim_dates", LAST_LOAD)
+    for days in operational.uncovered_dates(tables, calendar).collect():  # one row per table
+        logging.getLogger(__name__).warning("%s: %d dates outside the calendar, %s to %s", *days)
+    return calendar
+
+
 def rpt_patient_visits(spark, root):
     return reports.rpt_patient_visits(_warehouse(spark, root), LAST_LOAD)
 
@@ -309,11 +324,11 @@ def clinic_reports_export(spark, root, run_date: dt.date | None = None):
 
 
 def daily_clinic_revenue(spark, root):
-    return reports.daily_clinic_revenue(rpt_patient_visits(spark, root))
+    return reports.daily_clinic_revenue(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
 
 
 def monthly_procedure_mix(spark, root):
-    return reports.monthly_procedure_mix(rpt_patient_visits(spark, root))
+    return reports.monthly_procedure_mix(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
 
 
 def doctor_hours_by_month(spark, root):
@@ -321,11 +336,11 @@ def doctor_hours_by_month(spark, root):
 
 
 def top_procedures_by_charge(spark, root):
-    return reports.top_procedures_by_charge(rpt_patient_visits(spark, root))
+    return reports.top_procedures_by_charge(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
 
 
 def patient_visit_history(spark, root):
-    return reports.patient_visit_history(rpt_patient_visits(spark, root))
+    return reports.patient_visit_history(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
 
 
 def charge_vs_list_price(spark, root):
@@ -335,20 +350,20 @@ def charge_vs_list_price(spark, root):
 def doctor_utilization(spark, root):
     wh = _warehouse(spark, root)
     return reports.doctor_utilization(
-        reports.rpt_patient_visits(wh, LAST_LOAD), reports.doctor_hours_by_month(reports.rpt_doctor_shifts(wh, LAST_LOAD))
+        reports.visit_measures(wh, LAST_LOAD), reports.doctor_hours_by_month(reports.rpt_doctor_shifts(wh, LAST_LOAD))
     )
 
 
 def returning_patient_rate(spark, root):
-    return reports.returning_patient_rate(rpt_patient_visits(spark, root))
+    return reports.returning_patient_rate(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
 
 
 def approx_distinct_patients(spark, root):
-    return reports.approx_distinct_patients(rpt_patient_visits(spark, root))
+    return reports.approx_distinct_patients(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
 
 
 def approx_charge_quantiles(spark, root):
-    return reports.approx_charge_quantiles(rpt_patient_visits(spark, root))
+    return reports.approx_charge_quantiles(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
 
 
 def visits_without_shift(spark, root):

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -59,3 +60,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint folder for one job's tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def has_table(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds a table of files of format ``fmt``. Only a missing or empty folder counts as none; other errors surface."""
+    try:
+        spark.read.format(fmt).load(path).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True

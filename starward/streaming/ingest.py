@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starward.plans import drops
+from starward.session import has_table
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -93,18 +94,10 @@ def _replace(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _lines(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
     """Lines of the given deliveries; the filter prunes to their ``delivery_id=`` folders."""
     schema = "line_no int, line string, delivery_id bigint"
-    if not ids or not _exists(spark, path):
+    if not ids or not has_table(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).filter(F.col("delivery_id").isin(ids)).select(
         F.col("delivery_id").cast("bigint"), F.col("line_no").cast("int"), "line"
@@ -129,7 +122,7 @@ class DropIngest:
         p = self.paths
 
         # Late alerts, with each delivery's rank among the deliveries of its path seen so far.
-        seen = spark.read.parquet(p.seen).select(*DELIVERY_SCHEMA.names) if _exists(spark, p.seen) else None
+        seen = spark.read.parquet(p.seen).select(*DELIVERY_SCHEMA.names) if has_table(spark, p.seen) else None
         history = batch if seen is None else seen.join(batch.select("file_path").distinct(), "file_path").unionByName(batch).dropDuplicates(["delivery_id"])
         ranked = drops.drop_file_catalog_of(history, None).join(batch.select("delivery_id"), "delivery_id")
         late = ranked.filter(F.col("days_late") >= LATE_AFTER_DAYS).join(batch.select("delivery_id", "arrived_at"), "delivery_id")
@@ -148,7 +141,7 @@ class DropIngest:
         )
         _replace(staged, p.staging, ["business_date", "site_clinic_id", "delivery_id"])
         dates = [r[0] for r in parsed.select("business_date").distinct().collect() if r[0] is not None]
-        if dates:
+        if dates and has_table(spark, p.staging):
             touched = spark.read.parquet(p.staging).filter(F.col("business_date").isin(dates))
             lines = touched.select(
                 F.col("delivery_id").cast("bigint"),
