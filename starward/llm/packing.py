@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -101,7 +102,7 @@ class WordEncoder:
         self.line_feed = self._ids("\n")
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -157,6 +158,12 @@ class WordEncoder:
         return [b"".join([known[word] for word in words]) if words else self._ids(text).tobytes() for words, text in zip(cut, texts)]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """This process's encoder; a worker's next task finds the words of the last one."""
+    return WordEncoder(tokenizer_file)
+
+
 def _power_cuts(pieces: list[tuple], fill: int) -> Iterator[list[tuple]]:
     """The pieces of one window, cut into windows whose sizes are powers of two."""
     pieces = pieces[::-1]
@@ -230,7 +237,7 @@ def pack_documents(
     names = [part.split()[0] for part in PIECES.split(", ")] + ["ids"] * with_ids
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = WordEncoder(tokenizer_file), Packer(window, block_tokens)
+        encoder, packer = word_encoder(tokenizer_file), Packer(window, block_tokens)
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
 

@@ -76,7 +76,7 @@ def _measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 def votes(m: Column) -> list[Column]:
     """One column per rule: 1 for good, -1 for bad, 0 to abstain. ``m`` holds the measures."""
     n, lines = m["n_words"], m["n_lines"]
-    mean_length = m["word_chars"] / n
+    mean_length = m["word_chars"] / F.greatest(n, F.lit(1))
     faults = [
         m["n_symbols"] * 100 > 10 * n,
         m["n_marked_words"] * 100 > 8 * n,
