@@ -7,7 +7,6 @@ before it writes, instead of failing half way.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,22 +38,19 @@ def reference_orphans(
 ) -> DataFrame:
     """One row per child row and reference whose id has no parent.
 
-    ``references`` lists ``(reference name, child column, parent frame, parent column)``. All
-    references are checked in one anti join: the child is unpivoted to (reference, id) pairs and
-    the parents are stacked into (reference, id), so the child is shuffled once.
+    ``references`` lists ``(reference name, child column, parent frame, parent column)``. The child
+    is read once and joined with each parent's distinct ids; small parents are broadcast, so a
+    frequent id never gathers in one task. Null ids pass.
     Columns: ``child_id``, ``reference``, ``missing_id``.
     """
-    pairs = F.array(
-        *[F.struct(F.lit(name).alias("reference"), F.col(col).cast("bigint").alias("missing_id")) for name, col, _, _ in references]
-    )
-    refs = child.select(F.col(child_id), F.explode(pairs).alias("_r")).select(
-        child_id, "_r.reference", "_r.missing_id"
-    ).filter(F.col("missing_id").isNotNull())
-    parents = reduce(
-        lambda a, b: a.unionByName(b),
-        [p.select(F.lit(name).alias("reference"), F.col(pc).cast("bigint").alias("missing_id")) for name, _, p, pc in references],
-    ).distinct()
-    return refs.join(parents, ["reference", "missing_id"], "left_anti")
+    rows = child.select(child_id, *[F.col(col).cast("bigint").alias(f"_id{i}") for i, (_, col, _, _) in enumerate(references)])
+    missing = []
+    for i, (name, _, parent, parent_col) in enumerate(references):
+        known = parent.select(F.col(parent_col).cast("bigint").alias(f"_known{i}")).distinct()
+        rows = rows.join(known, F.col(f"_id{i}") == F.col(f"_known{i}"), "left")
+        lost = F.col(f"_id{i}").isNotNull() & F.col(f"_known{i}").isNull()
+        missing.append(F.when(lost, F.struct(F.lit(name).alias("reference"), F.col(f"_id{i}").alias("missing_id"))))
+    return rows.select(child_id, F.explode(F.array_compact(F.array(*missing))).alias("_r")).select(child_id, "_r.reference", "_r.missing_id")
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "copies") -> DataFrame:

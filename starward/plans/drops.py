@@ -9,6 +9,8 @@ failing the load, and every load replaces the business dates it touches.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -217,57 +219,79 @@ VISIT_REFERENCES = (
 )
 
 
+def _with_missing(merged: DataFrame, tables: Tables) -> DataFrame:
+    """Merged visits with ``_missing``, the names of their references that the snapshot in force lacks.
+
+    The visits are read once and joined with each reference table; the small ones are broadcast.
+    """
+    rows, missing = merged.select(*MERGED_COLUMNS), []
+    for name, col, table, id_col in VISIT_REFERENCES:
+        known = snapshot_in_force(getattr(tables, table), id_col).distinct()
+        known = known.select(F.col("id").alias(f"_{name}"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+        on_day = (F.col("business_date") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("business_date") < F.col("_to")))
+        rows = rows.join(known, (F.col(col) == F.col(f"_{name}")) & on_day, "left").drop("_from", "_to")
+        missing.append(F.when(F.col(f"_{name}").isNull(), F.lit(name)))
+    return rows.select(*MERGED_COLUMNS, F.array_compact(F.array(*missing)).alias("_missing"))
+
+
 def visit_drop_orphans(merged: DataFrame, tables: Tables) -> DataFrame:
     """Merged visits with an id unknown to the snapshot in force on their business date."""
-    refs = F.array(
-        *[F.struct(F.lit(name).alias("reference"), F.col(col).alias("_id")) for name, col, _, _ in VISIT_REFERENCES]
-    )
-    wanted = merged.select(*MERGED_COLUMNS, F.explode(refs).alias("_r")).select(*MERGED_COLUMNS, "_r.reference", "_r._id")
-    parents = None
-    for name, _, table, id_col in VISIT_REFERENCES:
-        part = snapshot_in_force(getattr(tables, table), id_col).withColumn("_ref", F.lit(name))
-        parents = part if parents is None else parents.unionByName(part)
-    cond = (
-        (wanted["reference"] == parents["_ref"])
-        & (wanted["_id"] == parents["id"])
-        & (wanted["business_date"] >= parents["valid_from"])
-        & (parents["valid_to"].isNull() | (wanted["business_date"] < parents["valid_to"]))
-    )
-    return wanted.join(parents, cond, "left_anti").select(*MERGED_COLUMNS, "reference")
+    return _with_missing(merged, tables).select(*MERGED_COLUMNS, F.explode("_missing").alias("reference"))
 
 
-def _ids_by_business_date(df: DataFrame, order: list[str], base: int, out_col: str) -> DataFrame:
-    """Ids ``base + yyyyMMdd * 2^32 + number within the business date``.
+def held_visits(merged: DataFrame, tables: Tables, loads: Sequence[dt.date]) -> DataFrame:
+    """Merged visits held back for an unknown id, with the load that can release them.
 
-    The block of a business date depends only on that date and its own rows, so reloading a date
-    gives the same ids and never touches another date's ids; ``base`` lies above every existing
-    id. Numbers within a date come from hash buckets of the row, so a date holding a third of
-    all rows is still numbered by many tasks.
+    ``released_on`` is the first of ``loads`` after the business date whose snapshots know all four
+    ids together; null while none does. Loads are few, so each id carries a short list of them.
+    """
+    held = _with_missing(merged, tables).filter(F.size("_missing") > 0).select(*MERGED_COLUMNS)
+    dates, known_at = F.array(*[F.lit(d) for d in loads]), None
+    for name, col, table, id_col in VISIT_REFERENCES:
+        spans = snapshot_in_force(getattr(tables, table), id_col)
+        covered = F.filter(dates, lambda d: (d >= F.col("valid_from")) & (F.col("valid_to").isNull() | (d < F.col("valid_to"))))
+        known = spans.select(F.col("id").alias(f"_{name}"), F.explode(covered).alias("_load")).groupBy(f"_{name}").agg(F.collect_set("_load").alias(f"_{name}_loads"))
+        held = held.join(known, F.col(col) == F.col(f"_{name}"), "left")
+        known_at = F.col(f"_{name}_loads") if known_at is None else F.array_intersect(known_at, F.col(f"_{name}_loads"))
+    released = F.array_min(F.filter(known_at, lambda d: d > F.col("business_date")))
+    return held.select(*MERGED_COLUMNS, released.alias("released_on"))
+
+
+def _ids_by_date(df: DataFrame, order: list[str], base: int, out_col: str, day_col: str = "business_date") -> DataFrame:
+    """Ids ``base + yyyyMMdd * 2^32 + number within the date``.
+
+    The block of a date depends only on that date and its own rows, so reloading a date gives the
+    same ids and never touches another date's ids; ``base`` lies above every id the source gave.
+    Numbers within a date come from hash buckets of the row, so a date holding a third of all rows
+    is still numbered by many tasks.
     """
-    numbered = bucket_numbers(df, order, start=0, out_col="_seq", group_by=["business_date"])
-    day = (F.year("business_date") * 10000 + F.month("business_date") * 100 + F.dayofmonth("business_date")).cast("bigint")
+    numbered = bucket_numbers(df, order, start=0, out_col="_seq", group_by=[day_col])
+    day = (F.year(day_col) * 10000 + F.month(day_col) * 100 + F.dayofmonth(day_col)).cast("bigint")
     return numbered.withColumn(out_col, F.lit(base) + F.shiftleft(day, 32) + F.col("_seq")).drop("_seq")
 
 
-def _next_id(df: DataFrame, col: str) -> int:
-    """One more than the largest id of a table (1 for an empty one); a single-row aggregate."""
-    top = df.agg(F.max(col)).first()[0]
-    return int(top) + 1 if top is not None else 1
+_VISIT_ORDER = ["visit_ts", "clinic_id", "patient_id", "doctor_id", "procedure_id", "charge"]
 
 
-def visits_append(merged: DataFrame, orphans: DataFrame, visit_records: DataFrame) -> DataFrame:
+def visits_append(merged: DataFrame, orphans: DataFrame, base: int) -> DataFrame:
     """Merged visits whose references all exist, with new visit ids stable per business date.
 
-    Conversion is all or nothing per business date: a date holding any merged row whose typed
-    values did not convert (a charge too large for ``decimal(19,4)``) appends nothing.
+    Ids lie above ``base``. Conversion is all or nothing per business date: a date holding any
+    merged row whose typed values did not convert (a charge too large for ``decimal(19,4)``)
+    appends nothing.
     """
     bad = orphans.select(*MERGED_COLUMNS).distinct()
     failed = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in MERGED_COLUMNS])
     unconverted = merged.filter(failed).select("business_date").distinct()
     clean = merged.filter(~failed).join(unconverted, "business_date", "left_anti").join(bad, MERGED_COLUMNS, "left_anti")
-    base = _next_id(visit_records, "visit_id")
-    order = ["visit_ts", "clinic_id", "patient_id", "doctor_id", "procedure_id", "charge"]
-    return _ids_by_business_date(clean, order, base, "visit_id").select("visit_id", *MERGED_COLUMNS)
+    return _ids_by_date(clean, _VISIT_ORDER, base, "visit_id").select("visit_id", *MERGED_COLUMNS)
+
+
+def released_visits_append(held: DataFrame, base: int) -> DataFrame:
+    """Released visits with new ids: the upper half of their release date's block, which ``visits_append`` leaves free."""
+    ready = held.filter(F.col("released_on").isNotNull())
+    numbered = _ids_by_date(ready, ["business_date", *_VISIT_ORDER], base + (1 << 31), "visit_id", "released_on")
+    return numbered.select("visit_id", *MERGED_COLUMNS, "released_on")
 
 
 def patient_line_parse(drop_files: DataFrame, patient_lines: DataFrame) -> DataFrame:
@@ -340,13 +364,40 @@ def strict_convert_patients(validated: DataFrame) -> DataFrame:
     )
 
 
-def patients_append(validated: DataFrame, converted: DataFrame, patient_snapshots: DataFrame) -> DataFrame:
-    """Accepted, convertible new patients with new ids above every existing patient id."""
+def patients_append(validated: DataFrame, converted: DataFrame, base: int) -> DataFrame:
+    """Accepted, convertible new patients with new ids above ``base``, stable per business date."""
     rows = validated.filter(F.col("is_valid")).join(converted.filter(F.col("ok")).select("delivery_id", "line_no", "zip_code"), ["delivery_id", "line_no"])
-    base = _next_id(patient_snapshots, "patient_id")
-    keyed = _ids_by_business_date(rows, ["delivery_id", "line_no"], base, "patient_id")
-    return keyed.select(
-        "delivery_id", "line_no", "patient_id", "fname", "lname", "email", "address", "city", "state", "zip_code"
+    return _ids_by_date(rows, ["delivery_id", "line_no"], base, "patient_id").select(
+        "delivery_id", "line_no", "patient_id", "fname", "lname", "email", "address", "city", "state", "zip_code", "business_date"
+    )
+
+
+def quarantine_recovery(drop_files: DataFrame, visit_lines: DataFrame) -> DataFrame:
+    """Lines quarantined on one delivery of a file that a later delivery of it has right.
+
+    Each line is judged by its own delivery's header. Only files delivered more than once are
+    parsed. The window holds one line's deliveries.
+    """
+    files = drop_files.filter(F.col("kind") == "Visits")
+    again = files.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    files = files.join(again, "file_path", "left_semi")
+    arrivals = files.select("delivery_id", F.struct("arrived_at", "delivery_id").alias("_at"))
+    judged = visit_line_check(visit_line_parse(files, visit_lines)).join(arrivals, "delivery_id")
+    faulty = F.col("reason").isNotNull()
+    first_fault = F.min(F.when(faulty, F.struct("_at", "reason", "business_date", "site_clinic_id")))
+    typed = ["visit_ts", "clinic_id", "patient_id", "doctor_id", "procedure_id", "charge"]
+    seen = judged.withColumn("_bad", first_fault.over(Window.partitionBy("file_path", "line_no")))
+    fixed = seen.filter(~faulty & (F.col("_at") > F.col("_bad._at")))
+    first = fixed.groupBy("file_path", "line_no").agg(F.min_by(F.struct("_bad", "delivery_id", *typed), "_at").alias("_r"))
+    return first.select(
+        "file_path",
+        "line_no",
+        "_r._bad.business_date",
+        "_r._bad.site_clinic_id",
+        "_r._bad.reason",
+        F.col("_r._bad._at.delivery_id").alias("quarantined_in"),
+        F.col("_r.delivery_id").alias("recovered_in"),
+        *[f"_r.{c}" for c in typed],
     )
 
 
@@ -377,9 +428,10 @@ def redelivery_check(tables: Tables) -> DataFrame:
     ).filter(F.col("deliveries") >= 2)
     lines = tables.visit_lines.select("delivery_id", "line_no", "line").unionByName(
         tables.patient_lines.select("delivery_id", "line_no", "line")
-    ).distinct()
+    )
     per_pair = (
         lines.join(files.select("delivery_id", "file_path").join(multi.select("file_path"), "file_path"), "delivery_id")
+        .distinct()
         .groupBy("file_path", "line_no", "line")
         .agg(F.count(F.lit(1)).alias("_holders"))
     )

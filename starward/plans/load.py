@@ -1,16 +1,18 @@
 """The daily file load: drops into staging, split patient files and the operational tables.
 
-Every output is partitioned by business date and written with dynamic partition overwrite, so
-loading a set of dates replaces exactly those dates and a rerun adds nothing. Patients are loaded
+Every output is partitioned by business date. Loading a set of dates replaces exactly those dates,
+also where one of them has no rows any more, so a rerun adds nothing and leaves nothing behind. Patients are loaded
 before visits; visit references are checked before any visit is appended.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +20,7 @@ from starward.plans import drops, reports
 from starward.plans.schedule import LAST_LOAD, LOAD_DATES
 from starward.plans.warehouse import Warehouse
 from starward.session import has_table
-from starward.sources import Tables
+from starward.sources import Tables, read_drop_folder
 
 STAGING_COLUMNS = [
     "business_date",
@@ -59,16 +61,37 @@ PATIENT_FILE_SCHEMA = T.StructType(
 )
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
-    """Replace the partitions ``df`` holds, leaving the others.
+def _replace_dates(df: DataFrame, path: str, dates: DataFrame, partition_by: Sequence[str] = ("business_date",), fmt: str = "parquet", **options) -> None:
+    """Replace every partition of ``dates`` with the rows that ``df`` holds for it, which may be none.
 
     Rows are rebalanced by the partition columns first, so each output folder gets a few files
-    instead of one per task; AQE splits a folder that holds a skewed share of the rows.
+    instead of one per task; AQE splits a folder that holds a skewed share of the rows. A partition
+    that lost all its rows since an earlier run is overwritten with an empty one.
     """
-    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.format(fmt).save(path)
+    emptied, kind = [], "text" if fmt == "csv" else fmt
+    if has_table(df.sparkSession, path, kind):
+        df = df.checkpoint(eager=True)  # a rerun reads the rows twice
+        stored = df.sparkSession.read.format(kind).load(path).select(*partition_by).distinct()
+        stored = stored.join(dates, dates.columns, "left_semi")
+        emptied = stored.join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
+    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).options(**options).format(fmt).save(path)
+    for partition in emptied:
+        folder = "/".join([path, *[f"{name}={partition[name]}" for name in partition_by]])
+        df.drop(*partition_by).limit(0).write.mode("overwrite").options(**options).format(fmt).save(folder)
+
+
+def _first_id(path: str, existing: DataFrame, id_col: str) -> int:
+    """One more than the largest id ``existing`` had at the first load into ``path``.
+
+    It is stored then, so later loads give the same ids even after the appended rows have joined
+    ``existing``.
+    """
+    spark = existing.sparkSession
+    if not has_table(spark, path):
+        top = existing.agg(F.max(id_col)).first()[0]
+        spark.createDataFrame([(int(top or 0) + 1,)], "first_id bigint").write.parquet(path)
+    return spark.read.parquet(path).first()["first_id"]
 
 
 def _read_back(written: DataFrame, path: str) -> DataFrame:
@@ -89,11 +112,11 @@ def _in_parallel(*writes) -> None:
 def stage_visit_lines(parsed: DataFrame, path: str) -> DataFrame:
     """Land well-formed visit lines as raw text, partitioned by business date and site clinic.
 
-    Only the partitions present in ``parsed`` are replaced, so staging the same dates twice, or
+    Only the dates present in ``parsed`` are replaced, so staging the same dates twice, or
     in any order, leaves the same rows. Returns the staged rows read back.
     """
     ok = parsed.filter(F.col("status") == "ok").select(*STAGING_COLUMNS)
-    _replace_partitions(ok, path, ["business_date", "site_clinic_id"])
+    _replace_dates(ok, path, parsed.select("business_date").distinct(), ["business_date", "site_clinic_id"])
     back = _read_back(ok, path)
     return back.select(
         F.col("business_date").cast("date"),
@@ -110,9 +133,10 @@ def split_patient_files(validated: DataFrame, path: str) -> DataFrame:
     """
     cols = [f.name for f in PATIENT_FILE_SCHEMA.fields if f.name != "business_date"]
     rows = validated.select(*cols, "business_date")
+    dates = rows.select("business_date").distinct()
     _in_parallel(
-        lambda: _replace_partitions(rows.filter(F.col("is_valid")), f"{path}/accepted", ["business_date"], "csv", **CSV_OPTIONS),
-        lambda: _replace_partitions(rows.filter(~F.col("is_valid")), f"{path}/rejected", ["business_date"], "csv", **CSV_OPTIONS),
+        lambda: _replace_dates(rows.filter(F.col("is_valid")), f"{path}/accepted", dates, fmt="csv", **CSV_OPTIONS),
+        lambda: _replace_dates(rows.filter(~F.col("is_valid")), f"{path}/rejected", dates, fmt="csv", **CSV_OPTIONS),
     )
     spark = validated.sparkSession
     read_options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
@@ -126,6 +150,62 @@ def split_patient_files(validated: DataFrame, path: str) -> DataFrame:
     )
 
 
+def append_patients(validated: DataFrame, converted: DataFrame, patient_snapshots: DataFrame, dates: DataFrame, out: str) -> DataFrame:
+    """Store the new patients of ``dates`` in ``<out>/patients``, replacing those dates, and read them back."""
+    base = _first_id(f"{out}/_first_ids/patients", patient_snapshots, "patient_id")
+    rows = drops.patients_append(validated, converted, base)
+    _replace_dates(rows, f"{out}/patients", dates)
+    return _read_back(rows, f"{out}/patients")
+
+
+def append_visits(merged: DataFrame, orphans: DataFrame, visit_records: DataFrame, dates: DataFrame, out: str) -> DataFrame:
+    """Store the visits of ``dates`` that name known ids in ``<out>/visits``, replacing those dates, and read them back."""
+    rows = drops.visits_append(merged, orphans, _first_id(f"{out}/_first_ids/visits", visit_records, "visit_id"))
+    _replace_dates(rows, f"{out}/visits", dates)
+    return _read_back(rows, f"{out}/visits")
+
+
+def release_held_visits(merged: DataFrame, tables: Tables, loads: Sequence[dt.date], out: str) -> DataFrame:
+    """Append held-back visits once a load knows all their ids; returns every held visit with its release date.
+
+    Released visits go to ``<out>/released_visits`` by release date, each replaced as a whole, so a
+    rerun appends none twice.
+    """
+    held = drops.held_visits(merged, tables, loads).checkpoint(eager=True)
+    base = _first_id(f"{out}/_first_ids/visits", tables.visit_records, "visit_id")
+    days = tables.spark.createDataFrame([(d,) for d in loads], "released_on date")
+    _replace_dates(drops.released_visits_append(held, base), f"{out}/released_visits", days, ["released_on"])
+    return held
+
+
+def load_drop_folder(spark: SparkSession, folder: str, out: str, expected: DataFrame | None = None) -> DataFrame:
+    """Load a folder of raw CSV drop files and return the typed visits with their source file.
+
+    Accepted and rejected patients go to ``<out>/patient_files``, faulty visit lines with their
+    reason to ``<out>/visit_quarantine``. Files of ``expected`` (``file_path``) that the folder
+    lacks are skipped with a warning.
+    """
+    drop = read_drop_folder(spark, folder)
+    if expected is not None:
+        lost = expected.select("file_path").distinct().join(drop.drop_files, "file_path", "left_anti")
+        for row in lost.toLocalIterator():
+            logging.getLogger(__name__).warning("skipping a listed file that is missing: %s", row["file_path"])
+    split_patient_files(drops.patient_drop_validation(drops.patient_line_parse(drop.drop_files, drop.patient_lines)), f"{out}/patient_files")
+    checked = drops.visit_line_check(drops.visit_line_parse(drop.drop_files, drop.visit_lines))
+    _replace_dates(drops.visit_line_quarantine(checked), f"{out}/visit_quarantine", checked.select("business_date").distinct())
+    columns = ["visit_ts", "clinic_id", "patient_id", "doctor_id", "procedure_id", "charge"]
+    return checked.filter(F.col("reason").isNull()).select("file_path", "business_date", *columns)
+
+
+def recover_quarantined(tables: Tables, out: str) -> DataFrame:
+    """Visit lines that a corrected redelivery fixed; their number per date and site goes to ``<out>/recovered_lines``."""
+    files = tables.drop_files.unionByName(tables.resent_files.select(*tables.drop_files.columns))
+    lines = tables.visit_lines.select("delivery_id", "line_no", "line").unionByName(tables.resent_lines.select("delivery_id", "line_no", "line"))
+    recovered = drops.quarantine_recovery(files, lines).checkpoint(eager=True)
+    recovered.groupBy("business_date", "site_clinic_id").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{out}/recovered_lines")
+    return recovered
+
+
 def _per_date(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("business_date").agg(F.count(F.lit(1)).alias(name))
 
@@ -146,6 +226,7 @@ COUNT_COLUMNS = [
 def daily_file_load(tables: Tables, out: str) -> DataFrame:
     """Load all deliveries into ``out`` and return per business date what each stage produced."""
     catalog = drops.drop_file_catalog(tables)
+    dates = drops.drop_layouts(tables.drop_files).select("business_date").distinct()
 
     # Patients first: parse, validate, split into two files, convert, append with new ids.
     # Frames that feed several outputs are persisted, so each line is parsed once; a lost
@@ -153,30 +234,23 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
     validated = drops.patient_drop_validation(drops.patient_line_parse(tables.drop_files, tables.patient_lines)).persist()
     split = split_patient_files(validated, f"{out}/patient_files")
     converted = drops.strict_convert_patients(split)
-    _replace_partitions(
-        converted.filter(~F.col("ok")).join(split.select("delivery_id", "line_no", "business_date"), ["delivery_id", "line_no"]),
-        f"{out}/patient_quarantine",
-        ["business_date"],
-    )
-    appended_patients = drops.patients_append(split, converted, tables.patient_snapshots).join(
-        split.select("delivery_id", "line_no", "business_date"), ["delivery_id", "line_no"]
-    )
-    _replace_partitions(appended_patients, f"{out}/patients", ["business_date"])
+    quarantine = converted.filter(~F.col("ok")).join(split.select("delivery_id", "line_no", "business_date"), ["delivery_id", "line_no"])
+    _replace_dates(quarantine, f"{out}/patient_quarantine", dates)
+    appended_patients = append_patients(split, converted, tables.patient_snapshots, dates, out)
 
     # Visits: stage raw text, quarantine bad lines, merge, check references, append.
     checked = drops.visit_line_check(drops.visit_line_parse(tables.drop_files, tables.visit_lines)).persist()
     quarantined, merging = drops.visit_line_quarantine(checked), drops.visit_drop_merge(checked)
     _in_parallel(
         lambda: stage_visit_lines(checked, f"{out}/staging"),
-        lambda: _replace_partitions(quarantined, f"{out}/visit_quarantine", ["business_date"]),
-        lambda: _replace_partitions(merging, f"{out}/merged_visits", ["business_date"]),
+        lambda: _replace_dates(quarantined, f"{out}/visit_quarantine", dates),
+        lambda: _replace_dates(merging, f"{out}/merged_visits", dates),
     )
     merged = _read_back(merging, f"{out}/merged_visits")
     orphans = drops.visit_drop_orphans(merged, tables)
-    _replace_partitions(orphans, f"{out}/visit_orphans", ["business_date"])
+    _replace_dates(orphans, f"{out}/visit_orphans", dates)
     orphans = _read_back(orphans, f"{out}/visit_orphans")
-    appended_visits = drops.visits_append(merged, orphans, tables.visit_records)
-    _replace_partitions(appended_visits, f"{out}/visits", ["business_date"])
+    appended_visits = append_visits(merged, orphans, tables.visit_records, dates, out)
 
     bad = orphans.select(*drops.MERGED_COLUMNS).distinct()
     counts = [
@@ -184,11 +258,11 @@ def daily_file_load(tables: Tables, out: str) -> DataFrame:
         _per_date(_read_back(quarantined, f"{out}/visit_quarantine"), "visit_lines_quarantined"),
         _per_date(merged, "visits_merged"),
         _per_date(merged.join(bad, drops.MERGED_COLUMNS, "left_semi"), "visits_orphaned"),
-        _per_date(_read_back(appended_visits, f"{out}/visits"), "visits_appended"),
+        _per_date(appended_visits, "visits_appended"),
         _per_date(split, "patient_rows"),
         _per_date(split.filter(F.col("is_valid")), "patients_accepted"),
         _per_date(split.filter(~F.col("is_valid")), "patients_rejected"),
-        _per_date(_read_back(appended_patients, f"{out}/patients"), "patients_appended"),
+        _per_date(appended_patients, "patients_appended"),
     ]
     result = catalog.select("business_date").distinct()
     for c in counts:

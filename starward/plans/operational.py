@@ -61,34 +61,28 @@ def _on(df: DataFrame, col: str, value) -> DataFrame:
     return df.filter(F.col(col) == F.lit(value))
 
 
+def missing_parents(visits: DataFrame, shifts: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """One row per visit or doctor shift and reference whose id isn't in ``parents``, given by reference name."""
+
+    def check(child: str, rows: DataFrame, id_col: str, names: Sequence[str]) -> DataFrame:
+        found = reference_orphans(rows, id_col, [(name, f"{name}_id", parents[name], f"{name}_id") for name in names])
+        return found.select(F.lit(child).alias("child"), F.col(id_col).alias("child_id"), "reference", "missing_id")
+
+    return check("visit", visits, "visit_id", ["clinic", "patient", "doctor", "procedure"]).unionByName(
+        check("shift", shifts, "doctors_shift_id", ["clinic", "shift", "doctor"])
+    )
+
+
 def foreign_key_check(tables: Tables, at: dt.date = LAST_LOAD) -> DataFrame:
     """Visits and doctor shifts in force at ``at`` whose ids have no parent in that day's snapshots."""
-    visits = _on(visits_as_of(tables.visit_records, [at]), "load_date", at)
-    shifts = _on(doctor_shifts_as_of(tables.doctor_shift_records, [at]), "load_date", at)
-    clinics = _on(tables.clinic_sites, "snapshot_date", at)
-    patients = _on(tables.patient_snapshots, "snapshot_date", at)
-    doctors = _on(tables.doctor_snapshots, "snapshot_date", at)
-    procedures = _on(tables.procedure_catalog, "snapshot_date", at)
-    visit_orphans = reference_orphans(
-        visits,
-        "visit_id",
-        [
-            ("clinic", "clinic_id", clinics, "clinic_id"),
-            ("patient", "patient_id", patients, "patient_id"),
-            ("doctor", "doctor_id", doctors, "doctor_id"),
-            ("procedure", "procedure_id", procedures, "procedure_id"),
-        ],
-    ).select(F.lit("visit").alias("child"), F.col("visit_id").alias("child_id"), "reference", "missing_id")
-    shift_orphans = reference_orphans(
-        shifts,
-        "doctors_shift_id",
-        [
-            ("clinic", "clinic_id", clinics, "clinic_id"),
-            ("shift", "shift_id", tables.shift_types, "shift_id"),
-            ("doctor", "doctor_id", doctors, "doctor_id"),
-        ],
-    ).select(F.lit("shift").alias("child"), F.col("doctors_shift_id").alias("child_id"), "reference", "missing_id")
-    return visit_orphans.unionByName(shift_orphans)
+    parents = {
+        "clinic": _on(tables.clinic_sites, "snapshot_date", at),
+        "patient": _on(tables.patient_snapshots, "snapshot_date", at),
+        "doctor": _on(tables.doctor_snapshots, "snapshot_date", at),
+        "procedure": _on(tables.procedure_catalog, "snapshot_date", at),
+        "shift": tables.shift_types,
+    }
+    return missing_parents(visits_as_of(tables.visit_records, [at]), doctor_shifts_as_of(tables.doctor_shift_records, [at]), parents)
 
 
 def primary_key_check(tables: Tables) -> DataFrame:

@@ -8,11 +8,14 @@ already-aggregated rows (bounded by procedures per clinic-month, for instance).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starward.functions import date_from_key, month_id, seconds_to_text, wrapped_hours
+from starward.operators.merge import CLOSE, DELETE, INSERT, UPDATE
 from starward.plans.warehouse import Warehouse
 
 
@@ -261,3 +264,102 @@ def visits_without_shift(wh: Warehouse, load: dt.date) -> DataFrame:
     bookings = wh.doctor_shifts_at(load).select("doctor_id", "clinic_id", F.col("shift_date").alias("_day")).distinct()
     keyed = facts.withColumn("_day", date_from_key("date_key"))
     return keyed.join(bookings, ["doctor_id", "clinic_id", "_day"], "left_anti").select("visit_id", "date_key", "doctor_id", "clinic_id")
+
+
+#: Name of the natural id in each warehouse table.
+ROW_IDS = {
+    "dim_dates": "date_key",
+    "dim_clinics": "clinic_id",
+    "dim_doctors": "doctor_id",
+    "dim_shifts": "shift_id",
+    "dim_procedures": "procedure_id",
+    "dim_patients": "patient_id",
+    "fact_doctor_shifts": "doctors_shift_id",
+    "fact_visits": "visit_id",
+}
+
+#: Columns of a warehouse snapshot after the table's name and the row's id.
+SNAPSHOT_COLUMNS = """
+    start_date end_date is_current date_key full_date full_date_name month_id month_name year_id year_name clinic_id clinic_name
+    doctor_id full_name email_address city state zip zip_code shift_id start_s end_s procedure_id procedure_name procedure_desc
+    charge patient_id patient_version_start shift_date_key hours_worked
+""".split()
+
+
+def warehouse_snapshot_at(wh: Warehouse, load: dt.date) -> DataFrame:
+    """Every row of every table as it stood right after ``load``; fails if that load failed or never ran.
+
+    A patient version that a later load closed is read as it was: each load's rows are stored.
+    """
+    if not wh.has_loaded(load):
+        raise ValueError(f"the warehouse has no complete load of {load}")
+    out = None
+    for table, id_col in ROW_IDS.items():
+        part = wh.state(table, load).withColumn("table_name", F.lit(table)).withColumn("row_id", F.col(id_col).cast("bigint"))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("table_name", "row_id", *SNAPSHOT_COLUMNS)
+
+
+def report_restatement(wh: Warehouse) -> DataFrame:
+    """Clinic months whose visits or charges differ between one load's visit fact and the next one's.
+
+    Each fact row counts as "after" for its own load and as "before" for the next, so one pass and
+    one aggregation compare all loads.
+    """
+    loads = sorted(wh.loads)
+    following = F.create_map(*[F.lit(d) for pair in zip(loads, loads[1:]) for d in pair])
+    sides = F.array(
+        F.struct(F.col("load_date").alias("at"), F.lit(True).alias("after")),
+        F.struct(F.try_element_at(following, F.col("load_date")).alias("at"), F.lit(False).alias("after")),
+    )
+    rows = wh.changes("fact_visits").filter(F.col("action") != "delete").select("clinic_id", "date_key", "charge", F.explode(sides).alias("side"))
+    rows = rows.filter(F.col("side.at").isNotNull() & (F.col("side.at") != F.lit(loads[0])))
+    after = F.col("side.after")
+
+    def total(side) -> F.Column:
+        return F.coalesce(F.sum(F.when(side, F.col("charge"))), F.lit(0)).cast("decimal(38,4)")
+
+    months = rows.groupBy(F.col("side.at").alias("load_date"), "clinic_id", F.floor(F.col("date_key") / 100).cast("int").alias("month_id")).agg(
+        F.count_if(~after).alias("visits_before"),
+        F.count_if(after).alias("visits_after"),
+        total(~after).alias("charge_before"),
+        total(after).alias("charge_after"),
+    )
+    return months.filter((F.col("visits_before") != F.col("visits_after")) | (F.col("charge_before") != F.col("charge_after")))
+
+
+def warehouse_reconciliation(wh: Warehouse) -> DataFrame:
+    """Per load and clinic: operational visits against the visit fact, and which matches the missing ones lack."""
+    parts = []
+    for load in wh.loads:
+        rows = wh.visits_at(load).select("visit_id", "clinic_id", "patient_id", "doctor_id", "procedure_id", "charge")
+        loaded = wh.state("fact_visits", load).select("visit_id", F.lit(True).alias("_loaded"))
+        rows = rows.join(loaded, "visit_id", "left")
+        for name in ("clinic", "patient", "doctor", "procedure"):
+            known = wh.state(f"dim_{name}s", load)
+            known = known.filter(F.col("is_current") == 1) if name == "patient" else known
+            rows = rows.join(known.select(f"{name}_id", F.lit(True).alias(f"_{name}")), f"{name}_id", "left")
+        in_fact = F.col("_loaded").isNotNull()
+        parts.append(
+            rows.groupBy(F.lit(load).alias("load_date"), "clinic_id").agg(
+                F.count(F.lit(1)).alias("source_visits"),
+                F.coalesce(F.sum("charge"), F.lit(0)).cast("decimal(38,4)").alias("source_charge"),
+                F.count_if(in_fact).alias("loaded_visits"),
+                F.coalesce(F.sum(F.when(in_fact, F.col("charge"))), F.lit(0)).cast("decimal(38,4)").alias("loaded_charge"),
+                *[F.count_if(F.col(f"_{name}").isNull()).alias(f"no_{name}") for name in ("clinic", "patient", "doctor", "procedure")],
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def changed_rows(wh: Warehouse, loads: Sequence[dt.date]) -> DataFrame:
+    """Rows that each of ``loads`` inserted, updated or deleted, by step and natural id; visits with their charge."""
+    parts = []
+    for step, id_col in ROW_IDS.items():
+        if step == "dim_dates":
+            continue
+        action = F.when(F.col("action") == CLOSE, UPDATE).otherwise(F.col("action"))
+        rows = wh.changes(step).filter(F.col("load_date").isin(list(loads)) & action.isin(INSERT, UPDATE, DELETE))
+        charge = F.col("charge") if step == "fact_visits" else F.lit(None)
+        parts.append(rows.select(F.col("load_date").alias("run_date"), F.lit(step).alias("step"), F.col(id_col).cast("bigint").alias("id"), action.alias("action"), charge.cast("decimal(19,4)").alias("charge")))
+    return reduce(DataFrame.unionByName, parts)

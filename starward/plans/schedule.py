@@ -23,3 +23,6 @@ CALENDAR_END = dt.date(2025, 12, 31)
 
 #: Date the drop files are run for when a report needs a fixed run date.
 LAST_LOAD = LOAD_DATES[-1]
+
+#: Nights of the nightly refresh, which continues from the loads before them.
+NIGHTS: tuple[dt.date, ...] = tuple(dt.date(2024, 6, 28) + dt.timedelta(days=i) for i in range(7))

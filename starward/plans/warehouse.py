@@ -1,24 +1,28 @@
 """The warehouse refresh: calendar, Type 1 and Type 2 dimensions, then both facts, per load.
 
-A :class:`Warehouse` owns one folder. Each step of each load writes its change set to
-``<root>/<step>/load_date=<d>/``; the table after the load is the change set without its deletes,
-so every dimension and fact snapshot stays readable per load. Key high-water marks are appended to
-``<root>/_keys/`` and never decrease, so a key is never given twice even after the row holding the
-largest key is deleted. Every step appends one row to ``<root>/etl_log/``.
+A :class:`Warehouse` owns one folder. Each step of each load writes its change set to a new folder
+``<root>/<step>/load_date=<d>/run=<r>/``; the table after the load is the change set without its
+deletes, so every dimension and fact snapshot stays readable per load. A change set counts once
+``<root>/_published/`` names its run, so a half-written one is never read. Key high-water marks are
+appended to ``<root>/_keys/`` before that and never decrease, so a key is never given twice even
+after the row holding the largest key is deleted. Every step appends one row to ``<root>/etl_log/``.
 
 Loads run in date order and steps run dimensions first, so the facts join dimension keys as
-written. A failing step is logged with status -1 and stops the rest of its load. Running a load
-again on the same inputs leaves every table as it was (the merges are idempotent); only the log
-grows.
+written. A load reads each table's latest snapshot on or before its date. A failing step is logged
+with status -1 and stops the rest of its load: no later step is published. Running a load again on
+the same inputs leaves every table as it was (the merges are idempotent); only the log grows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+import time
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +40,7 @@ from starward.plans.extracts import (
     snapshot_on,
 )
 from starward.operators import in_force
-from starward.plans.operational import doctor_shift_intervals, visit_intervals
+from starward.plans.operational import doctor_shift_intervals, missing_parents, visit_intervals
 from starward.plans.schedule import CALENDAR_END, CALENDAR_START, LOAD_DATES
 from starward.session import has_table
 from starward.sources import Tables
@@ -186,32 +190,29 @@ class Warehouse:
         self.loads = sorted(loads)
         self.calendar = calendar
         self.patient_mode = patient_mode
-        self._done: dict[str, list[dt.date]] = {}
+        self._runs: dict[str, dict[dt.date, str]] = {}  # published run of each step and load
+        self._snapshots: dict[str, list[dt.date]] = {}
         self._ops_ready = False
         self._next_log_id: int | None = None
-        self._hw: dict[str, int] = {}
-        self._log_lock = threading.Lock()
+        self._hw: dict[str, int] = {}  # largest key each dimension ever gave
+        self._append_lock = threading.Lock()
         self._ops_lock = threading.Lock()
         if resume:
             self._discover()
 
     def _discover(self) -> None:
-        """Pick up the loads a previous run of this warehouse folder completed, and its key marks.
+        """Pick up the loads that previous runs of this warehouse folder published.
 
-        Only the small list of load folders and high-water rows is read, so a restarted job
-        continues where the last one stopped and never reissues a key. The operational tables are
+        Only that small list is read, so a restarted job continues where the last one stopped and never reissues a key. The operational tables are
         rebuilt from their current rows, which may be new since then.
         """
-        for step in STEPS:
-            if not has_table(self.spark, self._path(step)):
-                continue
-            loads = self.spark.read.parquet(self._path(step)).select("load_date").distinct().collect()
-            self._done[step] = sorted(r[0] for r in loads)
+        if has_table(self.spark, f"{self.root}/_published"):
+            published = self.spark.read.parquet(f"{self.root}/_published")
+            for step, load, run in published.groupBy("step", "load_date").agg(F.max("run")).collect():
+                self._runs.setdefault(step, {})[load] = run
         for step in [*TYPE1_DIMENSIONS, "dim_patients"]:
-            if not has_table(self.spark, f"{self.root}/_keys/{step}"):
-                continue
-            rows = self.spark.read.parquet(f"{self.root}/_keys/{step}").select("load_date").collect()
-            self._done["_keys/" + step] = sorted(r[0] for r in rows)
+            if has_table(self.spark, f"{self.root}/_keys/{step}"):
+                self._hw[step] = self.spark.read.parquet(f"{self.root}/_keys/{step}").agg(F.max("high_water")).first()[0]
         if has_table(self.spark, f"{self.root}/etl_log"):
             top = self.spark.read.parquet(f"{self.root}/etl_log").agg(F.max("log_id")).first()[0]
             self._next_log_id = int(top) + 1 if top is not None else None
@@ -220,23 +221,27 @@ class Warehouse:
     def _path(self, step: str) -> str:
         return f"{self.root}/{step}"
 
-    def _part(self, step: str, load: dt.date) -> str:
-        return f"{self._path(step)}/load_date={load.isoformat()}"
+    def _part(self, step: str, load: dt.date, run: str | None = None) -> str:
+        return f"{self._path(step)}/load_date={load.isoformat()}/run={run or self._runs[step][load]}"
 
     def changes(self, step: str) -> DataFrame:
         """Change sets of a step for every load run so far, with ``load_date``."""
-        return self.spark.read.parquet(self._path(step))
+        parts = [self._part(step, load) for load in self._runs[step]]
+        return self.spark.read.option("basePath", self._path(step)).parquet(*parts).drop("run")
 
     def changes_at(self, step: str, load: dt.date) -> DataFrame:
         return self.spark.read.parquet(self._part(step, load)).withColumn("load_date", F.lit(load))
 
+    def has_loaded(self, load: dt.date) -> bool:
+        """Whether every step of ``load`` succeeded."""
+        return all(load in self._runs.get(step, {}) for step in STEPS)
+
     def state(self, step: str, load: dt.date | None = None) -> DataFrame:
         """The table after the latest load at or before ``load`` (empty before the first)."""
-        done = [d for d in self._done.get(step, []) if load is None or d <= load]
+        done = [d for d in self._runs.get(step, {}) if load is None or d <= load]
         if not done:
             return self._empty(step)
-        at = max(done)
-        df = self.spark.read.parquet(self._part(step, at))
+        df = self.spark.read.parquet(self._part(step, max(done)))
         if "action" in df.columns:
             df = df.filter(F.col("action") != DELETE).drop("action")
         return df
@@ -261,40 +266,21 @@ class Warehouse:
             )
         return self.spark.createDataFrame([], schema)
 
-    def _write(self, step: str, load: dt.date, df: DataFrame) -> None:
-        if load in self._done.get(step, []):
-            # Rerun: the change set may read the partition it replaces, so materialise it first.
-            df = df.checkpoint(eager=True)
-            if df.filter(~F.col("action").isin(UNCHANGED, KEPT)).isEmpty():
-                return  # nothing new: the load's own change set stays
-        df.drop("load_date").write.mode("overwrite").parquet(self._part(step, load))
-        done = self._done.setdefault(step, [])
-        if load not in done:
-            done.append(load)
-            done.sort()
-
-    def _high_water(self, step: str) -> int:
-        """Largest key the dimension ever gave; read from ``<root>/_keys`` once, then kept in memory."""
-        if step not in self._hw:
-            self._hw[step] = 0
-            if self._done.get("_keys/" + step):
-                top = self.spark.read.parquet(f"{self.root}/_keys/{step}").agg(F.max("high_water")).first()[0]
-                self._hw[step] = int(top or 0)
-            if self._done.get(step):
-                # A run may have stopped between writing its rows and storing their mark.
-                key_col = TYPE1_DIMENSIONS[step].key_col if step in TYPE1_DIMENSIONS else "patient_key"
-                used = self.changes(step).agg(F.max(key_col)).first()[0]
-                self._hw[step] = max(self._hw[step], int(used or 0))
-        return self._hw[step]
+    def _publish(self, written: list[tuple[str, dt.date, str]]) -> None:
+        """Make written change sets the current ones of their step and load, all at once."""
+        if written:
+            rows = self.spark.createDataFrame(written, "step string, load_date date, run string")
+            with self._append_lock:  # facts of one load and dimensions of the next may end together
+                rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+        for step, load, run in written:
+            self._runs.setdefault(step, {})[load] = run
 
     def _record_high_water(self, step: str, load: dt.date, top: int | None) -> None:
         """Append a new high-water mark when the load gave keys above the previous one."""
-        previous = self._high_water(step)
-        if top is None or top <= previous:
+        if top is None or top <= self._hw.get(step, 0):
             return
         row = self.spark.createDataFrame([(load, int(top))], "load_date date, high_water bigint")
         row.write.mode("append").parquet(f"{self.root}/_keys/{step}")
-        self._done.setdefault("_keys/" + step, []).append(load)
         self._hw[step] = int(top)
 
     # ------------------------------------------------------------- operational
@@ -311,7 +297,7 @@ class Warehouse:
         The table at any load is a filter of these spans, so the storage is one row per version
         however many loads the warehouse runs.
         """
-        loads = sorted({*self.loads, *(d for done in self._done.values() for d in done)})
+        loads = sorted({*self.loads, *(d for done in self._runs.values() for d in done)})
         visit_intervals(self.tables.visit_records, loads).write.mode("overwrite").parquet(
             f"{self.root}/_operational/visits"
         )
@@ -361,6 +347,27 @@ class Warehouse:
         return in_force(used, load).select(F.col("id").alias(spec.id_col))
 
     # ------------------------------------------------------------------- steps
+    def _snapshot(self, table: str, load: dt.date, extract: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's latest snapshot on or before ``load``, through ``extract`` if given."""
+        source = getattr(self.tables, table)
+        if table not in self._snapshots:  # one date per snapshot
+            self._snapshots[table] = [r[0] for r in source.select("snapshot_date").distinct().collect() if r[0]]
+        latest = max((d for d in self._snapshots[table] if d <= load), default=None)
+        return snapshot_on(extract(source) if extract else source, latest)
+
+    def check_references(self, load: dt.date) -> DataFrame:
+        """Operational rows in force at ``load`` that name an unknown id, written to ``<root>/orphans`` and read back."""
+        parents = {
+            "clinic": self._snapshot("clinic_sites", load),
+            "patient": self._snapshot("patient_snapshots", load),
+            "doctor": self._snapshot("doctor_snapshots", load),
+            "procedure": self._snapshot("procedure_catalog", load),
+            "shift": self.tables.shift_types,
+        }
+        path = f"{self.root}/orphans/load_date={load.isoformat()}"
+        missing_parents(self.visits_at(load), self.doctor_shifts_at(load), parents).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _step_dates(self, load: dt.date) -> DataFrame:
         existing = self.state("dim_dates", load)
         wanted = date_dimension(self.spark, *self.calendar)
@@ -369,9 +376,7 @@ class Warehouse:
         return added.unionByName(kept)
 
     def _step_type1(self, spec: Type1Dimension, load: dt.date) -> DataFrame:
-        source = getattr(self.tables, spec.table)
-        extract = spec.extract(source)
-        extract = snapshot_on(extract, load) if spec.dated else extract
+        extract = self._snapshot(spec.table, load, spec.extract) if spec.dated else spec.extract(getattr(self.tables, spec.table))
         # Extracts keep one row per id (same-key rows are copies), so only emptiness is checked:
         # an empty snapshot fails the step instead of deleting the whole dimension.
         return scd1_merge(
@@ -381,13 +386,13 @@ class Warehouse:
             tracked=list(spec.tracked),
             key_col=spec.key_col,
             load_date=load,
-            high_water=self._high_water(spec.step),
+            high_water=self._hw.get(spec.step, 0),
             used=self.used_ids(spec, load),
             check_duplicates=False,
         )
 
     def _step_patients(self, load: dt.date) -> DataFrame:
-        source = snapshot_on(extract_patients(self.tables.patient_snapshots), load)
+        source = self._snapshot("patient_snapshots", load, extract_patients)
         return scd2_merge(
             self.state("dim_patients", load),
             source,
@@ -395,7 +400,7 @@ class Warehouse:
             tracked=list(PATIENT_TRACKED),
             key_col="patient_key",
             load_date=load,
-            high_water=self._high_water("dim_patients"),
+            high_water=self._hw.get("dim_patients", 0),
             mode=self.patient_mode,
             check_duplicates=False,
         )
@@ -487,7 +492,7 @@ class Warehouse:
     # --------------------------------------------------------------------- log
     def _log_many(self, entries: list[tuple[str, str]]) -> None:
         """Append one audit-log row per (step, message); ids continue after the operational log's largest."""
-        with self._log_lock:
+        with self._append_lock:
             if self._next_log_id is None:
                 top = self.tables.etl_log.agg(F.max("log_id")).first()[0]
                 self._next_log_id = int(top or 0) + 1
@@ -501,7 +506,8 @@ class Warehouse:
         return self.tables.etl_log.unionByName(self.spark.read.parquet(f"{self.root}/etl_log"))
 
     # --------------------------------------------------------------------- run
-    def run_step(self, step: str, load: dt.date) -> tuple:
+    def _run_step(self, step: str, load: dt.date) -> tuple[tuple, str | None]:
+        """Write the step's change set; returns its status row and its run, or none if a rerun changed nothing."""
         if step == "dim_dates":
             changes = self._step_dates(load)
         elif step in TYPE1_DIMENSIONS:
@@ -527,41 +533,47 @@ class Warehouse:
             F.count_if((action == UNCHANGED) | (action == KEPT)).alias("unchanged"),
             (F.max(key_col) if keyed else F.lit(None).cast("bigint")).alias("top"),
         )
-        self._write(step, load, changes)
+        run = f"r{time.time_ns()}-{uuid.uuid4().hex[:8]}"  # sorts by time
+        changes.drop("load_date").write.parquet(self._part(step, load, run))
         m = observation.get
         if keyed:
             self._record_high_water(step, load, m["top"])
-        return (load, step, 1, m["inserted"], m["updated"], m["deleted"], m["unchanged"])
+        changed = m["inserted"] or m["updated"] or m["deleted"]
+        row = (load, step, 1, m["inserted"], m["updated"], m["deleted"], m["unchanged"])
+        return row, run if changed or load not in self._runs.get(step, {}) else None
 
-    def _run_logged(self, step: str, load: dt.date) -> tuple[tuple, str]:
+    def _run_caught(self, step: str, load: dt.date) -> tuple[tuple, str | None, str]:
         try:
-            row = self.run_step(step, load)
+            return *self._run_step(step, load), SUCCESS_MESSAGES[step]
         except Exception as exc:
-            return (load, step, -1, 0, 0, 0, 0), f"error: {type(exc).__name__}: {exc}"
-        return row, SUCCESS_MESSAGES[step]
+            return (load, step, -1, 0, 0, 0, 0), None, f"error: {type(exc).__name__}: {exc}"
 
     def run_load(self, load: dt.date, steps: Sequence[str] = STEPS) -> list[tuple]:
-        """Run one load: the calendar and dimensions together, then both facts together.
+        """Run one load: the calendar and dimensions together, then both facts together."""
+        rows = self._run_phase([s for s in PHASES[0] if s in steps], load)
+        facts = [s for s in PHASES[1] if s in steps]
+        return rows + self._run_facts(facts, load) if all(r[2] == 1 for r in rows) else rows
 
-        Steps of one phase are independent, so their Spark jobs are submitted from parallel
-        threads and share the cluster. A failing dimension step is logged with status -1 and the
-        load stops before its facts, which would otherwise join incomplete dimensions.
-        """
-        rows = []
-        for phase in PHASES:
-            results = self._run_phase([s for s in phase if s in steps], load)
-            rows.extend(results)
-            if any(r[2] != 1 for r in results):
-                break
-        return rows
+    def _run_facts(self, facts: Sequence[str], load: dt.date) -> list[tuple]:
+        if facts:
+            self.check_references(load)
+        return self._run_phase(facts, load)
 
     def _run_phase(self, phase: Sequence[str], load: dt.date) -> list[tuple]:
+        """Run independent steps from parallel threads, so their Spark jobs share the cluster.
+
+        Only the steps before the first failing one are published; that one is logged with status
+        -1, and the later ones count as not run.
+        """
         if not phase:
             return []
         with ThreadPoolExecutor(max_workers=len(phase)) as pool:
-            outcomes = list(pool.map(lambda step: self._run_logged(step, load), phase))
-        self._log_many([(row[1], message) for row, message in outcomes])
-        return [row for row, _ in outcomes]
+            outcomes = list(pool.map(lambda step: self._run_caught(step, load), phase))
+        good = list(takewhile(lambda outcome: outcome[0][2] == 1, outcomes))
+        self._publish([(row[1], load, run) for row, run, _ in good if run])
+        reached = outcomes[: len(good) + 1]
+        self._log_many([(row[1], message) for row, _, message in reached])
+        return [row for row, _, _ in reached]
 
     def run(self, steps: Sequence[str] = STEPS, loads: Sequence[dt.date] | None = None) -> DataFrame:
         """Run every load in date order; returns one status row per load and step.
@@ -578,7 +590,7 @@ class Warehouse:
                 dim_rows = self._run_phase(dims, load)
                 rows.extend(dim_rows)
                 if facts and all(r[2] == 1 for r in dim_rows):
-                    pending.append(fact_worker.submit(self._run_phase, facts, load))
+                    pending.append(fact_worker.submit(self._run_facts, facts, load))
             for future in pending:
                 rows.extend(future.result())
         order = {step: i for i, step in enumerate(STEPS)}

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starward.plans import audit, drops, extracts, operational, reports
-from starward.plans.load import daily_file_load as run_daily_file_load
-from starward.plans.load import end_to_end_daily_run as run_end_to_end
-from starward.plans.load import split_patient_files, stage_visit_lines
-from starward.plans.schedule import LAST_LOAD, LOAD_DATES
+from starward.plans import audit, drops, extracts, load, operational, reports
+from starward.plans.schedule import LAST_LOAD, LOAD_DATES, NIGHTS
 from starward.plans.warehouse import STATUS_SCHEMA, TYPE1_DIMENSIONS, Warehouse
 from starward.session import ensure_checkpoint_dir, scratch_path
 from starward.sources import Tables
@@ -32,7 +30,13 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 _REFRESHED: dict[tuple[str, str, str], Warehouse] = {}
 
 
-def _warehouse(spark: SparkSession, root: str, steps=None, patient_mode: str = "current") -> Warehouse:
+def _refuse_failures(status: DataFrame) -> None:
+    failed = [f"{r['load_date']} {r['step']}" for r in status.filter("status != 1").collect()]
+    if failed:
+        raise RuntimeError(f"the warehouse refresh failed at {', '.join(failed)}; see its log")
+
+
+def _warehouse(spark: SparkSession, root: str, patient_mode: str = "current") -> Warehouse:
     """A warehouse refreshed over every load from the tables under ``root``.
 
     Reports read the warehouse a refresh wrote, so within one application a completed refresh of
@@ -42,9 +46,7 @@ def _warehouse(spark: SparkSession, root: str, steps=None, patient_mode: str = "
     wh = _REFRESHED.get(key)
     if wh is None:
         wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "warehouse"), patient_mode=patient_mode)
-        failed = [f"{r['load_date']} {r['step']}" for r in wh.run().filter("status != 1").collect()]
-        if failed:
-            raise RuntimeError(f"the warehouse refresh failed at {', '.join(failed)}; see its log")
+        _refuse_failures(wh.run())
         _REFRESHED[key] = wh
     return wh
 
@@ -128,7 +130,7 @@ _PATIENT_COLUMNS = ["patient_id", "start_date", "end_date", "is_current", "full_
 
 
 def _type1(spark, root, step):
-    wh = _warehouse(spark, root, steps=[step])
+    wh = _warehouse(spark, root)
     cols = _TYPE1_COLUMNS[step]
     key_col = cols[-1]
     live = F.col("action") != "delete"
@@ -152,17 +154,17 @@ def scd1_shifts(spark, root):
 
 
 def scd2_patients(spark, root):
-    wh = _warehouse(spark, root, steps=["dim_patients"])
+    wh = _warehouse(spark, root)
     return wh.state("dim_patients", LAST_LOAD).select(*_PATIENT_COLUMNS)
 
 
 def scd2_patients_reference_mode(spark, root):
-    wh = _warehouse(spark, root, steps=["dim_patients"], patient_mode="reference")
+    wh = _warehouse(spark, root, patient_mode="reference")
     return wh.state("dim_patients", LAST_LOAD).select(*_PATIENT_COLUMNS)
 
 
 def current_patients(spark, root):
-    wh = _warehouse(spark, root, steps=["dim_patients"])
+    wh = _warehouse(spark, root)
     return (
         wh.state("dim_patients", LAST_LOAD)
         .filter(F.col("is_current") == 1)
@@ -171,8 +173,7 @@ def current_patients(spark, root):
 
 
 def surrogate_keys(spark, root):
-    steps = [*TYPE1_DIMENSIONS, "dim_patients"]
-    wh = _warehouse(spark, root, steps=steps)
+    wh = _warehouse(spark, root)
     parts = []
     for step, spec in TYPE1_DIMENSIONS.items():
         parts.append(
@@ -203,7 +204,7 @@ def surrogate_keys(spark, root):
 
 def dimension_delete_guard(spark, root):
     steps = ["dim_clinics", "dim_doctors", "dim_procedures"]
-    wh = _warehouse(spark, root, steps=steps)
+    wh = _warehouse(spark, root)
     out = None
     for step in steps:
         spec = TYPE1_DIMENSIONS[step]
@@ -237,7 +238,7 @@ def _use_counts(kept: DataFrame, intervals: DataFrame, id_col: str, name: str) -
 
 
 def patient_moves(spark, root):
-    wh = _warehouse(spark, root, steps=["dim_patients"])
+    wh = _warehouse(spark, root)
     return reports.patient_moves(wh.state("dim_patients", LAST_LOAD))
 
 
@@ -285,7 +286,32 @@ def warehouse_rerun(spark, root):
     return spark.createDataFrame(wh.run_load(LAST_LOAD), STATUS_SCHEMA)
 
 
+def nightly_refresh(spark, root, nights: Sequence[dt.date] = NIGHTS):
+    """Continue a stored warehouse night by night; returns the rows each night changed."""
+    tables, folder = _tables(spark, root), scratch_path(spark, "nightly")
+    runs = [Warehouse(spark, tables, folder, loads=[d for d in LOAD_DATES if d < nights[0]]).run()]
+    nightly = Warehouse(spark, tables, folder, loads=nights, resume=True)
+    runs.append(nightly.run())
+    _refuse_failures(runs[0].unionByName(runs[1]))
+    return reports.changed_rows(nightly, nights)
+
+
 # ---------------------------------------------------------------------------- reports
+def warehouse_snapshot_at(spark, root, load_date: dt.date = LOAD_DATES[2]):
+    """Every dimension and fact row as it stood after one load."""
+    return reports.warehouse_snapshot_at(_warehouse(spark, root), load_date)
+
+
+def report_restatement(spark, root):
+    """Clinic months that a later load changed after they had been reported."""
+    return reports.report_restatement(_warehouse(spark, root))
+
+
+def warehouse_reconciliation(spark, root):
+    """Operational visits against the visit fact at each load, with the reasons for what is left out."""
+    return reports.warehouse_reconciliation(_warehouse(spark, root))
+
+
 def date_dimension(spark, root):
     """The warehouse's calendar: one row per day with its labels and month and year ids.
 
@@ -306,15 +332,15 @@ def rpt_doctor_shifts(spark, root):
     return reports.rpt_doctor_shifts(_warehouse(spark, root), LAST_LOAD)
 
 
-def clinic_reports_export(spark, root, run_date: dt.date | None = None):
+def clinic_reports_export(spark, root, out: str | None = None, run_date: dt.date | None = None):
+    """Export both reports under ``out`` (by default a new folder), in a folder named by ``run_date`` (today)."""
     wh = _warehouse(spark, root)
-    out = scratch_path(spark, "reports")
     folder = reports.export_reports(
         {
             "patient_visits": reports.rpt_patient_visits(wh, LAST_LOAD),
             "doctor_shifts": reports.rpt_doctor_shifts(wh, LAST_LOAD),
         },
-        out,
+        out or scratch_path(spark, "reports"),
         run_date or dt.date.today(),
     )
     counts = [
@@ -412,7 +438,7 @@ def visit_drop_merge(spark, root):
 def staging_load(spark, root):
     t = _tables(spark, root)
     parsed = drops.visit_line_parse(t.drop_files, t.visit_lines)
-    return stage_visit_lines(parsed, scratch_path(spark, "staging"))
+    return load.stage_visit_lines(parsed, scratch_path(spark, "staging"))
 
 
 def visits_sort(spark, root):
@@ -436,7 +462,7 @@ def email_validate(spark, root):
 
 def patient_drop_validation(spark, root):
     validated = _validated_patients(_tables(spark, root))
-    return split_patient_files(validated, scratch_path(spark, "patient_files"))
+    return load.split_patient_files(validated, scratch_path(spark, "patient_files"))
 
 
 def validation_counts(spark, root):
@@ -447,25 +473,41 @@ def strict_convert_patients(spark, root):
     return drops.strict_convert_patients(_validated_patients(_tables(spark, root)))
 
 
-def patients_append(spark, root):
+def patients_append(spark, root, out: str | None = None):
+    """Append the new patients to the tables under ``out``, by default a new folder."""
     t = _tables(spark, root)
-    validated = _validated_patients(t)
-    return drops.patients_append(validated, drops.strict_convert_patients(validated), t.patient_snapshots)
+    validated = _validated_patients(t).checkpoint(eager=True)
+    dates = validated.select("business_date").distinct()
+    out = out or scratch_path(spark, "patients")
+    return load.append_patients(validated, drops.strict_convert_patients(validated), t.patient_snapshots, dates, out).drop("business_date")
 
 
-def visits_append(spark, root):
+def visits_append(spark, root, out: str | None = None):
+    """Append the drop visits that name known ids to the tables under ``out``, by default a new folder."""
     t = _tables(spark, root)
     # The merged visits feed the reference check, the anti join and the numbering: merge once.
     merged = drops.visit_drop_merge(_checked_visits(t)).checkpoint(eager=True)
-    return drops.visits_append(merged, drops.visit_drop_orphans(merged, t), t.visit_records)
+    dates = drops.drop_layouts(t.drop_files).select("business_date").distinct()
+    return load.append_visits(merged, drops.visit_drop_orphans(merged, t), t.visit_records, dates, out or scratch_path(spark, "visits"))
+
+
+def orphan_visit_release(spark, root, out: str | None = None):
+    """Append visits held back for an unknown id once a load knows all their ids."""
+    t = _tables(spark, root)
+    return load.release_held_visits(drops.visit_drop_merge(_checked_visits(t)), t, LOAD_DATES, out or scratch_path(spark, "visits"))
+
+
+def quarantine_recovery(spark, root):
+    """Visit lines that were quarantined until a later delivery of their file fixed them."""
+    return load.recover_quarantined(_tables(spark, root), scratch_path(spark, "recovery"))
 
 
 def daily_file_load(spark, root):
-    return run_daily_file_load(_tables(spark, root), scratch_path(spark, "daily_load"))
+    return load.daily_file_load(_tables(spark, root), scratch_path(spark, "daily_load"))
 
 
 def end_to_end_daily_run(spark, root):
-    return run_end_to_end(_tables(spark, root), scratch_path(spark, "end_to_end"))
+    return load.end_to_end_daily_run(_tables(spark, root), scratch_path(spark, "end_to_end"))
 
 
 def drop_gap_report(spark, root):

@@ -46,9 +46,14 @@ def read_drop_folder(spark: SparkSession, root: str) -> DropFolder:
             F.regexp_replace("value", "\r$", "").alias("line"),
         )
     )
-    # Physical order within a file: split offset, then position within the split.
-    order = Window.partitionBy("_path").orderBy("_block", "_pos")
-    numbered = raw.withColumn("line_no", F.row_number().over(order).cast("int")).drop("_block", "_pos")
+    # Lines are numbered within their split and moved on by the lines of the file's earlier splits,
+    # so no task holds more than a split of a large file.
+    place = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = splits.select("_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = raw.withColumn("_place", place).join(splits, ["_path", "_block"])
+    numbered = numbered.withColumn("line_no", (F.col("_place") + F.col("_before")).cast("int")).drop("_block", "_pos", "_place", "_before")
     relative = F.regexp_extract(F.col("_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
     numbered = numbered.withColumn("file_path", relative).withColumn(
         "delivery_id", F.abs(F.xxhash64(F.col("_path"), F.col("_mtime")))

@@ -15,6 +15,8 @@ OPERATIONAL_TABLES = (
     "drop_files",
     "visit_lines",
     "patient_lines",
+    "resent_files",
+    "resent_lines",
     "patient_snapshots",
     "doctor_snapshots",
     "procedure_catalog",

@@ -143,7 +143,6 @@ def test_a_date_with_an_unconvertible_visit_appends_nothing(spark):
         [(d1, t, 1, 2, 3, 4, Decimal("10")), (d1, t, 1, 2, 3, 5, None), (d2, t, 1, 2, 3, 4, Decimal("11"))], schema
     )
     orphans = spark.createDataFrame([], schema + ", reference string")
-    records = spark.createDataFrame([(99,)], "visit_id bigint")
-    rows = drops.visits_append(merged, orphans, records).collect()
+    rows = drops.visits_append(merged, orphans, 100).collect()
     assert [(r["business_date"], r["charge"]) for r in rows] == [(d2, Decimal("11.0000"))]
     assert rows[0]["visit_id"] > 99
