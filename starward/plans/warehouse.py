@@ -8,8 +8,8 @@ appended to ``<root>/_keys/`` before that and never decrease, so a key is never
 after the row holding the largest key is deleted. Every step appends one row to ``<root>/etl_log/``.
 
 Loads run in date order and steps run dimensions first, so the facts join dimension keys as
-written. A load reads each table's latest snapshot on or before its date. A failing step is logged
-with status -1 and stops the rest of its load: no later step is published. Running a load again on
+written. A load reads the snapshots taken on its date; one that is missing fails its step, unless
+``between_snapshots`` lets loads read the latest one before. A failing step is logged with status -1 and stops the rest of its load: no later step is published. Running a load again on
 the same inputs leaves every table as it was (the merges are idempotent); only the log grows.
 """
 
@@ -183,6 +183,7 @@ class Warehouse:
         calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
         patient_mode: str = "current",
         resume: bool = False,
+        between_snapshots: bool = False,
     ):
         self.spark = spark
         self.tables = tables
@@ -190,6 +191,7 @@ class Warehouse:
         self.loads = sorted(loads)
         self.calendar = calendar
         self.patient_mode = patient_mode
+        self.between_snapshots = between_snapshots
         self._runs: dict[str, dict[dt.date, str]] = {}  # published run of each step and load
         self._snapshots: dict[str, list[dt.date]] = {}
         self._ops_ready = False
@@ -348,12 +350,15 @@ class Warehouse:
 
     # ------------------------------------------------------------------- steps
     def _snapshot(self, table: str, load: dt.date, extract: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's latest snapshot on or before ``load``, through ``extract`` if given."""
+        """The table's snapshot that ``load`` reads, through ``extract`` if given."""
         source = getattr(self.tables, table)
+        frame = extract(source) if extract else source
+        if not self.between_snapshots:
+            return snapshot_on(frame, load)
         if table not in self._snapshots:  # one date per snapshot
             self._snapshots[table] = [r[0] for r in source.select("snapshot_date").distinct().collect() if r[0]]
         latest = max((d for d in self._snapshots[table] if d <= load), default=None)
-        return snapshot_on(extract(source) if extract else source, latest)
+        return snapshot_on(frame, latest)
 
     def check_references(self, load: dt.date) -> DataFrame:
         """Operational rows in force at ``load`` that name an unknown id, written to ``<root>/orphans`` and read back."""

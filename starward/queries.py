@@ -290,7 +290,7 @@ def nightly_refresh(spark, root, nights: Sequence[dt.date] = NIGHTS):
     """Continue a stored warehouse night by night; returns the rows each night changed."""
     tables, folder = _tables(spark, root), scratch_path(spark, "nightly")
     runs = [Warehouse(spark, tables, folder, loads=[d for d in LOAD_DATES if d < nights[0]]).run()]
-    nightly = Warehouse(spark, tables, folder, loads=nights, resume=True)
+    nightly = Warehouse(spark, tables, folder, loads=nights, resume=True, between_snapshots=True)
     runs.append(nightly.run())
     _refuse_failures(runs[0].unionByName(runs[1]))
     return reports.changed_rows(nightly, nights)

@@ -76,7 +76,7 @@ def test_a_snapshot_shows_the_warehouse_of_its_day(spark, root):
 def test_nightly_runs_end_where_one_run_over_all_dates_does(spark, root, scratch):
     nights = [NIGHTS[0], NIGHTS[3]]
     changed = queries.nightly_refresh(spark, root, nights)
-    whole = Warehouse(spark, Tables(spark, root), f"{scratch}/whole", loads=[*LOAD_DATES[:3], *nights])
+    whole = Warehouse(spark, Tables(spark, root), f"{scratch}/whole", loads=[*LOAD_DATES[:3], *nights], between_snapshots=True)
     whole.run()
     facts = whole.changes("fact_visits").filter(F.col("load_date").isin(nights) & F.col("action").isin("insert", "update", "delete"))
     expected = Counter(tuple(r) for r in facts.select("load_date", "visit_id", "action", "charge").collect())
