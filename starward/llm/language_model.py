@@ -61,6 +61,11 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(dtype.itemsize, n).T).view(dtype).ravel()
 
 
+def rounded_down(values: np.ndarray) -> np.ndarray:
+    """Values of zero or more as floats of twelve binary digits, which take little room once packed."""
+    return (values.astype(np.float32).view(np.uint32) & np.uint32(0xFFFFF000)).view(np.float32)
+
+
 def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.ndarray, contexts: int, buckets: int) -> dict[str, list]:
     """One chunk as rows: bucket -1 to replay its texts, the others ask for the pairs of their words."""
     tokens: list[bytes] = []
@@ -190,17 +195,17 @@ def answer_bucket(asked: pd.DataFrame, contexts: int, customers: np.ndarray, bur
     # Only what the training texts hold is seated.
     new_word = np.cumsum(seen > 0) - 1
     held = np.flatnonzero(total)
-    weights, roots = np.zeros(len(pairs), dtype=np.float32), np.zeros(len(vocabulary))
+    weights, roots = np.zeros(len(pairs), dtype=np.float32), np.zeros(len(vocabulary), dtype=np.float32)
     class_customers, class_tables, totals = np.zeros(contexts), np.zeros(contexts), np.zeros(4)
     if len(held):
         of, kind = new_word[pairs[held] // contexts], pairs[held] % contexts
         tables, guests, root_tables, discount, root_discount = sample_seating(of, kind, total[held], int((seen > 0).sum()), customers, burn_in, samples, strength, int(asked["bucket"].iloc[0]))
-        weights[held] = total[held] - discount * tables
-        roots[seen > 0] = guests - root_discount * root_tables
+        weights[held] = rounded_down(total[held] - discount * tables)
+        roots[seen > 0] = rounded_down(guests - root_discount * root_tables)
         # What the rounded weights leave over goes to the parent, so that all sums to one.
         class_customers = np.bincount(kind, weights=total[held], minlength=contexts)
         class_tables = class_customers - np.bincount(kind, weights=weights[held], minlength=contexts)
-        totals = np.array([seen.sum(), (seen > 0).sum(), guests.sum(), guests.sum() - roots.sum()], dtype=float)
+        totals = np.array([seen.sum(), (seen > 0).sum(), guests.sum(), guests.sum() - roots.sum(dtype=float)], dtype=float)
     out: dict[str, list] = {name.split()[0]: [] for name in ANSWERS.split(", ")}
     w = p = 0
     for i, chunk in enumerate(asked["chunk"]):
@@ -218,7 +223,7 @@ def replay_chunk(rows: pd.DataFrame, contexts: int, totals: np.ndarray, customer
     rows = rows.sort_values("bucket", kind="stable")
     own, rest = rows.iloc[0], rows.iloc[1:]
     ids, known_id, lengths, train = unpack(own["texts"]).reshape(4, -1)
-    seen, roots = np.concatenate([unpack(x) for x in rest["seen"]]), np.concatenate([unpack(x) for x in rest["roots"]])
+    seen, roots = np.concatenate([unpack(x) for x in rest["seen"]]), np.concatenate([unpack(x) for x in rest["roots"]]).astype(float)
     weights = np.concatenate([unpack(x) for x in rest["weights"]]).astype(float)
     sizes, classes = np.concatenate([unpack(x) for x in rest["sizes"]]), np.concatenate([unpack(x) for x in rest["classes"]])
     at = np.cumsum(unpack(own["tokens"]), dtype=np.int64)
