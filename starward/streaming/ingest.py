@@ -199,7 +199,7 @@ class DropIngest:
         cols = ["line_no", "business_date", "site_clinic_id", *drops.PATIENT_FIELDS, "is_valid", "reason"]
         parts = []
         for path in (self.paths.accepted, self.paths.rejected):
-            if _exists(self.spark, path):
+            if has_table(self.spark, path):
                 parts.append(self.spark.read.parquet(path).select(F.col("delivery_id").cast("bigint"), *cols))
         out = parts[0]
         for extra in parts[1:]:
