@@ -6,15 +6,18 @@ all contexts share as parent, whose own parent gives every word the same probabi
 tables serve each word is sampled by Gibbs: its customers leave and are seated again, given how all
 others sit. Predictive probabilities are averaged over the samples.
 
-Contexts are put into ``contexts`` restaurants by hash. Frequent words practically have one of their
-own, and the totals of all restaurants stay small enough to broadcast whatever the corpus.
+Every word is a restaurant of its own. It has as many customers as the training texts have copies
+of the word, since each copy is followed by one token.
 
 How it runs:
 
-* Tasks cut their texts into chunks. A chunk lists its distinct pairs of context and word, with
-  their counts in the training texts, so a pair that fills the corpus is one entry per chunk.
-* The lists are dealt by word. A bucket has all pairs of its words, seats them, and answers every
-  chunk with its pairs' weights.
+* Tasks cut their texts into chunks. A chunk lists its distinct words and its distinct pairs of
+  context and word, with their counts in the training texts.
+* The words are dealt by hash. A bucket counts its words and numbers them, so chunks learn the
+  number and the count of each of theirs.
+* The pairs are dealt by word. A bucket seats its pairs, answers every chunk with their weights, and
+  passes on what each word and each context got there, which is summed per word and told to the
+  chunks that have it.
 * Chunks look up their own tokens in the answers and add up each text's log probability.
 
 Words unknown to the training texts share one probability, and all probabilities of a context sum
@@ -40,8 +43,20 @@ from starward.llm.common import stored, text_bytes
 #: The end token; no word contains a space.
 END = b" "
 
-CHUNKS = "chunk long, bucket int, words binary, sizes binary, classes binary, counts binary, texts binary, tokens binary, customers array<long>"
-ANSWERS = "chunk long, bucket int, sizes binary, classes binary, seen binary, roots binary, weights binary, totals array<double>, customers array<double>, tables array<double>"
+CHUNKS = "chunk long, bucket int, hashes binary, counts binary, texts binary, tokens binary, sizes binary, before binary, pair_counts binary"
+COUNTED = "chunk long, bucket int, ids binary, seen binary, totals array<double>"
+ASKED = "chunk long, bucket int, ids binary, sizes binary, before binary, customers binary, pair_counts binary"
+SEATED = "chunk long, bucket int, source int, weights binary, ids binary, roots binary, given binary, guests double"
+SUMMED = "chunk long, bucket int, roots binary, given binary, root_sum double"
+
+
+def table(rows: list[tuple], schema: str) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[part.split()[0] for part in schema.split(", ")], dtype=object)
+
+
+def joined(column: pd.Series) -> np.ndarray:
+    """The packed arrays of a column, one after another."""
+    return np.concatenate([unpack(x) for x in column]) if len(column) else np.empty(0, dtype=np.int64)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -66,8 +81,8 @@ def rounded_down(values: np.ndarray) -> np.ndarray:
     return (values.astype(np.float32).view(np.uint32) & np.uint32(0xFFFFF000)).view(np.float32)
 
 
-def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.ndarray, contexts: int, buckets: int) -> dict[str, list]:
-    """One chunk as rows: bucket -1 to replay its texts, the others ask for the pairs of their words."""
+def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.ndarray, buckets: int) -> pd.DataFrame:
+    """One chunk as rows: bucket -1 has its texts and pairs, the others the words they count."""
     tokens: list[bytes] = []
     lengths = np.empty(len(texts), dtype=np.int32)
     for i, text in enumerate(texts):
@@ -89,32 +104,72 @@ def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.
     before = np.empty_like(codes)
     before[1:] = codes[:-1]
     before[0] = index[END]  # a text's first word follows the end of another
-    classes = (hashes % np.uint64(contexts)).astype(np.int64)[before]
-    pairs, at = np.unique(codes * contexts + classes, return_inverse=True)
+    n = len(hashes)
+    pairs, at = np.unique(codes * n + before, return_inverse=True)
     learns = np.repeat(train, lengths)
-    counts = np.bincount(at, weights=learns, minlength=len(pairs)).astype(np.int32)
+    pair_counts = np.bincount(at, weights=learns, minlength=len(pairs)).astype(np.int32)
     # A text's score is a sum, so its tokens can be listed in the order that packs best.
     at = np.sort(np.repeat(np.arange(len(texts)) << 32, lengths) + at) & 0xFFFFFFFF
-    owner = pairs // contexts
-    sizes = np.bincount(owner, minlength=len(hashes)).astype(np.int32)
-    word_ends = np.searchsorted(home, np.arange(buckets + 1))
-    pair_ends = np.searchsorted(owner, word_ends)
+    sizes = np.bincount(pairs // n, minlength=n).astype(np.int32)
     known = np.array([i is not None for i in ids])
     meta = np.stack([np.array([i or 0 for i in ids], dtype=np.int64), known.astype(np.int64), lengths.astype(np.int64), train.astype(np.int64)])
-    out: dict[str, list] = {name.split()[0]: [] for name in CHUNKS.split(", ")}
+    out = [(chunk, -1, None, None, pack(meta.ravel()), pack(np.diff(at, prepend=0).astype(np.int32)), pack(sizes), pack((pairs % n).astype(np.uint32)), pack(pair_counts))]
+    counts = np.bincount(codes[learns], minlength=n).astype(np.int32)
+    ends = np.searchsorted(home, np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(ends)).tolist():
+        w = slice(ends[b], ends[b + 1])
+        out.append((chunk, b, pack(np.diff(hashes[w], prepend=np.uint64(0))), pack(counts[w]), None, None, None, None, None))
+    return table(out, CHUNKS)
+
+
+def size_class(customers: np.ndarray) -> np.ndarray:
+    return np.log2(customers + 1).astype(np.int64)
+
+
+def count_words(asked: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Number and count the words of one bucket, and tell every chunk about its own.
+
+    ``totals`` has the bucket's tokens and known words, then its tokens by size class of their word.
+    """
+    asked, bucket = asked.sort_values("chunk", kind="stable"), int(asked["bucket"].iloc[0])
+    hashes = [np.cumsum(unpack(x), dtype=np.uint64) for x in asked["hashes"]]
+    _, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    seen = np.bincount(at, weights=joined(asked["counts"])).astype(np.int64)
+    ids = np.empty(len(seen), dtype=np.int64)
+    ids[np.argsort(-seen, kind="stable")] = np.arange(len(seen)) * buckets + bucket  # small numbers for frequent words pack best
+    totals = np.concatenate([[seen.sum(), (seen > 0).sum()], np.bincount(size_class(seen), weights=seen, minlength=64)])
+    out, start = [], 0
+    for i, chunk in enumerate(asked["chunk"]):
+        own = at[start : start + len(hashes[i])]
+        start += len(own)
+        out.append((chunk, bucket, pack(ids[own]), pack(seen[own]), None if i else totals))
+    return table(out, COUNTED)
+
+
+def dealt_pairs(own: pd.Series, counted: pd.DataFrame, buckets: int) -> tuple[np.ndarray, ...]:
+    """A chunk's words (numbers, counts), its pairs (word, context), and which pairs go to which bucket.
+
+    Pairs with a word that the training texts lack weigh nothing and go nowhere.
+    """
+    ids, seen = joined(counted["ids"]), joined(counted["seen"])
+    word, before = np.repeat(np.arange(len(ids)), unpack(own["sizes"])), unpack(own["before"]).astype(np.int64)
+    dealt = np.flatnonzero((seen[word] > 0) & (seen[before] > 0))
+    bucket = ids[word[dealt]] % buckets
+    order = np.argsort(bucket, kind="stable")
+    return ids, seen, word, before, dealt[order], bucket[order]
 
-    def add(*row: object) -> None:
-        for column, value in zip(out.values(), row):
-            column.append(value)
 
-    customers = np.bincount(classes[learns], minlength=contexts) if learns.any() else np.zeros(contexts, dtype=np.int64)
-    add(chunk, -1, None, None, None, None, pack(meta.ravel()), pack(np.diff(at, prepend=0).astype(np.int32)), customers.astype(np.int64))
-    small = np.uint16 if contexts <= 1 << 16 else np.uint32
-    for b in range(buckets):
-        w, p = slice(word_ends[b], word_ends[b + 1]), slice(pair_ends[b], pair_ends[b + 1])
-        if w.start < w.stop:
-            add(chunk, b, pack(np.diff(hashes[w], prepend=np.uint64(0))), pack(sizes[w]), pack((pairs[p] % contexts).astype(small)), pack(counts[p]), None, None, None)
-    return out
+def ask_pairs(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Ask the buckets for the pairs of one chunk."""
+    rows = rows.sort_values("bucket", kind="stable")
+    own = rows.iloc[0]
+    ids, seen, word, before, dealt, bucket = dealt_pairs(own, rows.iloc[1:], buckets)
+    counts, ends, out = unpack(own["pair_counts"]), np.searchsorted(bucket, np.arange(buckets + 1)), []
+    for b in np.flatnonzero(np.diff(ends)).tolist():
+        p = dealt[ends[b] : ends[b + 1]]
+        starts = np.flatnonzero(np.diff(word[p], prepend=-1))
+        out.append((own["chunk"], b, pack(ids[word[p[starts]]]), pack(np.diff(starts, append=len(p)).astype(np.int32)), pack(ids[before[p]]), pack(seen[before[p]]), pack(counts[p])))
+    return table(out, ASKED)
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -144,15 +199,15 @@ def discount_of(counts: np.ndarray) -> float:
     return min(0.95, max(0.1, one / (one + 2 * two))) if one else 0.5
 
 
-def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, words: int, customers: np.ndarray, burn_in: int, samples: int, strength: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, float]:
+def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, words: int, customers: np.ndarray, by_size: np.ndarray, burn_in: int, samples: int, strength: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, float]:
     """Average tables of each pair, average customers and tables of each word in the parent, and both discounts.
 
-    ``customers`` has the customers of all restaurants. How many tables a restaurant has in other
-    buckets follows from this bucket's restaurants of about its size.
+    ``customers`` has the customers of this bucket's restaurants, ``by_size`` those of all by size class.
+    How many tables a restaurant has in other buckets follows from this bucket's restaurants of about its size.
     """
     rng = np.random.default_rng(seed)
     discount = discount_of(counts)
-    size = np.log2(customers + 1).astype(np.int64)
+    size = size_class(customers)
     many = np.flatnonzero(counts > 1)
     many = many[np.argsort(-counts[many], kind="stable")]
     tables, weight = np.minimum(counts, 1).astype(float), None
@@ -169,7 +224,7 @@ def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, w
         order = np.argsort(-guests, kind="stable")
         # Guests have changed since the last seating, which has nothing left to compare: take the new one.
         root_tables[order] = seat(guests[order].astype(np.int64), np.full(words, flat), root_discount, rng)[0]
-        base = (guests - root_discount * root_tables + flat) / (strength + max(house.sum(), guests.sum()))
+        base = (guests - root_discount * root_tables + flat) / (strength + max((by_size * share).sum(), guests.sum()))
         # The children: a new seating replaces the old one by its weight.
         pull = (strength + discount * house[classes[many]]) * np.maximum(base[owner[many]], 1e-12)
         new, score = seat(counts[many], pull, discount, rng)
@@ -182,56 +237,72 @@ def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, w
     return mean[0], mean[1], mean[2], discount, root_discount
 
 
-def answer_bucket(asked: pd.DataFrame, contexts: int, customers: np.ndarray, burn_in: int, samples: int, strength: float) -> dict[str, list]:
-    """Seat all pairs of one bucket and answer every chunk that asked."""
-    asked = asked.sort_values("chunk", kind="stable")
-    words, sizes = [np.cumsum(unpack(x), dtype=np.uint64) for x in asked["words"]], [unpack(x) for x in asked["sizes"]]
-    classes, counts = [unpack(x) for x in asked["classes"]], [unpack(x) for x in asked["counts"]]
-    vocabulary, word_at = np.unique(np.concatenate(words), return_inverse=True)
-    owner = np.repeat(word_at, np.concatenate(sizes))
-    pairs, at = np.unique(owner * contexts + np.concatenate(classes), return_inverse=True)
-    total = np.bincount(at, weights=np.concatenate(counts), minlength=len(pairs)).astype(np.int64)
-    seen = np.bincount(pairs // contexts, weights=total, minlength=len(vocabulary)).astype(np.int64)
+def seat_pairs(asked: pd.DataFrame, buckets: int, by_size: np.ndarray, burn_in: int, samples: int, strength: float) -> pd.DataFrame:
+    """Seat all pairs of one bucket, answer every chunk that asked, and pass on the sums per word."""
+    asked, source = asked.sort_values("chunk", kind="stable"), int(asked["bucket"].iloc[0])
+    words, word_at = np.unique(joined(asked["ids"]), return_inverse=True)
+    before = [unpack(x) for x in asked["before"]]
+    contexts, first, context_at = np.unique(np.concatenate(before), return_index=True, return_inverse=True)
+    customers = joined(asked["customers"])[first]
+    pairs, at = np.unique(np.repeat(word_at, joined(asked["sizes"])) * len(contexts) + context_at, return_inverse=True)
+    total = np.bincount(at, weights=joined(asked["pair_counts"]), minlength=len(pairs)).astype(np.int64)
     # Only what the training texts hold is seated.
-    new_word = np.cumsum(seen > 0) - 1
     held = np.flatnonzero(total)
-    weights, roots = np.zeros(len(pairs), dtype=np.float32), np.zeros(len(vocabulary), dtype=np.float32)
-    class_customers, class_tables, totals = np.zeros(contexts), np.zeros(contexts), np.zeros(4)
+    weights, roots, given, all_guests = np.zeros(len(pairs), dtype=np.float32), np.zeros(len(words)), np.zeros(len(contexts)), 0.0
     if len(held):
-        of, kind = new_word[pairs[held] // contexts], pairs[held] % contexts
-        tables, guests, root_tables, discount, root_discount = sample_seating(of, kind, total[held], int((seen > 0).sum()), customers, burn_in, samples, strength, int(asked["bucket"].iloc[0]))
+        seated, of = np.unique(pairs[held] // len(contexts), return_inverse=True)
+        kind = pairs[held] % len(contexts)
+        tables, guests, root_tables, discount, root_discount = sample_seating(of, kind, total[held], len(seated), customers, by_size, burn_in, samples, strength, source)
         weights[held] = rounded_down(total[held] - discount * tables)
-        roots[seen > 0] = rounded_down(guests - root_discount * root_tables)
+        roots[seated] = guests - root_discount * root_tables
         # What the rounded weights leave over goes to the parent, so that all sums to one.
-        class_customers = np.bincount(kind, weights=total[held], minlength=contexts)
-        class_tables = class_customers - np.bincount(kind, weights=weights[held], minlength=contexts)
-        totals = np.array([seen.sum(), (seen > 0).sum(), guests.sum(), guests.sum() - roots.sum(dtype=float)], dtype=float)
-    out: dict[str, list] = {name.split()[0]: [] for name in ANSWERS.split(", ")}
-    w = p = 0
-    for i, chunk in enumerate(asked["chunk"]):
-        mine, own = word_at[w : w + len(words[i])], at[p : p + len(classes[i])]
-        w, p = w + len(words[i]), p + len(classes[i])
-        first = i == 0
-        row = (chunk, asked["bucket"].iloc[0], asked["sizes"].iloc[i], asked["classes"].iloc[i], pack(seen[mine]), pack(roots[mine]), pack(weights[own]), totals if first else None, class_customers if first else None, class_tables if first else None)
-        for column, value in zip(out.values(), row):
-            column.append(value)
-    return out
-
-
-def replay_chunk(rows: pd.DataFrame, contexts: int, totals: np.ndarray, customers: np.ndarray, given: np.ndarray, strength: float) -> pd.DataFrame:
-    """Scores of one chunk's texts, from its own rows and the answers to them."""
+        given = np.bincount(kind, weights=total[held] - weights[held].astype(float), minlength=len(contexts))
+        all_guests = guests.sum()
+    out, start = [], 0
+    for chunk, own in zip(asked["chunk"], before):
+        out.append((chunk, source, None, pack(weights[at[start : start + len(own)]]), None, None, None, None))
+        start += len(own)
+    ids = np.union1d(words, contexts)
+    sums = np.zeros((2, len(ids)), dtype=np.float32)
+    sums[0, np.searchsorted(ids, words)], sums[1, np.searchsorted(ids, contexts)] = roots, given
+    order = np.argsort(ids % buckets, kind="stable")
+    ends = np.searchsorted((ids % buckets)[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(ends)).tolist():
+        own = order[ends[b] : ends[b + 1]]
+        out.append((None, b, source, None, pack(np.diff(ids[own] // buckets, prepend=0)), pack(sums[0, own]), pack(sums[1, own]), all_guests))
+        all_guests = 0.0
+    return table(out, SEATED)
+
+
+def sum_words(counted: pd.DataFrame, parts: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Add up what the words of one bucket got as words and as contexts, and tell every chunk about its own."""
+    counted = counted.sort_values("chunk", kind="stable")
+    places = [unpack(x) // buckets for x in counted["ids"]]
+    sums = np.zeros((2, 1 + max(int(x.max()) for x in places)))
+    parts = parts.sort_values("source", kind="stable")
+    for ids, roots, given in zip(parts["ids"], parts["roots"], parts["given"]):
+        sums[:, np.cumsum(unpack(ids))] += [unpack(roots), unpack(given)]
+    roots, given = rounded_down(sums[0]), sums[1].astype(np.float32)
+    return table([(chunk, bucket, pack(roots[own]), pack(given[own]), None if i else roots.sum(dtype=float)) for i, (chunk, bucket, own) in enumerate(zip(counted["chunk"], counted["bucket"], places))], SUMMED)
+
+
+def replay_chunk(rows: pd.DataFrame, buckets: int, totals: np.ndarray, strength: float) -> pd.DataFrame:
+    """Scores of one chunk's texts, from its own rows and the answers to them.
+
+    ``totals`` has the training texts' tokens and words, the parent's customers, and what of them its own parent got.
+    """
     rows = rows.sort_values("bucket", kind="stable")
-    own, rest = rows.iloc[0], rows.iloc[1:]
+    own = rows.iloc[0]
+    _, seen, word, before, dealt, _ = dealt_pairs(own, rows[rows["ids"].notna()], buckets)
     ids, known_id, lengths, train = unpack(own["texts"]).reshape(4, -1)
-    seen, roots = np.concatenate([unpack(x) for x in rest["seen"]]), np.concatenate([unpack(x) for x in rest["roots"]]).astype(float)
-    weights = np.concatenate([unpack(x) for x in rest["weights"]]).astype(float)
-    sizes, classes = np.concatenate([unpack(x) for x in rest["sizes"]]), np.concatenate([unpack(x) for x in rest["classes"]])
     at = np.cumsum(unpack(own["tokens"]), dtype=np.int64)
     tokens, words, guests, root_given = totals
-    word = np.repeat(np.arange(len(seen)), sizes)
     if tokens:
+        summed, weights = rows[rows["roots"].notna()], np.zeros(len(word))
+        roots, given = joined(summed["roots"]).astype(float), joined(summed["given"]).astype(float)
+        weights[dealt] = joined(rows.loc[rows["weights"].notna(), "weights"])
         parent = (roots + (strength + root_given) / (words + 1)) / (strength + guests)
-        chance = (weights + (strength + given[classes]) * parent[word]) / (strength + customers[classes])
+        chance = (weights + (strength + given[before]) * parent[word]) / (strength + seen[before])
         pair_score, word_base = np.log10(chance), np.log10((seen + 1) / (tokens + words + 1))
     else:
         pair_score, word_base = np.zeros(len(word)), np.zeros(len(seen))
@@ -252,7 +323,6 @@ def score_texts(
     held_out: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    contexts: int = 1 << 15,
     burn_in: int = 2,
     samples: int = 3,
     strength: float = 1.0,
@@ -277,7 +347,7 @@ def score_texts(
         def close() -> pd.DataFrame:
             nonlocal chunk, size
             ids, train, texts = zip(*waiting)
-            rows = pd.DataFrame(chunk_rows(chunk, list(texts), list(ids), np.array(train, dtype=bool), contexts, buckets), dtype=object)
+            rows = chunk_rows(chunk, list(texts), list(ids), np.array(train, dtype=bool), buckets)
             waiting.clear()
             chunk, size = chunk + 1, 0
             return rows
@@ -292,26 +362,37 @@ def score_texts(
             yield close()
 
     chunks = stored(texts.mapInPandas(cut, CHUNKS), "text-chunks")
-    replays, asked = chunks.filter("bucket = -1"), chunks.filter("bucket >= 0")
-    customers = np.zeros(contexts)
-    for n, total in replays.select(F.posexplode("customers")).filter("col > 0").groupBy("pos").agg(F.sum("col")).collect():  # one row per restaurant
-        customers[n] = total
-
-    def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(answer_bucket(rows, contexts, customers, burn_in, samples, strength), dtype=object)
-
-    answers = stored(asked.select("chunk", "bucket", "words", "sizes", "classes", "counts").groupBy("bucket").applyInPandas(answer, ANSWERS), "seating-answers")
-    sums = answers.filter("totals is not null").select(*[F.sum(F.col("totals")[i]) for i in range(4)]).first()
-    totals = np.array([x or 0.0 for x in sums])
-    in_class, given = np.zeros(contexts), np.zeros(contexts)
-    both = answers.filter("totals is not null").select(F.posexplode(F.arrays_zip("customers", "tables"))).filter("col.customers > 0")
-    for n, c, t in both.groupBy("pos").agg(F.sum("col.customers"), F.sum("col.tables")).collect():
-        in_class[n], given[n] = c, t
+    own = chunks.filter("bucket = -1")
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        return count_words(rows, buckets)
+
+    counted = stored(chunks.filter("bucket >= 0").select("chunk", "bucket", "hashes", "counts").groupBy("bucket").applyInPandas(count, COUNTED), "word-counts")
+    tokens, words, *by_size = (x or 0.0 for x in counted.select(*[F.sum(F.col("totals")[i]) for i in range(66)]).first())
+    by_size = np.array(by_size)
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        return ask_pairs(rows, buckets)
+
+    def seat_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+        return seat_pairs(rows, buckets, by_size, burn_in, samples, strength)
+
+    def sum_bucket(key: tuple, rows: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+        return sum_words(rows, parts, buckets)
+
+    told = counted.select("chunk", "bucket", "ids", "seen")
+    asked = own.select("chunk", "bucket", "sizes", "before", "pair_counts").unionByName(told, allowMissingColumns=True).groupBy("chunk").applyInPandas(ask, ASKED)
+    seated = stored(asked.groupBy("bucket").applyInPandas(seat_bucket, SEATED), "seating-answers")
+    parts = seated.filter("chunk is null").select("bucket", "source", "ids", "roots", "given")
+    summed = stored(told.select("chunk", "bucket", "ids").groupBy("bucket").cogroup(parts.groupBy("bucket")).applyInPandas(sum_bucket, SUMMED), "word-sums")
+    guests, roots = seated.agg(F.sum("guests")).first()[0] or 0.0, summed.agg(F.sum("root_sum")).first()[0] or 0.0
+    totals = np.array([tokens, words, guests, guests - roots])
 
     def replay(rows: pd.DataFrame) -> pd.DataFrame:
-        return replay_chunk(rows, contexts, totals, in_class, given, strength)
+        return replay_chunk(rows, buckets, totals, strength)
 
-    told = answers.select("chunk", "bucket", "sizes", "classes", "seen", "roots", "weights")
-    every = told.unionByName(replays.select("chunk", "bucket", "texts", "tokens"), allowMissingColumns=True)
+    every = own.select("chunk", "bucket", "texts", "tokens", "sizes", "before")
+    for answers in (told, seated.filter("chunk is not null").select("chunk", "bucket", "weights"), summed.select("chunk", "bucket", "roots", "given")):
+        every = every.unionByName(answers, allowMissingColumns=True)
     scored = every.groupBy("chunk").applyInPandas(replay, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

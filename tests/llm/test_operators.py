@@ -180,22 +180,35 @@ def test_classifier_on_held_out_rows(spark):
 
 def test_language_model_probabilities_sum_to_one():
     texts = [b"a b a c", b"a b b", b"", b"c c a b"] * 5 + [b"new a"]
-    train = np.array([True] * 20 + [False])
-    contexts, buckets = 64, 3
-    rows = pd.DataFrame(lm.chunk_rows(0, texts, list(range(21)), train, contexts, buckets), dtype=object)
-    customers = np.array(rows["customers"].iloc[0], dtype=float)
-    answers = pd.concat([pd.DataFrame(lm.answer_bucket(part, contexts, customers, 2, 3, 1.0), dtype=object) for _, part in rows[rows["bucket"] >= 0].groupby("bucket")])
-    totals, given, sitting = (np.sum(np.stack(answers[c].dropna().tolist()), axis=0) for c in ("totals", "tables", "customers"))
-    tokens, words, guests, root_given = totals
+    train, buckets = np.array([True] * 20 + [False]), 3
+    chunk = lm.chunk_rows(0, texts, list(range(21)), train, buckets)
+
+    def each(rows, f):
+        return pd.concat([f(part) for _, part in rows.groupby("bucket")])
+
+    counted = each(chunk[chunk["bucket"] >= 0], lambda x: lm.count_words(x, buckets))
+    tokens, words, *by_size = np.sum(np.stack(counted["totals"].dropna().tolist()), axis=0)
     assert (tokens, words) == (sum(len(t.split()) + 1 for t in texts[:20]), 4)
-    parents, weights = 0.0, np.zeros(contexts)
-    for _, r in answers.iterrows():
-        seen, roots = lm.unpack(r["seen"]), lm.unpack(r["roots"])
-        parents += ((roots + (1 + root_given) / (words + 1)) / (1 + guests))[seen > 0].sum()
-        np.add.at(weights, lm.unpack(r["classes"]), lm.unpack(r["weights"]))
+    asked = lm.ask_pairs(pd.concat([chunk[chunk["bucket"] < 0], counted]), buckets)
+    seated = each(asked, lambda x: lm.seat_pairs(x, buckets, np.array(by_size), 2, 3, 1.0))
+    parts = seated[seated["chunk"].isna()]
+    summed = each(counted, lambda x: lm.sum_words(x, parts[parts["bucket"] == x["bucket"].iloc[0]], buckets))
+    guests, root_given = parts["guests"].sum(), parts["guests"].sum() - summed["root_sum"].sum()
+    seen, roots, given = lm.joined(counted["seen"]), lm.joined(summed["roots"]), lm.joined(summed["given"])
+    parents = ((roots + (1 + root_given) / (words + 1)) / (1 + guests))[seen > 0].sum()
     assert math.isclose(parents + (1 + root_given) / (words + 1) / (1 + guests), 1)
-    used = sitting > 0
-    assert np.allclose((weights + 1 + given)[used] / (1 + sitting)[used], 1, atol=1e-5)
+    _, _, _, before, dealt, _ = lm.dealt_pairs(chunk.iloc[0], counted, buckets)
+    weights = np.bincount(before[dealt], weights=lm.joined(seated["weights"].dropna()), minlength=len(seen))
+    assert np.allclose(((weights + 1 + given) / (1 + seen))[seen > 0], 1, atol=1e-5)
+
+
+def test_language_model_keeps_every_context_apart(spark):
+    # Made-up words: 40,000 contexts, each always followed by one of two words.
+    rows = [(i, " ".join(f"c{j} {'left' if j % 2 else 'right'}" for j in range(i * 100, i * 100 + 100) for _ in range(3))) for i in range(400)]
+    tests = [(1000 + j, f"c{j} {word}") for j in range(0, 4000, 10) for word in ("right", "left")]
+    scored = lm.score_texts(spark.createDataFrame(rows + tests, "doc_id long, text string"), F.col("doc_id") >= 1000).filter("held_out").toPandas()
+    by_doc = scored.groupby("doc_id")["score"]
+    assert len(by_doc) == 400 and (by_doc.max() - by_doc.min()).min() > 0.5
 
 
 def test_language_model_beats_unigrams_on_held_out_texts(spark, docs):
