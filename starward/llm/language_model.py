@@ -15,7 +15,8 @@ How it runs:
   context and word, with their counts in the training texts.
 * The words are dealt by hash. A bucket counts its words and numbers them, so chunks learn the
   number and the count of each of theirs.
-* The pairs are dealt by word. A bucket seats its pairs, answers every chunk with their weights, and
+* The pairs are dealt by word, those of frequent words by context too, so no bucket grows with the
+  corpus. A bucket seats its pairs, answers every chunk with their weights, and
   passes on what each word and each context got there, which is summed per word and told to the
   chunks that have it.
 * Chunks look up their own tokens in the answers and add up each text's log probability.
@@ -43,9 +44,9 @@ from starward.llm.common import stored, text_bytes
 #: The end token; no word contains a space.
 END = b" "
 
-CHUNKS = "chunk long, bucket int, hashes binary, counts binary, texts binary, tokens binary, sizes binary, before binary, pair_counts binary"
-COUNTED = "chunk long, bucket int, ids binary, seen binary, totals array<double>"
-ASKED = "chunk long, bucket int, ids binary, sizes binary, before binary, customers binary, pair_counts binary"
+CHUNKS = "chunk long, bucket int, hashes binary, counts binary, lists binary, texts binary, tokens binary, sizes binary, before binary, pair_counts binary"
+COUNTED = "chunk long, bucket int, ids binary, seen binary, spread binary, totals array<double>"
+ASKED = "chunk long, bucket int, ids binary, spread binary, sizes binary, before binary, customers binary, pair_counts binary"
 SEATED = "chunk long, bucket int, source int, weights binary, ids binary, roots binary, given binary, guests double"
 SUMMED = "chunk long, bucket int, roots binary, given binary, root_sum double"
 
@@ -113,12 +114,12 @@ def chunk_rows(chunk: int, texts: list[bytes], ids: list[int | None], train: np.
     sizes = np.bincount(pairs // n, minlength=n).astype(np.int32)
     known = np.array([i is not None for i in ids])
     meta = np.stack([np.array([i or 0 for i in ids], dtype=np.int64), known.astype(np.int64), lengths.astype(np.int64), train.astype(np.int64)])
-    out = [(chunk, -1, None, None, pack(meta.ravel()), pack(np.diff(at, prepend=0).astype(np.int32)), pack(sizes), pack((pairs % n).astype(np.uint32)), pack(pair_counts))]
+    out = [(chunk, -1, None, None, None, pack(meta.ravel()), pack(np.diff(at, prepend=0).astype(np.int32)), pack(sizes), pack((pairs % n).astype(np.uint32)), pack(pair_counts))]
     counts = np.bincount(codes[learns], minlength=n).astype(np.int32)
     ends = np.searchsorted(home, np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(ends)).tolist():
         w = slice(ends[b], ends[b + 1])
-        out.append((chunk, b, pack(np.diff(hashes[w], prepend=np.uint64(0))), pack(counts[w]), None, None, None, None, None))
+        out.append((chunk, b, pack(np.diff(hashes[w], prepend=np.uint64(0))), pack(counts[w]), pack(sizes[w]), None, None, None, None, None))
     return table(out, CHUNKS)
 
 
@@ -126,15 +127,17 @@ def size_class(customers: np.ndarray) -> np.ndarray:
     return np.log2(customers + 1).astype(np.int64)
 
 
-def count_words(asked: pd.DataFrame, buckets: int) -> pd.DataFrame:
+def count_words(asked: pd.DataFrame, buckets: int, most_pairs: int) -> pd.DataFrame:
     """Number and count the words of one bucket, and tell every chunk about its own.
 
+    ``spread`` is how many buckets share a word: one for each ``most_pairs`` pairs that chunks list.
     ``totals`` has the bucket's tokens and known words, then its tokens by size class of their word.
     """
     asked, bucket = asked.sort_values("chunk", kind="stable"), int(asked["bucket"].iloc[0])
     hashes = [np.cumsum(unpack(x), dtype=np.uint64) for x in asked["hashes"]]
     _, at = np.unique(np.concatenate(hashes), return_inverse=True)
     seen = np.bincount(at, weights=joined(asked["counts"])).astype(np.int64)
+    spread = np.minimum(buckets, 1 + np.bincount(at, weights=joined(asked["lists"])).astype(np.int64) // most_pairs).astype(np.int32)
     ids = np.empty(len(seen), dtype=np.int64)
     ids[np.argsort(-seen, kind="stable")] = np.arange(len(seen)) * buckets + bucket  # small numbers for frequent words pack best
     totals = np.concatenate([[seen.sum(), (seen > 0).sum()], np.bincount(size_class(seen), weights=seen, minlength=64)])
@@ -142,7 +145,7 @@ def count_words(asked: pd.DataFrame, buckets: int) -> pd.DataFrame:
     for i, chunk in enumerate(asked["chunk"]):
         own = at[start : start + len(hashes[i])]
         start += len(own)
-        out.append((chunk, bucket, pack(ids[own]), pack(seen[own]), None if i else totals))
+        out.append((chunk, bucket, pack(ids[own]), pack(seen[own]), pack(spread[own]), None if i else totals))
     return table(out, COUNTED)
 
 
@@ -154,7 +157,8 @@ def dealt_pairs(own: pd.Series, counted: pd.DataFrame, buckets: int) -> tuple[np
     ids, seen = joined(counted["ids"]), joined(counted["seen"])
     word, before = np.repeat(np.arange(len(ids)), unpack(own["sizes"])), unpack(own["before"]).astype(np.int64)
     dealt = np.flatnonzero((seen[word] > 0) & (seen[before] > 0))
-    bucket = ids[word[dealt]] % buckets
+    mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+    bucket = (ids[word[dealt]] + mixed[before[dealt]] % joined(counted["spread"])[word[dealt]]) % buckets
     order = np.argsort(bucket, kind="stable")
     return ids, seen, word, before, dealt[order], bucket[order]
 
@@ -164,11 +168,12 @@ def ask_pairs(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
     rows = rows.sort_values("bucket", kind="stable")
     own = rows.iloc[0]
     ids, seen, word, before, dealt, bucket = dealt_pairs(own, rows.iloc[1:], buckets)
+    spread = joined(rows.iloc[1:]["spread"])
     counts, ends, out = unpack(own["pair_counts"]), np.searchsorted(bucket, np.arange(buckets + 1)), []
     for b in np.flatnonzero(np.diff(ends)).tolist():
         p = dealt[ends[b] : ends[b + 1]]
         starts = np.flatnonzero(np.diff(word[p], prepend=-1))
-        out.append((own["chunk"], b, pack(ids[word[p[starts]]]), pack(np.diff(starts, append=len(p)).astype(np.int32)), pack(ids[before[p]]), pack(seen[before[p]]), pack(counts[p])))
+        out.append((own["chunk"], b, pack(ids[word[p[starts]]]), pack(spread[word[p[starts]]]), pack(np.diff(starts, append=len(p)).astype(np.int32)), pack(ids[before[p]]), pack(seen[before[p]]), pack(counts[p])))
     return table(out, ASKED)
 
 
@@ -199,13 +204,14 @@ def discount_of(counts: np.ndarray) -> float:
     return min(0.95, max(0.1, one / (one + 2 * two))) if one else 0.5
 
 
-def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, words: int, customers: np.ndarray, by_size: np.ndarray, burn_in: int, samples: int, strength: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, float]:
+def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, spread: np.ndarray, customers: np.ndarray, by_size: np.ndarray, burn_in: int, samples: int, strength: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, float]:
     """Average tables of each pair, average customers and tables of each word in the parent, and both discounts.
 
     ``customers`` has the customers of this bucket's restaurants, ``by_size`` those of all by size class.
     How many tables a restaurant has in other buckets follows from this bucket's restaurants of about its size.
+    Of a word that ``spread`` buckets share, each has a random part of the contexts and takes the others' guests to be as many.
     """
-    rng = np.random.default_rng(seed)
+    rng, words = np.random.default_rng(seed), len(spread)
     discount = discount_of(counts)
     size = size_class(customers)
     many = np.flatnonzero(counts > 1)
@@ -215,7 +221,7 @@ def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, w
     mean = [np.zeros(len(counts)), np.zeros(words), np.zeros(words)]
     for sweep in range(burn_in + samples):
         # The parent: its customers are the tables of its children.
-        guests = np.bincount(owner, weights=tables, minlength=words)
+        guests = np.bincount(owner, weights=tables, minlength=words) * spread
         if sweep == 0:
             root_discount = discount_of(guests)
         share = np.bincount(size[classes], weights=tables, minlength=64) / np.maximum(1, np.bincount(size[classes], weights=counts, minlength=64))
@@ -240,7 +246,8 @@ def sample_seating(owner: np.ndarray, classes: np.ndarray, counts: np.ndarray, w
 def seat_pairs(asked: pd.DataFrame, buckets: int, by_size: np.ndarray, burn_in: int, samples: int, strength: float) -> pd.DataFrame:
     """Seat all pairs of one bucket, answer every chunk that asked, and pass on the sums per word."""
     asked, source = asked.sort_values("chunk", kind="stable"), int(asked["bucket"].iloc[0])
-    words, word_at = np.unique(joined(asked["ids"]), return_inverse=True)
+    words, first_word, word_at = np.unique(joined(asked["ids"]), return_index=True, return_inverse=True)
+    spread = joined(asked["spread"])[first_word]
     before = [unpack(x) for x in asked["before"]]
     contexts, first, context_at = np.unique(np.concatenate(before), return_index=True, return_inverse=True)
     customers = joined(asked["customers"])[first]
@@ -252,9 +259,9 @@ def seat_pairs(asked: pd.DataFrame, buckets: int, by_size: np.ndarray, burn_in:
     if len(held):
         seated, of = np.unique(pairs[held] // len(contexts), return_inverse=True)
         kind = pairs[held] % len(contexts)
-        tables, guests, root_tables, discount, root_discount = sample_seating(of, kind, total[held], len(seated), customers, by_size, burn_in, samples, strength, source)
+        tables, guests, root_tables, discount, root_discount = sample_seating(of, kind, total[held], spread[seated], customers, by_size, burn_in, samples, strength, source)
         weights[held] = rounded_down(total[held] - discount * tables)
-        roots[seated] = guests - root_discount * root_tables
+        roots[seated] = guests - root_discount * root_tables / spread[seated]
         # What the rounded weights leave over goes to the parent, so that all sums to one.
         given = np.bincount(kind, weights=total[held] - weights[held].astype(float), minlength=len(contexts))
         all_guests = guests.sum()
@@ -328,6 +335,7 @@ def score_texts(
     strength: float = 1.0,
     chunk_tokens: int = 1_500_000,
     bucket_bytes: int = 16_000_000,
+    most_pairs: int = 200_000,
 ) -> DataFrame:
     """Log10 probability of every text under a model of those that aren't ``held_out``.
 
@@ -365,9 +373,9 @@ def score_texts(
     own = chunks.filter("bucket = -1")
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        return count_words(rows, buckets)
+        return count_words(rows, buckets, most_pairs)
 
-    counted = stored(chunks.filter("bucket >= 0").select("chunk", "bucket", "hashes", "counts").groupBy("bucket").applyInPandas(count, COUNTED), "word-counts")
+    counted = stored(chunks.filter("bucket >= 0").select("chunk", "bucket", "hashes", "counts", "lists").groupBy("bucket").applyInPandas(count, COUNTED), "word-counts")
     tokens, words, *by_size = (x or 0.0 for x in counted.select(*[F.sum(F.col("totals")[i]) for i in range(66)]).first())
     by_size = np.array(by_size)
 
@@ -380,7 +388,7 @@ def score_texts(
     def sum_bucket(key: tuple, rows: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         return sum_words(rows, parts, buckets)
 
-    told = counted.select("chunk", "bucket", "ids", "seen")
+    told = counted.select("chunk", "bucket", "ids", "seen", "spread")
     asked = own.select("chunk", "bucket", "sizes", "before", "pair_counts").unionByName(told, allowMissingColumns=True).groupBy("chunk").applyInPandas(ask, ASKED)
     seated = stored(asked.groupBy("bucket").applyInPandas(seat_bucket, SEATED), "seating-answers")
     parts = seated.filter("chunk is null").select("bucket", "source", "ids", "roots", "given")

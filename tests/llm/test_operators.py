@@ -178,7 +178,8 @@ def test_classifier_on_held_out_rows(spark):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
-def test_language_model_probabilities_sum_to_one():
+@pytest.mark.parametrize("most_pairs", [1, 1000])  # words shared by buckets, and whole ones
+def test_language_model_probabilities_sum_to_one(most_pairs):
     texts = [b"a b a c", b"a b b", b"", b"c c a b"] * 5 + [b"new a"]
     train, buckets = np.array([True] * 20 + [False]), 3
     chunk = lm.chunk_rows(0, texts, list(range(21)), train, buckets)
@@ -186,7 +187,7 @@ def test_language_model_probabilities_sum_to_one():
     def each(rows, f):
         return pd.concat([f(part) for _, part in rows.groupby("bucket")])
 
-    counted = each(chunk[chunk["bucket"] >= 0], lambda x: lm.count_words(x, buckets))
+    counted = each(chunk[chunk["bucket"] >= 0], lambda x: lm.count_words(x, buckets, most_pairs))
     tokens, words, *by_size = np.sum(np.stack(counted["totals"].dropna().tolist()), axis=0)
     assert (tokens, words) == (sum(len(t.split()) + 1 for t in texts[:20]), 4)
     asked = lm.ask_pairs(pd.concat([chunk[chunk["bucket"] < 0], counted]), buckets)
@@ -202,6 +203,15 @@ def test_language_model_probabilities_sum_to_one():
     assert np.allclose(((weights + 1 + given) / (1 + seen))[seen > 0], 1, atol=1e-5)
 
 
+def test_language_model_deals_out_a_frequent_word():
+    text = " ".join(f"c{i} the" for i in range(8000)).encode()
+    chunk = lm.chunk_rows(0, [text], [0], np.array([True]), 8)
+    counted = pd.concat([lm.count_words(part, 8, 500) for _, part in chunk[chunk["bucket"] >= 0].groupby("bucket")])
+    asked = lm.ask_pairs(pd.concat([chunk[chunk["bucket"] < 0], counted]), 8)
+    pairs = [len(lm.unpack(x)) for x in asked["before"]]
+    assert sum(pairs) == 16_001 and max(pairs) < 1.2 * 16_001 / 8
+
+
 def test_language_model_keeps_every_context_apart(spark):
     # Made-up words: 40,000 contexts, each always followed by one of two words.
     rows = [(i, " ".join(f"c{j} {'left' if j % 2 else 'right'}" for j in range(i * 100, i * 100 + 100) for _ in range(3))) for i in range(400)]
