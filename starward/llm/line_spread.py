@@ -6,8 +6,7 @@ however many documents carry the line. Lines whose estimate is near the threshol
 exactly, so the sketch's error never decides.
 
 A line above the threshold is removed everywhere but in the row where it occurs first (smallest
-id), so nothing is lost to the corpus. Only lines of at least ``min_words`` words count, since a
-short phrase can be common and still be prose.
+id), so nothing is lost to the corpus. How many sites share a line decides alone, however short it is.
 
 Lines end at ``\\n``. White space around a line and runs of it inside don't tell lines apart. Null
 and empty texts stay as they are, and so do blank lines. A null site is a site of its own.
@@ -23,13 +22,13 @@ from starward.llm.common import free_name, stored
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _line_key(line: Column) -> Column:
-    """A line's hash, ignoring how it is spaced."""
-    return F.xxhash64(F.trim(F.regexp_replace(line, _SPACE, " ")))
+def _evenly_spaced(line: Column) -> Column:
+    return F.trim(F.regexp_replace(line, _SPACE, " "))
 
 
-def _line_words(line: Column) -> Column:
-    return F.size(F.split(F.trim(F.regexp_replace(line, _SPACE, " ")), " "))
+def _line_key(line: Column) -> Column:
+    """A line's hash, ignoring how it is spaced."""
+    return F.xxhash64(_evenly_spaced(line))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, band: float = 0.25) -> DataFrame:
@@ -58,7 +57,6 @@ def drop_widespread_lines(
     text_col: str = "text",
     site_col: str = "source",
     min_sites: int = 6,
-    min_words: int = 4,
     counts: bool = False,
 ) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` sites or more share, but for their first row.
@@ -69,11 +67,11 @@ def drop_widespread_lines(
     key_col, gone_col = free_name(docs, "line_key_id"), free_name(docs, "lines_gone")
     text, row_id = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
     split = docs.select(row_id.alias("id"), F.xxhash64(F.col(f"`{site_col}`")).alias("site"), F.explode(F.split(text, "\n")).alias("line"))
-    lines = stored(split.filter(_line_words(F.col("line")) >= min_words).select("id", "site", _line_key(F.col("line")).alias("key")).distinct(), "lines")
+    lines = stored(split.filter(_evenly_spaced(F.col("line")) != "").select("id", "site", _line_key(F.col("line")).alias("key")).distinct(), "lines")
     wide = stored(widespread_lines(lines, min_sites).select("key", "first_id"), "widespread-lines")
     gone = lines.join(wide, "key").filter(F.col("id") != F.col("first_id")).groupBy(F.col("id").alias(key_col)).agg(F.collect_set("key").alias(gone_col))
     joined = docs.join(gone, row_id == F.col(key_col), "left")
-    kept = F.filter(F.split(text, "\n"), lambda line: (_line_words(line) < min_words) | ~F.array_contains(F.col(gone_col), _line_key(line)))
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(F.col(gone_col), _line_key(line)))
     cleaned = F.when(F.col(gone_col).isNull(), text).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.size(F.split(text, "\n")) - F.size(kept), F.lit(0))
     columns = [cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]

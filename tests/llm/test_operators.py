@@ -150,7 +150,7 @@ def test_shared_lines_stay_in_their_first_row(spark):
     shared, own = "all rights reserved by us", "my very own line number"
     rows = [(i, f"{own} {i}\n{shared}\nok", f"s{i}") for i in range(8)] + [(20, None, "s1"), (21, "", None), (22, f"{shared} \n\n{own}", None)]
     found = {r["doc_id"]: r["text"] for r in drop_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=6).collect()}
-    assert found[0] == rows[0][1] and found[3] == f"{own} 3\nok" and found[20] is None and found[21] == "" and found[22] == f"\n{own}"
+    assert found[0] == rows[0][1] and found[3] == f"{own} 3" and found[20] is None and found[21] == "" and found[22] == f"\n{own}"
 
 
 def test_page_text_without_surroundings(spark):
