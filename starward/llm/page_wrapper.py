@@ -24,6 +24,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -272,23 +273,34 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, Element] = {}
+        found_on: dict[str, Counter] = {}
         for batch in batches:
             for host, source in zip(batch["host"], batch["html"]):
-                align(wrappers.setdefault(host, Element("", seen=0)), page_tree(read_blocks(source)))
-        yield pd.DataFrame({"host": list(wrappers), "tree": [json.dumps(w.to_list()) for w in wrappers.values()]}, dtype=object)
+                blocks = read_blocks(source)
+                align(wrappers.setdefault(host, Element("", seen=0)), page_tree(blocks))
+                found_on.setdefault(host, Counter()).update({b.path for b in blocks})
+        yield pd.DataFrame({"host": list(wrappers), "tree": [json.dumps(w.to_list()) for w in wrappers.values()], "found_on": [json.dumps(n) for n in found_on.values()]}, dtype=object)
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         wrapper = Element("", seen=0)
         for tree in sorted(parts["tree"]):
             align(wrapper, Element.from_list(json.loads(tree)))
-        slots = _fields(wrapper)
+        slots, n_pages = _fields(wrapper), Counter()
+        for counts in parts["found_on"]:
+            n_pages.update(json.loads(counts))
         varied = sum(f.low != f.high for f in slots.values())
-        fixed = [path for path, f in slots.items() if f.low == f.high and f.texts >= least_pages and varied]
+        fixed = [path for path, f in slots.items() if f.low == f.high and n_pages[path] >= least_pages and varied]
         inside = sum(f.chars for path, f in slots.items() if re.search(r"/(article|main)\b", path))
         return pd.DataFrame({"host": [parts["host"].iloc[0]], "expression": [wrapper.expression()], "fixed": [fixed], "article_only": [2 * inside > sum(f.chars for f in slots.values())]})
 
     source = F.coalesce(F.col(f"`{html_col}`"), F.lit(""))
-    trees = pages.select(_host(url_col).alias("host"), source.alias("html")).mapInPandas(learn, "host string, tree string")
+    rows = pages.select(_host(url_col).alias("host"), source.alias("html")).withColumn("digest", F.md5("html"))
+    # Only pages with copies are shuffled to drop those.
+    copied = stored(rows.groupBy("host", "digest").count().filter("count > 1").select(F.col("host").alias("copied_host"), F.col("digest").alias("copied_digest")), "copied-pages")
+    marked = join_small(rows, copied, (F.col("host") == F.col("copied_host")) & (F.col("digest") == F.col("copied_digest")), "left")
+    once = marked.filter("copied_host is not null").groupBy("host", "digest").agg(F.first("html").alias("html")).select("host", "html")
+    distinct = marked.filter("copied_host is null").select("host", "html").unionByName(once)
+    trees = distinct.mapInPandas(learn, "host string, tree string, found_on string")
     return trees.groupBy("host").applyInPandas(merge, "host string, expression string, fixed array<string>, article_only boolean")
 
 

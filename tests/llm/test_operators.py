@@ -167,6 +167,14 @@ def test_page_text_without_surroundings(spark):
     assert ")+" in infer_wrappers(df).filter("host = 'x.org'").first()["expression"]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<article><h1>Long title</h1><p>One</p><p>Two</p>{0}</article>"
+    cells = "<table><tr>" + "<td>same</td>" * 6 + "</tr></table>"
+    rows = [(i, "http://x.org", page.replace("{0}", "<blockquote>Said</blockquote>")) for i in range(7)] + [(8, "http://y.org", page.replace("{0}", cells))]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Long title\n\nOne\n\nTwo\n\nSaid" and found[8].count("same") == 6
+
+
 def test_classifier_on_held_out_rows(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 80) if i % 3 else " ".join(w + "$$" for w in prose(rng, 80).split()), int(i % 3 > 0)) for i in range(300)] + [(400, None, None), (401, "", 1)]
