@@ -173,13 +173,14 @@ def read_blocks(source: str) -> list[Block]:
         if tag is None:
             piece = token[0]
             if piece[0] != "<" or piece == "<":
-                if not stack[-1][2] or not text:
-                    if not text:
-                        place = next(e for e in reversed(stack) if e[0] not in INLINE)
-                        place = (*place[:2], stack[-1][2], *place[3:])
-                    text.append(piece)
-                    if stack[-1][4]:
-                        linked += len(piece)
+                if stack[-1][2] or not text:
+                    block = next(e for e in reversed(stack) if e[0] not in INLINE)
+                    if stack[-1][2] and (text or not block[2]):  # only this piece is outside the article
+                        continue
+                    place = block
+                text.append(piece)
+                if stack[-1][4]:
+                    linked += len(piece)
             continue
         tag = tag.lower()
         if token[1]:

@@ -19,7 +19,7 @@ from starward.llm.inner_product import top_inner_products
 from starward.llm.line_spread import drop_widespread_lines
 from starward.llm.mixing import mix_sources, plan_mix
 from starward.llm.near_dedup import BKTree, drop_near_duplicates, fingerprint_links, shard_masks, simhash_components, text_fingerprint
-from starward.llm.page_wrapper import extract_main_text, infer_wrappers
+from starward.llm.page_wrapper import extract_main_text, infer_wrappers, read_blocks
 from starward.llm.quality_classifier import fit_quality, quality_score
 from starward.llm.quality_rules import filter_quality, judge_quality, measure_text
 
@@ -167,6 +167,11 @@ def test_page_text_without_surroundings(spark):
     assert ")+" in infer_wrappers(df).filter("host = 'x.org'").first()["expression"]
 
 
+def test_a_marked_word_does_not_hide_its_paragraph():
+    blocks = read_blocks('<p><span class="notice">Note</span> long <i hidden>x</i>text</p><div class="ad"><b>Buy</b></div>')
+    assert [(b.text, b.outside) for b in blocks] == [("long text", False), ("Buy", True)]
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<article><h1>Long title</h1><p>One</p><p>Two</p>{0}</article>"
     cells = "<table><tr>" + "<td>same</td>" * 6 + "</tr></table>"
