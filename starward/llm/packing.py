@@ -5,7 +5,8 @@ into full windows. What is left over is taken from the longest to the shortest a
 fits tightest: a segment tree over remaining capacity finds the smallest gap that is large enough.
 
 Packing happens where the tokens are, in blocks of bounded size, so no tokens are shuffled. Pieces
-of windows that are still rather empty wait for the next block. At the end of a partition the
+of windows that are still rather empty wait for the next block; if too many wait, they are cut to
+fill windows exactly. At the end of a partition the
 emptiest windows are cut at powers of two, sizes that need no padding.
 
 Null and empty texts are packed as their end id alone. Every row is packed, repeated rows too;
@@ -164,20 +165,25 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
+def _fill(pieces: list[tuple], room: int) -> list[tuple]:
+    """Take ``room`` tokens off the end of ``pieces``, cutting the last piece taken if need be."""
+    window = []
+    while room:
+        doc, start, ids, total = pieces.pop()
+        window.append((doc, start, ids[: 4 * room], total))
+        if len(ids) > 4 * room:
+            pieces.append((doc, start + room, ids[4 * room :], total))
+        room -= min(room, len(ids) // 4)
+    return window
+
+
 def _power_cuts(pieces: list[tuple], fill: int) -> Iterator[list[tuple]]:
     """The pieces of one window, cut into windows whose sizes are powers of two."""
     pieces = pieces[::-1]
     while fill:
         room = 1 << (fill.bit_length() - 1)
         fill -= room
-        window = []
-        while room:
-            doc, start, ids, total = pieces.pop()
-            window.append((doc, start, ids[: 4 * room], total))
-            if len(ids) > 4 * room:
-                pieces.append((doc, start + room, ids[4 * room :], total))
-            room -= min(room, len(ids) // 4)
-        yield window
+        yield _fill(pieces, room)
 
 
 class Packer:
@@ -211,10 +217,11 @@ class Packer:
             else:
                 self.waiting += window
         self.tokens = sum(len(p[2]) for p in self.waiting) // 4
-        if self.tokens > self.block_tokens // 2:  # pieces that hardly fit together: let them go
-            least, self.least_fill = self.least_fill, 0.0
-            yield from self.pack(last=False)
-            self.least_fill = least
+        if self.tokens > self.block_tokens // 2:  # pieces that hardly fit together: cut them to fit
+            pieces = self.waiting[::-1]
+            for _ in range(self.tokens // self.window):
+                yield _fill(pieces, self.window)
+            self.waiting, self.tokens = pieces[::-1], self.tokens % self.window
 
 
 def pack_documents(

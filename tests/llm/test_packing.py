@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starward.llm.packing import GapTree, WordEncoder, best_fit_decreasing, pack_documents
+from starward.llm.packing import GapTree, Packer, WordEncoder, best_fit_decreasing, pack_documents
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -65,6 +65,15 @@ def test_best_fit_decreasing_fills_windows():
     assert [sum(lengths[i] for i in w) for w in windows] == [100, 100, 100]
 
 
+def test_pieces_that_do_not_pair_up_leave_no_padding():
+    packer, ids = Packer(2048, 100_000), np.arange(1100, dtype="<u4").tobytes()
+    windows = [w for doc in range(1000) for w in packer.add(doc, ids)] + list(packer.pack(last=True))
+    full = [w for w in windows if sum(len(p[2]) for p in w) == 4 * 2048]
+    assert len(full) * 2048 > 0.9 * 1000 * 1100
+    parts = sorted((doc, start, piece) for w in windows for doc, start, piece, _ in w)
+    assert b"".join(piece for _, _, piece in parts) == ids * 1000
+
+
 def test_pieces_rebuild_every_document(spark, file):
     long_text = " ".join(f"word{i}" for i in range(3000))
     rows = [(1, "a b c", "x"), (2, None, "x"), (3, "", None), (4, long_text, "y"), (4, "again", "y"), (5, "a b c", "x")]
