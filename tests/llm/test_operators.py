@@ -228,10 +228,10 @@ def test_language_model_deals_out_a_frequent_word():
 def test_language_model_keeps_every_context_apart(spark):
     # Made-up words: 40,000 contexts, each always followed by one of two words.
     rows = [(i, " ".join(f"c{j} {'left' if j % 2 else 'right'}" for j in range(i * 100, i * 100 + 100) for _ in range(3))) for i in range(400)]
-    tests = [(1000 + j, f"c{j} {word}") for j in range(0, 4000, 10) for word in ("right", "left")]
+    tests = [(1000 + j + k, f"c{j} {word} end") for j in range(0, 4000, 10) for k, word in enumerate(("right", "left"))]
     scored = lm.score_texts(spark.createDataFrame(rows + tests, "doc_id long, text string"), F.col("doc_id") >= 1000).filter("held_out").toPandas()
-    by_doc = scored.groupby("doc_id")["score"]
-    assert len(by_doc) == 400 and (by_doc.max() - by_doc.min()).min() > 0.5
+    scores = scored.set_index("doc_id")["score"]
+    assert len(scores) == 800 and all(scores[1000 + j] - scores[1001 + j] > 0.3 for j in range(0, 4000, 10))
 
 
 def test_language_model_beats_unigrams_on_held_out_texts(spark, docs):
