@@ -43,3 +43,17 @@ def free_name(df: DataFrame, name: str) -> str:
 def join_small(df: DataFrame, small: DataFrame, on: Column, how: str = "inner", most_rows: int = 50_000) -> DataFrame:
     """Join a stored table that is small as a rule: broadcast only if its row count says so."""
     return df.join(F.broadcast(small) if small.count() <= most_rows else small, on, how)
+
+
+def whole_vectors(vectors: DataFrame, vector_col: str, scale: int, shift: int = 0, out: str = "v") -> DataFrame:
+    """The rows whose vector can be used, with ``out``: its entries as whole numbers, ``floor(scale * c) + shift``.
+
+    Left out are null and empty vectors, those with null or non-finite entries, and those of another
+    length than the most common one.
+    """
+    x = F.col(f"`{vector_col}`")
+    finite = F.forall(x, lambda c: c.isNotNull() & (F.abs(c.cast("double")) < float("inf")))  # NaN is above infinity
+    whole = F.transform(x, lambda c: (F.floor(c.cast("double") * scale) + shift).cast("long"))
+    rows = vectors.filter(finite & (F.size(x) > 0)).withColumn(out, whole)
+    common = rows.groupBy(F.size(out).alias("dims")).count().orderBy(F.desc("count"), "dims").first()
+    return rows.filter(F.size(out) == (common["dims"] if common else 0))

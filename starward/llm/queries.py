@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables, each ``(spark, folder) -> DataFrame``.
 
 They run the operators of this package over whole tables with production settings. ``folder`` holds
-``documents``, ``pages``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Packing reads the
-tokenizer from the folder that the environment variable ``TOKENIZER_DIR`` names.
+``documents``, ``pages``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Packing and token
+counts read tokenizers from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.llm.archive import archive_round_trip
+from starward.llm.hard_negatives import mine_hard_negatives
 from starward.llm.inner_product import top_inner_products
 from starward.llm.language_model import score_texts
 from starward.llm.line_spread import drop_widespread_lines
@@ -22,12 +23,14 @@ from starward.llm.packing import pack_documents
 from starward.llm.page_wrapper import extract_main_text
 from starward.llm.quality_classifier import fit_quality, quality_score
 from starward.llm.quality_rules import judge_quality
+from starward.llm.token_counts import token_count
+from starward.llm.whitening import whiten
 from starward.sources.tables import read_table
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE tokenizer in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer in ``folder``, by default the byte-level BPE one in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _id_remainder(divisor: int) -> Column:
@@ -92,3 +95,30 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector."""
     return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three hard negatives for each of the five nearest positives of every fiftieth vector.
+
+    Every seventh vector's label moves on by one, so that labels and neighbourhoods don't coincide.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", moved), "vec_id % 50 = 0", positives=5, negatives=3, window=(50, 95))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every vector, one row each."""
+    done = whiten(read_table(spark, folder, "embeddings"), components=8)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    listed = done.select("vec_id", "n", "deviation", "identity_error", each)
+    first = ["vec_id", (F.col("at") + 1).alias("component"), "n", "deviation"]
+    return listed.select(*first, "c.whitened", "c.explained", "identity_error")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 2048 tokens."""
+    count = token_count(F.col("text"), tokenizer_file(name="word_bpe_49k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = read_table(spark, folder, "documents").select("doc_id", size.alias("n_bytes"), count.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
