@@ -31,7 +31,7 @@ VISIT_CHARGE_PATTERN = r"^-?\$?[0-9]+(\.[0-9]{1,4})?\z"
 # One comma-separated field under standard CSV quoting, preceded by its comma (the line gets a
 # leading comma, so every match consumes at least one character and empty fields are kept).
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*)?|[^,"][^,]*|)'
-_CSV_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
+_CSV_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 
 def _c(col: Column | str) -> Column:

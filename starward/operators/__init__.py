@@ -1,6 +1,6 @@
 """Schema-independent DataFrame operators."""
 
-from starward.operators.asof import as_of_intervals, in_force, rebuild_as_of
+from starward.operators.asof import as_of_intervals, in_force, point_in_time_join, rebuild_as_of, spans_cover
 from starward.operators.graph import connected_components, star_edges
 from starward.operators.keys import assign_surrogate_keys, bucket_numbers, sequence_numbers
 from starward.operators.merge import (
@@ -11,6 +11,7 @@ from starward.operators.merge import (
     fact_merge,
     scd1_merge,
     scd2_merge,
+    splice_snapshot,
 )
 from starward.operators.quality import duplicate_keys, null_counts, orphans, reference_orphans, split_valid
 
@@ -28,11 +29,14 @@ __all__ = [
     "in_force",
     "null_counts",
     "orphans",
+    "point_in_time_join",
     "rebuild_as_of",
     "reference_orphans",
     "scd1_merge",
     "scd2_merge",
     "sequence_numbers",
+    "spans_cover",
+    "splice_snapshot",
     "split_valid",
     "star_edges",
 ]

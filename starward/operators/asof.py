@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,10 +67,15 @@ def as_of_intervals(
     return out
 
 
+def spans_cover(load: dt.date) -> Column:
+    """Whether a row's span of loads, ``[valid_from, valid_to)``, covers ``load``."""
+    d = F.lit(load)
+    return (F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") > d))
+
+
 def in_force(intervals: DataFrame, load: dt.date) -> DataFrame:
     """Rows of an interval table in force at ``load`` (filters Parquet row groups by their stats)."""
-    d = F.lit(load)
-    return intervals.filter((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") > d)))
+    return intervals.filter(spans_cover(load))
 
 
 def rebuild_as_of(
@@ -97,3 +102,31 @@ def rebuild_as_of(
         lambda d: (d >= F.col("valid_from")) & (F.col("valid_to").isNull() | (d < F.col("valid_to"))),
     )
     return spans.select(F.explode(covered).alias(load_col), *value_cols)
+
+
+def point_in_time_join(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: str,
+    since: str,
+    out: str = "version",
+    split_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add ``out``: the latest of ``versions`` with the same ``key`` whose ``since`` isn't after ``at``.
+
+    ``out`` is a struct of the other columns of ``versions``, null where none applies. No rows are
+    dropped or repeated. Both sides are sorted together by key and time and the last version is
+    carried forward, so nothing is compared by ranges. A key with more than ``split_rows`` rows is
+    split over several groups, each with all the versions of that key.
+    """
+    hot = rows.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count(F.lit(1)) / split_rows).cast("int").alias("_parts")).filter("_parts > 1")
+    content = [c for c in versions.columns if c != key]
+    facts = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*rows.columns).alias("_row"), F.lit(None).cast(versions.select(F.struct(*content)).schema[0].dataType).alias(out))
+    known = versions.select(F.col(key).alias("_key"), F.col(since).alias("_at"), F.lit(None).cast(facts.schema["_row"].dataType).alias("_row"), F.struct(*content).alias(out))
+    parts = F.coalesce("_parts", F.lit(1))
+    facts = facts.join(hot, "_key", "left").withColumn("_part", F.pmod(F.xxhash64("_row"), parts).cast("int")).drop("_parts")
+    known = known.join(hot, "_key", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    order = Window.partitionBy("_key", "_part").orderBy("_at", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    carried = facts.unionByName(known).withColumn(out, F.last(out, ignorenulls=True).over(order))
+    return carried.filter(F.col("_row").isNotNull()).select("_row.*", out)

@@ -253,6 +253,64 @@ def scd2_merge(
     return _key_inserts(changes, [key], key_col, high_water)
 
 
+def splice_snapshot(
+    history: DataFrame,
+    source: DataFrame,
+    *,
+    key: str,
+    tracked: Sequence[str],
+    key_col: str,
+    snapshot_date: dt.date,
+    next_date: dt.date | None,
+    high_water: int,
+) -> DataFrame:
+    """Work a snapshot that arrived late into a finished Type 2 history.
+
+    ``history`` is what the snapshots loaded so far gave, ``next_date`` the earliest loaded date
+    after ``snapshot_date``, none if there is none. Only ids whose version in force on the
+    snapshot's date differs from the snapshot change: that version ends there, the snapshot's own
+    version opens, and from ``next_date`` on the history holds again. A version opened on that date
+    with the same values is merged into the new one. The result is the history of loading all
+    snapshots in date order, whatever order they arrive in; one that is already in changes nothing.
+
+    Returns every version with ``action``: ``insert``, ``close`` (ends on another date now),
+    ``delete`` or ``unchanged``. Versions that stay keep their keys.
+    """
+    d, later = F.lit(snapshot_date), F.lit(next_date).cast("date")
+    version = ["start_date", "end_date", *tracked, key_col]
+    covers = (F.col("start_date") <= d) & (F.col("end_date").isNull() | (F.col("end_date") > d))
+    then = history.filter(covers).select(key, F.struct(*version).alias("v"))
+    following = history.filter(F.col("start_date") == later).select(key, F.struct(*version).alias("w"))
+    arrived = source.select(key, F.struct(*tracked).alias("s"))
+    v, w, s = F.col("v"), F.col("w"), F.col("s")
+
+    def same(a: Column, b: Column) -> Column:
+        return a.isNotNull() & b.isNotNull() & ~any_changed([(a[c], b[c]) for c in tracked])
+
+    def made(when: Column, values: Column, start: Column, end: Column, action: str, number: Column | None = None) -> Column:
+        kept = F.lit(None).cast("bigint") if number is None else number
+        parts = [start.alias("start_date"), end.cast("date").alias("end_date"), *[values[c].alias(c) for c in tracked], kept.alias(key_col), F.lit(action).alias("action")]
+        return F.when(when, F.struct(*parts))
+
+    goes_on = v.isNotNull() & later.isNotNull() & (v["end_date"].isNull() | (v["end_date"] > later))
+    merged = same(s, w)
+    changed = then.join(arrived, key, "full_outer").join(following, key, "left").filter((v.isNotNull() | s.isNotNull()) & ~same(v, s))
+    pieces = F.array_compact(
+        F.array(
+            made(v["start_date"] < d, v, v["start_date"], d, CLOSE, v[key_col]),
+            made(v["start_date"] == d, v, d, v["end_date"], DELETE, v[key_col]),
+            made(s.isNotNull(), s, d, F.when(merged, w["end_date"]).otherwise(later), INSERT),
+            made(merged, w, later, w["end_date"], DELETE, w[key_col]),
+            made(goes_on, v, later, v["end_date"], INSERT),
+        )
+    )
+    touched = changed.select(key, F.explode(pieces).alias("p")).select(key, "p.*")
+    gone = touched.filter(F.col("action") != INSERT).select(key, "start_date")
+    rest = history.select(key, *version).join(gone, [key, "start_date"], "left_anti").withColumn("action", F.lit(UNCHANGED))
+    versions = rest.unionByName(touched).withColumn("is_current", F.col("end_date").isNull().cast("int"))
+    return _key_inserts(versions.select(key, "start_date", "end_date", "is_current", *tracked, key_col, "action"), [key, "start_date"], key_col, high_water)
+
+
 def fact_merge(
     target: DataFrame,
     source: DataFrame,

@@ -29,7 +29,8 @@ from starward.functions import (
     visit_time_ok,
     visit_timestamp,
 )
-from starward.operators import bucket_numbers, sequence_numbers
+from starward.operators import bucket_numbers, point_in_time_join, sequence_numbers
+from starward.plans.extracts import extract_clinics, extract_doctors, extract_patients, extract_procedures
 from starward.plans.operational import next_dates
 from starward.sources import Tables
 
@@ -239,6 +240,33 @@ def visit_drop_orphans(merged: DataFrame, tables: Tables) -> DataFrame:
     return _with_missing(merged, tables).select(*MERGED_COLUMNS, F.explode("_missing").alias("reference"))
 
 
+def visit_report_at_visit(visits: DataFrame, tables: Tables) -> DataFrame:
+    """Visits with the names, places and list price in force on their business date, one row each.
+
+    Patients are many, so their versions are carried forward over the sorted visits. The other
+    tables are small: each visit date is first mapped to the snapshot in force, then joined on
+    equal keys, which the planner can broadcast.
+    """
+    patients = extract_patients(tables.patient_snapshots)
+    rows = point_in_time_join(visits, patients, "patient_id", at="business_date", since="snapshot_date", out="patient")
+    for name, extract, table, columns in (
+        ("doctor", extract_doctors, "doctor_snapshots", {"full_name": "doctor_name"}),
+        ("clinic", extract_clinics, "clinic_sites", {"clinic_name": "clinic_name"}),
+        ("procedure", extract_procedures, "procedure_catalog", {"procedure_name": "procedure_name", "charge": "list_price"}),
+    ):
+        shaped = extract(getattr(tables, table))
+        dates = next_dates(shaped.select("snapshot_date").distinct(), "snapshot_date", "_until")
+        in_force = (F.col("business_date") >= F.col("snapshot_date")) & (F.col("_until").isNull() | (F.col("business_date") < F.col("_until")))
+        known = shaped.select(f"{name}_id", F.col("snapshot_date").alias("_on"), *[F.col(c).alias(alias) for c, alias in columns.items()])
+        days = visits.select("business_date").distinct().join(dates, in_force)  # few dates on both sides
+        rows = rows.join(days.select("business_date", F.col("snapshot_date").alias("_on")), "business_date", "left").join(known, [f"{name}_id", "_on"], "left").drop("_on")
+    return rows.select(
+        "visit_ts", "patient_id", F.col("patient.full_name").alias("patient_name"), F.col("patient.city").alias("patient_city"),
+        F.col("patient.state").alias("patient_state"), F.col("patient.zip_code").alias("patient_zip"), "doctor_id", "doctor_name",
+        "clinic_id", "clinic_name", "procedure_id", "procedure_name", "list_price", "charge",
+    )
+
+
 def held_visits(merged: DataFrame, tables: Tables, loads: Sequence[dt.date]) -> DataFrame:
     """Merged visits held back for an unknown id, with the load that can release them.
 

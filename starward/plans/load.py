@@ -298,9 +298,10 @@ def end_to_end_daily_run(tables: Tables, out: str) -> DataFrame:
     new_patients = spark.read.parquet(f"{out}/daily_load/patients")
     later = F.filter(F.array(*[F.lit(d) for d in LOAD_DATES]), lambda d: d >= F.col("business_date"))
     patients_in = new_patients.withColumn("snapshot_date", F.explode(later)).select(*tables.patient_snapshots.columns)
-    combined = Tables(spark, tables.root)
-    combined._cache["visit_records"] = tables.visit_records.select(*new_visits.columns).unionByName(new_visits)
-    combined._cache["patient_snapshots"] = tables.patient_snapshots.unionByName(patients_in)
+    combined = tables.with_tables(
+        visit_records=tables.visit_records.select(*new_visits.columns).unionByName(new_visits),
+        patient_snapshots=tables.patient_snapshots.unionByName(patients_in),
+    )
     wh = Warehouse(spark, combined, f"{out}/warehouse")
     status = wh.run().checkpoint(eager=True)
     folder = reports.export_reports(

@@ -359,7 +359,8 @@ def changed_rows(wh: Warehouse, loads: Sequence[dt.date]) -> DataFrame:
         if step == "dim_dates":
             continue
         action = F.when(F.col("action") == CLOSE, UPDATE).otherwise(F.col("action"))
-        rows = wh.changes(step).filter(F.col("load_date").isin(list(loads)) & action.isin(INSERT, UPDATE, DELETE))
+        changed = [wh.changes_at(step, load, unchanged=False) for load in loads]
+        rows = reduce(DataFrame.unionByName, changed).filter(action.isin(INSERT, UPDATE, DELETE))
         charge = F.col("charge") if step == "fact_visits" else F.lit(None)
         parts.append(rows.select(F.col("load_date").alias("run_date"), F.lit(step).alias("step"), F.col(id_col).cast("bigint").alias("id"), action.alias("action"), charge.cast("decimal(19,4)").alias("charge")))
     return reduce(DataFrame.unionByName, parts)

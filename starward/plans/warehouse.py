@@ -2,8 +2,9 @@
 
 A :class:`Warehouse` owns one folder. Each step of each load writes its change set to a new folder
 ``<root>/<step>/load_date=<d>/run=<r>/``; the table after the load is the change set without its
-deletes, so every dimension and fact snapshot stays readable per load. A change set counts once
-``<root>/_published/`` names its run, so a half-written one is never read. Key high-water marks are
+deletes, so every dimension and fact snapshot stays readable per load. The visit fact, the largest
+table, only stores what changed: its snapshot is the last complete change set with the later changes
+on top. A change set counts once ``<root>/_published/`` names its run, so a half-written one is never read. Key high-water marks are
 appended to ``<root>/_keys/`` before that and never decrease, so a key is never given twice even
 after the row holding the largest key is deleted. Every step appends one row to ``<root>/etl_log/``.
 
@@ -11,17 +12,23 @@ Loads run in date order and steps run dimensions first, so the facts join dimens
 written. A load reads the snapshots taken on its date; one that is missing fails its step, unless
 ``between_snapshots`` lets loads read the latest one before. A failing step is logged with status -1 and stops the rest of its load: no later step is published. Running a load again on
 the same inputs leaves every table as it was (the merges are idempotent); only the log grows.
+
+Every run is published with fingerprints of what it read: source tables and dimensions. They tell
+which steps are out of date, so ``repeat_load`` runs just those, and whether the visit fact may be
+brought up to date from the visits that changed, or must be compared as a whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starward.functions import date_key, full_date_name, month_id, month_name
-from starward.operators import fact_merge, scd1_merge, scd2_merge
+from starward.operators import fact_merge, scd1_merge, scd2_merge, splice_snapshot
 from starward.operators.merge import CLOSE, DELETE, INSERT, KEPT, UNCHANGED, UPDATE
 from starward.plans.extracts import (
     extract_clinics,
@@ -39,7 +46,7 @@ from starward.plans.extracts import (
     extract_shifts,
     snapshot_on,
 )
-from starward.operators import in_force
+from starward.operators import in_force, spans_cover
 from starward.plans.operational import doctor_shift_intervals, missing_parents, visit_intervals
 from starward.plans.schedule import CALENDAR_END, CALENDAR_START, LOAD_DATES
 from starward.session import has_table
@@ -63,6 +70,30 @@ PHASES = (
     ("fact_doctor_shifts", "fact_visits"),
 )
 
+#: Source tables each step reads. Type 1 dimensions keep ids that operational records still name.
+STEP_TABLES = {
+    "dim_dates": (),
+    "dim_clinics": ("clinic_sites", "visit_records", "doctor_shift_records"),
+    "dim_doctors": ("doctor_snapshots", "visit_records", "doctor_shift_records"),
+    "dim_shifts": ("shift_types", "doctor_shift_records"),
+    "dim_procedures": ("procedure_catalog", "visit_records"),
+    "dim_patients": ("patient_snapshots",),
+    "fact_doctor_shifts": ("doctor_shift_records", "shift_types"),
+    "fact_visits": ("visit_records",),
+}
+
+#: Dimensions each fact reads, with the id that its records name.
+STEP_DIMENSIONS = {
+    "fact_doctor_shifts": {"dim_clinics": "clinic_id", "dim_doctors": "doctor_id", "dim_shifts": "shift_id"},
+    "fact_visits": {"dim_clinics": "clinic_id", "dim_patients": "patient_id", "dim_doctors": "doctor_id", "dim_procedures": "procedure_id"},
+}
+
+#: All source tables of the warehouse.
+SOURCE_TABLES = tuple(sorted({table for tables in STEP_TABLES.values() for table in tables}))
+
+#: Change sets a fact snapshot may consist of before the next load writes a complete one.
+MOST_PARTS = 30
+
 #: Log message of each step when it succeeds.
 SUCCESS_MESSAGES = {
     "dim_dates": "calendar loaded",
@@ -97,6 +128,19 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class Run:
+    """A published change set of a step: how to read the table after it, and what it was made from."""
+
+    name: str
+    parts: tuple[str, ...]  # folders: a complete change set, then the changes on top of it
+    inputs: dict[str, str]  # fingerprint of each source table, newest folder of each dimension
+    rows: int  # rows of the table after it
+
+
+PUBLISHED = "step string, load_date date, run string, parts array<string>, inputs map<string,string>, rows bigint, published_at bigint"
+
+
 @dataclass(frozen=True)
 class Type1Dimension:
     """A Type 1 dimension: its extract, id, compared columns, key and which records use it."""
@@ -187,12 +231,14 @@ class Warehouse:
     ):
         self.spark = spark
         self.tables = tables
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/")  # runs name their folders in full, so it can't be moved
         self.loads = sorted(loads)
         self.calendar = calendar
         self.patient_mode = patient_mode
         self.between_snapshots = between_snapshots
-        self._runs: dict[str, dict[dt.date, str]] = {}  # published run of each step and load
+        self._runs: dict[str, dict[dt.date, Run]] = {}  # published run of each step and load
+        self._operational = f"{self.root}/_operational"
+        self._in_force: dict[dt.date, str] = {}  # digest of the visits in force at each load
         self._snapshots: dict[str, list[dt.date]] = {}
         self._ops_ready = False
         self._next_log_id: int | None = None
@@ -210,8 +256,9 @@ class Warehouse:
         """
         if has_table(self.spark, f"{self.root}/_published"):
             published = self.spark.read.parquet(f"{self.root}/_published")
-            for step, load, run in published.groupBy("step", "load_date").agg(F.max("run")).collect():
-                self._runs.setdefault(step, {})[load] = run
+            run = F.struct("run", "parts", "inputs", "rows")
+            for step, load, newest in published.groupBy("step", "load_date").agg(F.max_by(run, "published_at")).collect():
+                self._runs.setdefault(step, {})[load] = Run(newest["run"], tuple(newest["parts"]), newest["inputs"], newest["rows"])
         for step in [*TYPE1_DIMENSIONS, "dim_patients"]:
             if has_table(self.spark, f"{self.root}/_keys/{step}"):
                 self._hw[step] = self.spark.read.parquet(f"{self.root}/_keys/{step}").agg(F.max("high_water")).first()[0]
@@ -219,20 +266,55 @@ class Warehouse:
             top = self.spark.read.parquet(f"{self.root}/etl_log").agg(F.max("log_id")).first()[0]
             self._next_log_id = int(top) + 1 if top is not None else None
 
+    def branch(self, tables: Tables, root: str) -> "Warehouse":
+        """A warehouse that starts as this one is now, but reads ``tables`` and writes to ``root``.
+
+        Nothing is copied and this warehouse never changes, so a load can be tried out on other inputs.
+        """
+        twin = Warehouse(self.spark, tables, root, self.loads, self.calendar, self.patient_mode, between_snapshots=self.between_snapshots)
+        twin._runs = {step: dict(runs) for step, runs in self._runs.items()}
+        twin._hw = dict(self._hw)
+        if self._ops_ready and all(tables.fingerprint(t) == self.tables.fingerprint(t) for t in ("visit_records", "doctor_shift_records")):
+            twin._operational, twin._in_force, twin._ops_ready = self._operational, self._in_force, True
+        return twin
+
     # ----------------------------------------------------------------- storage
     def _path(self, step: str) -> str:
         return f"{self.root}/{step}"
 
-    def _part(self, step: str, load: dt.date, run: str | None = None) -> str:
-        return f"{self._path(step)}/load_date={load.isoformat()}/run={run or self._runs[step][load]}"
+    def _latest(self, step: str, load: dt.date | None = None) -> tuple[dt.date, Run] | None:
+        """The latest published load of a step at or before ``load``, with its run."""
+        done = [d for d in self._runs.get(step, {}) if load is None or d <= load]
+        return (max(done), self._runs[step][max(done)]) if done else None
+
+    def _assemble(self, parts: Sequence[str]) -> DataFrame:
+        """The rows left after the change sets in ``parts``, the first of which is complete."""
+        first = self.spark.read.parquet(parts[0])
+        if "action" in first.columns:
+            first = first.filter(F.col("action") != DELETE).drop("action")
+        if len(parts) == 1:
+            return first.drop("_written")
+        # Changes touch few rows: the last one of each visit replaces whatever came before.
+        later = self.spark.read.parquet(*parts[1:])
+        row = F.struct("_written", (F.col("action") != DELETE).alias("live"), *[c for c in first.columns if c != "_written"])
+        last = later.groupBy(F.col("visit_id").alias("_id")).agg(F.max(row).alias("r"))
+        kept = first.join(last, F.col("visit_id") == F.col("_id"), "left_anti")
+        return kept.unionByName(last.filter("r.live").select("r.*").drop("live")).drop("_written")
 
     def changes(self, step: str) -> DataFrame:
         """Change sets of a step for every load run so far, with ``load_date``."""
-        parts = [self._part(step, load) for load in self._runs[step]]
-        return self.spark.read.option("basePath", self._path(step)).parquet(*parts).drop("run")
-
-    def changes_at(self, step: str, load: dt.date) -> DataFrame:
-        return self.spark.read.parquet(self._part(step, load)).withColumn("load_date", F.lit(load))
+        return reduce(DataFrame.unionByName, [self.changes_at(step, load) for load in sorted(self._runs[step])])
+
+    def changes_at(self, step: str, load: dt.date, unchanged: bool = True) -> DataFrame:
+        """The change set of one load; without ``unchanged`` rows a fact's earlier state isn't read."""
+        *before, last = self._runs[step][load].parts
+        rows = self.spark.read.parquet(last)
+        if before and unchanged:
+            rest = self._assemble(before).join(rows.select("visit_id"), "visit_id", "left_anti")
+            rows = rows.drop("_written").unionByName(rest.withColumn("action", F.lit(UNCHANGED)))
+        elif not unchanged:
+            rows = rows.filter(~F.col("action").isin(UNCHANGED, KEPT))
+        return rows.drop("_written").withColumn("load_date", F.lit(load))
 
     def has_loaded(self, load: dt.date) -> bool:
         """Whether every step of ``load`` succeeded."""
@@ -240,13 +322,8 @@ class Warehouse:
 
     def state(self, step: str, load: dt.date | None = None) -> DataFrame:
         """The table after the latest load at or before ``load`` (empty before the first)."""
-        done = [d for d in self._runs.get(step, {}) if load is None or d <= load]
-        if not done:
-            return self._empty(step)
-        df = self.spark.read.parquet(self._part(step, max(done)))
-        if "action" in df.columns:
-            df = df.filter(F.col("action") != DELETE).drop("action")
-        return df
+        latest = self._latest(step, load)
+        return self._assemble(latest[1].parts) if latest else self._empty(step)
 
     def _empty(self, step: str) -> DataFrame:
         if step in TYPE1_DIMENSIONS:
@@ -268,10 +345,12 @@ class Warehouse:
             )
         return self.spark.createDataFrame([], schema)
 
-    def _publish(self, written: list[tuple[str, dt.date, str]]) -> None:
+    def _publish(self, written: list[tuple[str, dt.date, Run]]) -> None:
         """Make written change sets the current ones of their step and load, all at once."""
         if written:
-            rows = self.spark.createDataFrame(written, "step string, load_date date, run string")
+            at = time.time_ns()
+            listed = [(step, load, run.name, list(run.parts), run.inputs, run.rows, at) for step, load, run in written]
+            rows = self.spark.createDataFrame(listed, PUBLISHED)
             with self._append_lock:  # facts of one load and dimensions of the next may end together
                 rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
         for step, load, run in written:
@@ -301,12 +380,20 @@ class Warehouse:
         """
         loads = sorted({*self.loads, *(d for done in self._runs.values() for d in done)})
         visit_intervals(self.tables.visit_records, loads).write.mode("overwrite").parquet(
-            f"{self.root}/_operational/visits"
+            f"{self._operational}/visits"
         )
         doctor_shift_intervals(self.tables.doctor_shift_records, loads).write.mode("overwrite").parquet(
-            f"{self.root}/_operational/doctor_shifts"
+            f"{self._operational}/doctor_shifts"
         )
         self._write_used_ids()
+        self._in_force = self._digests(sorted({*self.loads, *(max(done) for done in self._runs.values() if done)}))
+
+    def _digests(self, loads: Sequence[dt.date]) -> dict[dt.date, str]:
+        """A digest of the visits in force at each of ``loads``, in one pass without a shuffle."""
+        visits = self.spark.read.parquet(f"{self._operational}/visits")
+        row = F.xxhash64(*[c for c in visits.columns if c not in ("valid_from", "valid_to")]).cast("decimal(38,0)")
+        totals = visits.agg(*[F.struct(F.count_if(spans_cover(d)), F.sum(F.when(spans_cover(d), row))) for d in loads]).first()
+        return {load: f"{count} visits {total}" for load, (count, total) in zip(loads, totals)}
 
     def _write_used_ids(self) -> None:
         """Spans of loads in which operational records name each dimension id, computed once.
@@ -318,7 +405,7 @@ class Warehouse:
         parts = []
         for source, flag in (("visits", "used_by_visits"), ("doctor_shifts", "used_by_shifts")):
             refs = [(spec.entity, spec.id_col) for spec in TYPE1_DIMENSIONS.values() if getattr(spec, flag)]
-            table = self.spark.read.parquet(f"{self.root}/_operational/{source}")
+            table = self.spark.read.parquet(f"{self._operational}/{source}")
             pairs = F.array(*[F.struct(F.lit(e).alias("entity"), F.col(c).cast("bigint").alias("id")) for e, c in refs])
             parts.append(
                 table.select("valid_from", "valid_to", F.explode(pairs).alias("_r")).select(
@@ -326,15 +413,15 @@ class Warehouse:
                 )
             )
         used = parts[0].unionByName(parts[1]).filter(F.col("id").isNotNull()).distinct()
-        used.write.mode("overwrite").partitionBy("entity").parquet(f"{self.root}/_operational/used_ids")
+        used.write.mode("overwrite").partitionBy("entity").parquet(f"{self._operational}/used_ids")
 
     def visit_intervals(self) -> DataFrame:
         self._prepare_operational()
-        return self.spark.read.parquet(f"{self.root}/_operational/visits")
+        return self.spark.read.parquet(f"{self._operational}/visits")
 
     def doctor_shift_intervals(self) -> DataFrame:
         self._prepare_operational()
-        return self.spark.read.parquet(f"{self.root}/_operational/doctor_shifts")
+        return self.spark.read.parquet(f"{self._operational}/doctor_shifts")
 
     def visits_at(self, load: dt.date) -> DataFrame:
         return in_force(self.visit_intervals(), load).drop("valid_from", "valid_to")
@@ -345,7 +432,7 @@ class Warehouse:
     def used_ids(self, spec: Type1Dimension, load: dt.date) -> DataFrame:
         """Ids of the dimension that operational records in force at ``load`` still name."""
         self._prepare_operational()
-        used = self.spark.read.parquet(f"{self.root}/_operational/used_ids").filter(F.col("entity") == spec.entity)
+        used = self.spark.read.parquet(f"{self._operational}/used_ids").filter(F.col("entity") == spec.entity)
         return in_force(used, load).select(F.col("id").alias(spec.id_col))
 
     # ------------------------------------------------------------------- steps
@@ -410,14 +497,46 @@ class Warehouse:
             check_duplicates=False,
         )
 
-    def visit_lookup(self, load: dt.date) -> DataFrame:
-        """Visits in force at ``load`` resolved to the dimension keys after that load.
+    def load_late_patients(self, snapshot_date: dt.date) -> DataFrame:
+        """Work a patient snapshot that arrived after later ones into the history; returns the versions it changed.
+
+        The corrected history becomes the patient dimension after the latest load, so its facts are
+        out of date until ``repeat_load`` binds them to the right versions.
+        """
+        load, latest = self._latest("dim_patients")
+        late = self._runs.setdefault("late_patients", {})
+        after = [d for d in (*self._runs["dim_patients"], *late) if d > snapshot_date]
+        changes = splice_snapshot(
+            self.state("dim_patients"),
+            snapshot_on(extract_patients(self.tables.patient_snapshots), snapshot_date),
+            key="patient_id",
+            tracked=list(PATIENT_TRACKED),
+            key_col="patient_key",
+            snapshot_date=snapshot_date,
+            next_date=min(after, default=None),
+            high_water=self._hw.get("dim_patients", 0),
+        )
+        name = f"r{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._path('dim_patients')}/load_date={load.isoformat()}/run={name}"
+        changes.write.parquet(path)
+        written = self.spark.read.parquet(path)
+        rows, top = written.agg(F.count_if(F.col("action") != DELETE), F.max("patient_key")).first()
+        self._record_high_water("dim_patients", load, top)
+        run = Run(name, (path,), latest.inputs, rows)
+        self._publish([("dim_patients", load, run), ("late_patients", snapshot_date, run)])
+        self._log_many([("dim_patients", f"late snapshot of {snapshot_date} loaded")])
+        return written.filter(F.col("action") != UNCHANGED)
+
+    def visit_lookup(self, load: dt.date, only: DataFrame | None = None) -> DataFrame:
+        """Visits in force at ``load``, or ``only`` those with given ids, resolved to the dimension keys after that load.
 
         Inner joins drop a visit that misses any dimension (a null doctor included). The patient
         is bound to its current version. Dimensions come from written snapshots, so the planner
         knows their sizes and broadcasts the small ones.
         """
         visits = self.visits_at(load)
+        if only is not None:
+            visits = visits.join(only, "visit_id", "left_semi")
         clinics = self.state("dim_clinics", load).select("clinic_id", "clinic_key")
         doctors = self.state("dim_doctors", load).select("doctor_id", "doctor_key")
         procedures = self.state("dim_procedures", load).select("procedure_id", "procedure_key")
@@ -474,15 +593,58 @@ class Warehouse:
             )
         )
 
-    def _step_fact_visits(self, load: dt.date) -> DataFrame:
-        return fact_merge(
-            self.state("fact_visits", load),
-            self.visit_lookup(load),
+    def _keys(self, dimension: str, folder: str | None, load: dt.date) -> DataFrame:
+        """``id`` and ``key`` of a dimension's current rows, from one of its folders or after ``load``."""
+        rows = self._assemble([folder]) if folder else self.state(dimension, load)
+        if dimension == "dim_patients":
+            rows = rows.filter(F.col("is_current") == 1)
+        id_col = STEP_DIMENSIONS["fact_visits"][dimension]
+        return rows.select(F.col(id_col).alias("id"), F.col(id_col.replace("_id", "_key")).alias("key"))
+
+    def _touched_visits(self, since: dt.date, before: Run, load: dt.date) -> DataFrame:
+        """Ids of the visits that can differ between the fact after run ``before`` of load ``since`` and after ``load``.
+
+        Those with another version in force, and those naming an id whose dimension key came, went
+        or changed. Dimensions are small next to the visits, so only narrow columns of the visits are read.
+        """
+        spans = self.visit_intervals()
+        touched = [spans.filter(spans_cover(since) != spans_cover(load)).select("visit_id")]
+        for dimension, id_col in STEP_DIMENSIONS["fact_visits"].items():
+            folder = before.inputs[dimension]
+            if folder == self._latest(dimension, load)[1].parts[-1]:
+                continue
+            old, new = self._keys(dimension, folder, load), self._keys(dimension, None, load)
+            moved = old.join(new, ["id", "key"], "left_anti").unionByName(new.join(old, ["id", "key"], "left_anti")).select(F.col("id").alias(id_col))
+            touched.append(in_force(spans, load).select("visit_id", id_col).join(moved, id_col, "left_semi").select("visit_id"))
+        return reduce(DataFrame.unionByName, touched).distinct()
+
+    def _step_fact_visits(self, load: dt.date, run: str) -> tuple[DataFrame, tuple[str, ...]]:
+        """The visit fact's change set and the parts it goes on top of, none if it is complete.
+
+        As long as the visits behind the stored fact are still the same, only those touched since
+        are looked up and compared. Otherwise the whole fact is, since any of it may be wrong.
+        """
+        fact, touched, base = self.state("fact_visits", load), None, ()
+        latest = self._latest("fact_visits", load)
+        self._prepare_operational()
+        if latest and len(latest[1].parts) < MOST_PARTS:
+            since, before = latest
+            base = before.parts
+            if before.inputs["visits in force"] == self._in_force.get(since):
+                path = f"{self.root}/_touched/load_date={load.isoformat()}/run={run}"
+                self._touched_visits(since, before, load).write.parquet(path)
+                touched = self.spark.read.schema("visit_id bigint").parquet(path)
+                fact = fact.join(touched, "visit_id", "left_semi")
+        changes = fact_merge(
+            fact,
+            self.visit_lookup(load, touched),
             match_keys=FACT_VISIT_KEYS,
             compared=["date_key", "charge"],
             payload=FACT_VISIT_PAYLOAD,
             load_date=load,
         )
+        changes = changes.withColumn("_written", F.lit(time.time_ns()))
+        return (changes.filter(F.col("action") != UNCHANGED) if base else changes), base
 
     def _step_fact_shifts(self, load: dt.date) -> DataFrame:
         return fact_merge(
@@ -511,8 +673,50 @@ class Warehouse:
         return self.tables.etl_log.unionByName(self.spark.read.parquet(f"{self.root}/etl_log"))
 
     # --------------------------------------------------------------------- run
-    def _run_step(self, step: str, load: dt.date) -> tuple[tuple, str | None]:
-        """Write the step's change set; returns its status row and its run, or none if a rerun changed nothing."""
+    def _inputs(self, step: str, load: dt.date) -> dict[str, str]:
+        """What a step reads now: a fingerprint of each source table and the newest folder of each dimension."""
+        read = {table: self.tables.fingerprint(table) for table in STEP_TABLES[step]}
+        if step == "dim_dates":
+            read["calendar"] = f"{self.calendar[0]} to {self.calendar[1]}"
+        for dimension in STEP_DIMENSIONS.get(step, ()):
+            latest = self._latest(dimension, load)
+            read[dimension] = latest[1].parts[-1] if latest else ""
+        return read
+
+    def outdated(self, load: dt.date) -> list[str]:
+        """Steps whose source tables or dimensions changed since ``load`` ran, or that never ran for it."""
+        runs = {step: self._runs.get(step, {}).get(load) for step in STEPS}
+        return [step for step, run in runs.items() if run is None or any(run.inputs.get(k) != v for k, v in self._inputs(step, load).items())]
+
+    def repeat_load(self, load: dt.date) -> list[tuple]:
+        """Run the steps of ``load`` that are out of date and return their status rows.
+
+        Facts are looked at once the dimensions are done, so a dimension that ran without a change
+        starts none. Every table ends as if all steps had run.
+        """
+        rows = self._run_phase([step for step in PHASES[0] if step in self.outdated(load)], load)
+        if any(row[2] != 1 for row in rows):
+            return rows
+        return rows + self._run_facts([step for step in PHASES[1] if step in self.outdated(load)], load)
+
+    def repeat_report(self, load: dt.date) -> DataFrame:
+        """Repeat a load and return one row per step: whether it ``ran`` and what it changed.
+
+        The steps known to be out of date beforehand are logged as a warning; facts may join them
+        when a dimension changes.
+        """
+        if stale := self.outdated(load):
+            logging.getLogger(__name__).warning("the warehouse is out of date until %s is repeated: %s", load, ", ".join(stale))
+        ran = {row[1]: row for row in self.repeat_load(load)}
+        if failed := [step for step, row in ran.items() if row[2] != 1]:
+            raise RuntimeError(f"repeating {load} failed at {', '.join(failed)}; see its log")
+        rows = [(step, step in ran, *(ran[step][3:6] if step in ran else (0, 0, 0))) for step in STEPS]
+        return self.spark.createDataFrame(rows, "step string, ran boolean, inserted bigint, updated bigint, deleted bigint")
+
+    def _run_step(self, step: str, load: dt.date) -> tuple[tuple, Run]:
+        """Write the step's change set; returns its status row and the run that is current from now on."""
+        name = f"r{time.time_ns()}-{uuid.uuid4().hex[:8]}"  # sorts by time
+        inputs, base = self._inputs(step, load), ()
         if step == "dim_dates":
             changes = self._step_dates(load)
         elif step in TYPE1_DIMENSIONS:
@@ -520,7 +724,8 @@ class Warehouse:
         elif step == "dim_patients":
             changes = self._step_patients(load)
         elif step == "fact_visits":
-            changes = self._step_fact_visits(load)
+            changes, base = self._step_fact_visits(load, name)
+            inputs["visits in force"] = self._in_force.get(load, "")
         elif step == "fact_doctor_shifts":
             changes = self._step_fact_shifts(load)
         else:
@@ -538,16 +743,20 @@ class Warehouse:
             F.count_if((action == UNCHANGED) | (action == KEPT)).alias("unchanged"),
             (F.max(key_col) if keyed else F.lit(None).cast("bigint")).alias("top"),
         )
-        run = f"r{time.time_ns()}-{uuid.uuid4().hex[:8]}"  # sorts by time
-        changes.drop("load_date").write.parquet(self._part(step, load, run))
+        path = f"{self._path(step)}/load_date={load.isoformat()}/run={name}"
+        changes.drop("load_date").write.parquet(path)
         m = observation.get
         if keyed:
             self._record_high_water(step, load, m["top"])
-        changed = m["inserted"] or m["updated"] or m["deleted"]
-        row = (load, step, 1, m["inserted"], m["updated"], m["deleted"], m["unchanged"])
-        return row, run if changed or load not in self._runs.get(step, {}) else None
-
-    def _run_caught(self, step: str, load: dt.date) -> tuple[tuple, str | None, str]:
+        latest = self._latest(step, load)
+        unchanged = latest[1].rows - m["updated"] - m["deleted"] if base else m["unchanged"]
+        run = Run(name, (*base, path), inputs, m["inserted"] + m["updated"] + unchanged)
+        if latest and latest[0] == load and not (m["inserted"] or m["updated"] or m["deleted"]):
+            # Nothing changed, so the earlier change set stays; only what it was checked against is new.
+            run = Run(latest[1].name, latest[1].parts, inputs, latest[1].rows)
+        return (load, step, 1, m["inserted"], m["updated"], m["deleted"], unchanged), run
+
+    def _run_caught(self, step: str, load: dt.date) -> tuple[tuple, Run | None, str]:
         try:
             return *self._run_step(step, load), SUCCESS_MESSAGES[step]
         except Exception as exc:
@@ -572,6 +781,8 @@ class Warehouse:
         """
         if not phase:
             return []
+        for table in SOURCE_TABLES:  # once, before the threads ask for them
+            self.tables.fingerprint(table)
         with ThreadPoolExecutor(max_workers=len(phase)) as pool:
             outcomes = list(pool.map(lambda step: self._run_caught(step, load), phase))
         good = list(takewhile(lambda outcome: outcome[0][2] == 1, outcomes))

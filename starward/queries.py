@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starward.plans import audit, drops, extracts, load, operational, reports
 from starward.plans.schedule import LAST_LOAD, LOAD_DATES, NIGHTS
-from starward.plans.warehouse import STATUS_SCHEMA, TYPE1_DIMENSIONS, Warehouse
+from starward.plans.warehouse import SOURCE_TABLES, STATUS_SCHEMA, TYPE1_DIMENSIONS, Warehouse
 from starward.session import ensure_checkpoint_dir, scratch_path
 from starward.sources import Tables
 
@@ -36,19 +36,39 @@ def _refuse_failures(status: DataFrame) -> None:
         raise RuntimeError(f"the warehouse refresh failed at {', '.join(failed)}; see its log")
 
 
-def _warehouse(spark: SparkSession, root: str, patient_mode: str = "current") -> Warehouse:
-    """A warehouse refreshed over every load from the tables under ``root``.
+def _register(wh: Warehouse, status: DataFrame) -> Warehouse:
+    """Let later reports read a warehouse, if every step of its refresh succeeded; otherwise fail."""
+    _refuse_failures(status)
+    _REFRESHED[(wh.spark.sparkContext.applicationId, wh.tables.root.rstrip("/"), wh.patient_mode)] = wh
+    return wh
+
+
+def current_warehouse(spark: SparkSession, root: str, patient_mode: str = "current") -> Warehouse:
+    """A warehouse refreshed over every load from the tables under ``root``, as they are now.
 
     Reports read the warehouse a refresh wrote, so within one application a completed refresh of
-    the same input folder is reused; ``warehouse_refresh`` always builds a new one.
+    the same input folder is reused, unless a table has changed since. ``warehouse_refresh`` always
+    builds a new one.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), patient_mode)
-    wh = _REFRESHED.get(key)
-    if wh is None:
-        wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "warehouse"), patient_mode=patient_mode)
-        _refuse_failures(wh.run())
-        _REFRESHED[key] = wh
-    return wh
+    tables = _tables(spark, root)
+    wh = _REFRESHED.get((spark.sparkContext.applicationId, root.rstrip("/"), patient_mode))
+    if wh and all(tables.fingerprint(table) == wh.tables.fingerprint(table) for table in SOURCE_TABLES):
+        return wh
+    wh = Warehouse(spark, tables, scratch_path(spark, "warehouse"), patient_mode=patient_mode)
+    return _register(wh, wh.run())
+
+
+def use_warehouse(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Keep a lasting warehouse in ``folder`` and let all reports on ``root`` read it; returns what ran.
+
+    The first call builds it. A later one runs missing loads and repeats those steps of the last
+    load whose source tables or dimensions have changed.
+    """
+    wh = Warehouse(spark, _tables(spark, root), folder, resume=True)
+    missing = [load for load in wh.loads if not wh.has_loaded(load)]
+    status = wh.run(loads=missing) if missing else spark.createDataFrame(wh.repeat_load(wh.loads[-1]), STATUS_SCHEMA)
+    _register(wh, status)
+    return status
 
 
 # --------------------------------------------------------------------------- extracts
@@ -130,7 +150,7 @@ _PATIENT_COLUMNS = ["patient_id", "start_date", "end_date", "is_current", "full_
 
 
 def _type1(spark, root, step):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     cols = _TYPE1_COLUMNS[step]
     key_col = cols[-1]
     live = F.col("action") != "delete"
@@ -154,17 +174,17 @@ def scd1_shifts(spark, root):
 
 
 def scd2_patients(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return wh.state("dim_patients", LAST_LOAD).select(*_PATIENT_COLUMNS)
 
 
 def scd2_patients_reference_mode(spark, root):
-    wh = _warehouse(spark, root, patient_mode="reference")
+    wh = current_warehouse(spark, root, patient_mode="reference")
     return wh.state("dim_patients", LAST_LOAD).select(*_PATIENT_COLUMNS)
 
 
 def current_patients(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return (
         wh.state("dim_patients", LAST_LOAD)
         .filter(F.col("is_current") == 1)
@@ -173,7 +193,7 @@ def current_patients(spark, root):
 
 
 def surrogate_keys(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     parts = []
     for step, spec in TYPE1_DIMENSIONS.items():
         parts.append(
@@ -204,7 +224,7 @@ def surrogate_keys(spark, root):
 
 def dimension_delete_guard(spark, root):
     steps = ["dim_clinics", "dim_doctors", "dim_procedures"]
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     out = None
     for step in steps:
         spec = TYPE1_DIMENSIONS[step]
@@ -238,13 +258,13 @@ def _use_counts(kept: DataFrame, intervals: DataFrame, id_col: str, name: str) -
 
 
 def patient_moves(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return reports.patient_moves(wh.state("dim_patients", LAST_LOAD))
 
 
 # ------------------------------------------------------------------------------ facts
 def fact_visits_lookup(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return wh.changes("fact_visits").filter(F.col("action") != "delete").select(
         "load_date", "visit_id", "date_key", "clinic_id", "patient_id", "patient_version_start", "doctor_id",
         "procedure_id", "charge", "clinic_key", "patient_key", "doctor_key", "procedure_key",
@@ -252,7 +272,7 @@ def fact_visits_lookup(spark, root):
 
 
 def fact_doctor_shifts_lookup(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return wh.changes("fact_doctor_shifts").filter(F.col("action") != "delete").select(
         "load_date", "doctors_shift_id", "shift_date_key", "clinic_id", "shift_id", "doctor_id", "hours_worked",
         "clinic_key", "shift_key", "doctor_key",
@@ -260,7 +280,7 @@ def fact_doctor_shifts_lookup(spark, root):
 
 
 def fact_visits_sync(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return wh.changes("fact_visits").select(
         "load_date", "visit_id", "action", "date_key", "clinic_id", "patient_id", "patient_version_start",
         "doctor_id", "procedure_id", "charge",
@@ -268,48 +288,57 @@ def fact_visits_sync(spark, root):
 
 
 def fact_doctor_shifts_sync(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return wh.changes("fact_doctor_shifts").select(
         "load_date", "doctors_shift_id", "action", "shift_date_key", "clinic_id", "shift_id", "doctor_id", "hours_worked",
     )
 
 
 def warehouse_refresh(spark, root):
+    """Build a new warehouse over all loads; returns one status row per load and step."""
     wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "warehouse"))
-    status = wh.run().checkpoint(eager=True)
-    _REFRESHED[(spark.sparkContext.applicationId, root.rstrip("/"), "current")] = wh
+    status = wh.run()
+    _register(wh, status)
     return status
 
 
 def warehouse_rerun(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return spark.createDataFrame(wh.run_load(LAST_LOAD), STATUS_SCHEMA)
 
 
 def nightly_refresh(spark, root, nights: Sequence[dt.date] = NIGHTS):
     """Continue a stored warehouse night by night; returns the rows each night changed."""
     tables, folder = _tables(spark, root), scratch_path(spark, "nightly")
-    runs = [Warehouse(spark, tables, folder, loads=[d for d in LOAD_DATES if d < nights[0]]).run()]
+    _refuse_failures(Warehouse(spark, tables, folder, loads=[d for d in LOAD_DATES if d < nights[0]]).run())
     nightly = Warehouse(spark, tables, folder, loads=nights, resume=True, between_snapshots=True)
-    runs.append(nightly.run())
-    _refuse_failures(runs[0].unionByName(runs[1]))
+    _refuse_failures(nightly.run())
     return reports.changed_rows(nightly, nights)
 
 
+def late_snapshot_load(spark, root, late: dt.date = LOAD_DATES[1]):
+    """Load the patient snapshot of ``late`` after all others; returns the versions it changed in the history."""
+    wh = Warehouse(spark, _tables(spark, root), scratch_path(spark, "late_snapshot"), loads=[d for d in LOAD_DATES if d != late])
+    _refuse_failures(wh.run(steps=["dim_patients"]))
+    changes = wh.load_late_patients(late)
+    action = F.when(F.col("action") == "close", "update").otherwise(F.col("action"))
+    return changes.select("patient_id", "start_date", action.alias("action"), *_PATIENT_COLUMNS[2:-1])
+
+
 # ---------------------------------------------------------------------------- reports
 def warehouse_snapshot_at(spark, root, load_date: dt.date = LOAD_DATES[2]):
     """Every dimension and fact row as it stood after one load."""
-    return reports.warehouse_snapshot_at(_warehouse(spark, root), load_date)
+    return reports.warehouse_snapshot_at(current_warehouse(spark, root), load_date)
 
 
 def report_restatement(spark, root):
     """Clinic months that a later load changed after they had been reported."""
-    return reports.report_restatement(_warehouse(spark, root))
+    return reports.report_restatement(current_warehouse(spark, root))
 
 
 def warehouse_reconciliation(spark, root):
     """Operational visits against the visit fact at each load, with the reasons for what is left out."""
-    return reports.warehouse_reconciliation(_warehouse(spark, root))
+    return reports.warehouse_reconciliation(current_warehouse(spark, root))
 
 
 def date_dimension(spark, root):
@@ -318,23 +347,23 @@ def date_dimension(spark, root):
     Dates of visits and shifts that it lacks are reported in the log.
     """
     tables = _tables(spark, root)
-    calendar = _warehouse(spark, root).state("dim_dates", LAST_LOAD)
+    calendar = current_warehouse(spark, root).state("dim_dates", LAST_LOAD)
     for days in operational.uncovered_dates(tables, calendar).collect():  # one row per table
         logging.getLogger(__name__).warning("%s: %d dates outside the calendar, %s to %s", *days)
     return calendar
 
 
 def rpt_patient_visits(spark, root):
-    return reports.rpt_patient_visits(_warehouse(spark, root), LAST_LOAD)
+    return reports.rpt_patient_visits(current_warehouse(spark, root), LAST_LOAD)
 
 
 def rpt_doctor_shifts(spark, root):
-    return reports.rpt_doctor_shifts(_warehouse(spark, root), LAST_LOAD)
+    return reports.rpt_doctor_shifts(current_warehouse(spark, root), LAST_LOAD)
 
 
 def clinic_reports_export(spark, root, out: str | None = None, run_date: dt.date | None = None):
     """Export both reports under ``out`` (by default a new folder), in a folder named by ``run_date`` (today)."""
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     folder = reports.export_reports(
         {
             "patient_visits": reports.rpt_patient_visits(wh, LAST_LOAD),
@@ -350,11 +379,11 @@ def clinic_reports_export(spark, root, out: str | None = None, run_date: dt.date
 
 
 def daily_clinic_revenue(spark, root):
-    return reports.daily_clinic_revenue(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
+    return reports.daily_clinic_revenue(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 
 
 def monthly_procedure_mix(spark, root):
-    return reports.monthly_procedure_mix(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
+    return reports.monthly_procedure_mix(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 
 
 def doctor_hours_by_month(spark, root):
@@ -362,38 +391,38 @@ def doctor_hours_by_month(spark, root):
 
 
 def top_procedures_by_charge(spark, root):
-    return reports.top_procedures_by_charge(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
+    return reports.top_procedures_by_charge(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 
 
 def patient_visit_history(spark, root):
-    return reports.patient_visit_history(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
+    return reports.patient_visit_history(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 
 
 def charge_vs_list_price(spark, root):
-    return reports.charge_vs_list_price(_warehouse(spark, root), LAST_LOAD)
+    return reports.charge_vs_list_price(current_warehouse(spark, root), LAST_LOAD)
 
 
 def doctor_utilization(spark, root):
-    wh = _warehouse(spark, root)
+    wh = current_warehouse(spark, root)
     return reports.doctor_utilization(
         reports.visit_measures(wh, LAST_LOAD), reports.doctor_hours_by_month(reports.rpt_doctor_shifts(wh, LAST_LOAD))
     )
 
 
 def returning_patient_rate(spark, root):
-    return reports.returning_patient_rate(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
+    return reports.returning_patient_rate(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 
 
 def approx_distinct_patients(spark, root):
-    return reports.approx_distinct_patients(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
+    return reports.approx_distinct_patients(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 
 
 def approx_charge_quantiles(spark, root):
-    return reports.approx_charge_quantiles(reports.visit_measures(_warehouse(spark, root), LAST_LOAD))
+    return reports.approx_charge_quantiles(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 
 
 def visits_without_shift(spark, root):
-    return reports.visits_without_shift(_warehouse(spark, root), LAST_LOAD)
+    return reports.visits_without_shift(current_warehouse(spark, root), LAST_LOAD)
 
 
 # ------------------------------------------------------------------------------ audit
@@ -491,6 +520,11 @@ def visits_append(spark, root, out: str | None = None):
     return load.append_visits(merged, drops.visit_drop_orphans(merged, t), t.visit_records, dates, out or scratch_path(spark, "visits"))
 
 
+def visit_report_at_visit(spark, root, out: str | None = None):
+    """The appended drop visits with patient, doctor, clinic and procedure as they were on the day."""
+    return drops.visit_report_at_visit(visits_append(spark, root, out), _tables(spark, root))
+
+
 def orphan_visit_release(spark, root, out: str | None = None):
     """Append visits held back for an unknown id once a load knows all their ids."""
     t = _tables(spark, root)

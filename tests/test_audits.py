@@ -27,7 +27,7 @@ def root():
 
 def test_visit_facts_hold_the_visits_with_four_known_ids(spark, root):
     visits = queries.visit_records_as_of(spark, root).collect()
-    wh = queries._warehouse(spark, root)
+    wh = queries.current_warehouse(spark, root)
     expected, facts = defaultdict(lambda: Counter()), defaultdict(lambda: [0, 0])
     known = {}
     for load in LOAD_DATES:
@@ -65,7 +65,7 @@ def test_visit_facts_hold_the_visits_with_four_known_ids(spark, root):
 def test_a_snapshot_shows_the_warehouse_of_its_day(spark, root):
     rows = queries.warehouse_snapshot_at(spark, root)
     counts = {r["table_name"]: r["count"] for r in rows.groupBy("table_name").count().collect()}
-    wh = queries._warehouse(spark, root)
+    wh = queries.current_warehouse(spark, root)
     assert counts == {step: wh.state(step, LOAD_DATES[2]).count() for step in STEPS}
     assert rows.filter(F.col("start_date") > F.lit(LOAD_DATES[2])).isEmpty()
     assert rows.filter("is_current = 1 and end_date is not null").isEmpty()

@@ -146,3 +146,19 @@ def test_a_date_with_an_unconvertible_visit_appends_nothing(spark):
     rows = drops.visits_append(merged, orphans, 100).collect()
     assert [(r["business_date"], r["charge"]) for r in rows] == [(d2, Decimal("11.0000"))]
     assert rows[0]["visit_id"] > 99
+
+
+def test_the_report_at_visit_shows_the_snapshot_in_force(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    visits = queries.visits_append(spark, root).toPandas()
+    expected = Counter()
+    latest = {}
+    for name, table in (("patient", "patient_snapshots"), ("doctor", "doctor_snapshots"), ("clinic", "clinic_sites"), ("procedure", "procedure_catalog")):
+        shaped = getattr(queries, f"extract_{name}s")(spark, root).collect()
+        latest[name] = {(r[f"{name}_id"], r["snapshot_date"]): r for r in shaped}
+    dates = {name: sorted({day for _, day in found}) for name, found in latest.items()}
+    for v in visits.itertuples():
+        p, d, c, m = (latest[n][(getattr(v, f"{n}_id"), max(x for x in dates[n] if x <= v.business_date))] for n in ("patient", "doctor", "clinic", "procedure"))
+        row = (v.visit_ts.to_pydatetime(), v.patient_id, p["full_name"], p["city"], p["state"], p["zip_code"], v.doctor_id, d["full_name"])
+        expected[(*row, v.clinic_id, c["clinic_name"], v.procedure_id, m["procedure_name"], m["charge"], v.charge)] += 1
+    assert Counter(map(tuple, queries.visit_report_at_visit(spark, root).collect())) == expected

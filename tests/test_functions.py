@@ -82,7 +82,7 @@ def test_split_quoted_follows_csv_rules(spark):
     import csv
 
     # Lines made up for the test: quoted commas, doubled quotes, text after a closing quote,
-    # an unclosed quote, empty fields and a quote inside an unquoted field.
+    # an unclosed quote, empty fields, a quote inside an unquoted field and other line separators.
     lines = [
         'a,b,c',
         '"x, y",z',
@@ -93,6 +93,9 @@ def test_split_quoted_follows_csv_rules(spark):
         'a"b,c',
         '',
         '"",x',
+        '"Ann\u2028Lee",x',
+        '"Ann\x85Lee",x',
+        '"Ann\rLee",x',
     ]
     df = spark.createDataFrame([(s,) for s in lines], "s string")
     got = [r[0] for r in df.select(split_quoted("s")).collect()]
