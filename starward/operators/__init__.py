@@ -13,7 +13,7 @@ from starward.operators.merge import (
     scd2_merge,
     splice_snapshot,
 )
-from starward.operators.quality import duplicate_keys, null_counts, orphans, reference_orphans, split_valid
+from starward.operators.quality import dependency_profile, duplicate_keys, null_counts, orphans, reference_orphans, split_valid
 
 __all__ = [
     "MergeError",
@@ -24,6 +24,7 @@ __all__ = [
     "changed_columns",
     "classify",
     "connected_components",
+    "dependency_profile",
     "duplicate_keys",
     "fact_merge",
     "in_force",

@@ -7,6 +7,7 @@ before it writes, instead of failing half way.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,3 +83,25 @@ def split_valid(df: DataFrame, ok: Column) -> tuple[DataFrame, DataFrame]:
     """Route every row, unchanged, to exactly one of (valid, invalid); a null flag is invalid."""
     flag = F.coalesce(ok, F.lit(False))
     return df.filter(flag), df.filter(~flag)
+
+
+def dependency_profile(df: DataFrame, group_by: str, columns: Sequence[str]) -> DataFrame:
+    """How far each column decides each other one, per ``group_by`` value and ordered pair of ``columns``.
+
+    ``rows`` hold both values; ``repeated`` of them share their decider value with another row;
+    ``contradictions`` is the fewest rows to remove so that equal decider values always go with
+    equal dependent ones: all but the most frequent partner of each value. Pairs of values are
+    counted once and serve both directions, so a value that a third of all rows hold is combined
+    before it travels. Values are compared exactly, as text.
+    """
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y")) for a, b in combinations(columns, 2)]
+    met = df.select(group_by, F.explode(F.array(*pairs)).alias("p")).filter("p.x IS NOT NULL AND p.y IS NOT NULL")
+    together = met.groupBy(group_by, "p").agg(F.count(F.lit(1)).alias("n"))
+    ways = F.array(*[F.struct(F.col(f"p.{a}").alias("decider"), F.col(f"p.{b}").alias("dependent"), F.col(f"p.{x}").alias("value")) for a, b, x in ("abx", "bay")])
+    values = together.select(group_by, "n", F.explode(ways).alias("w")).groupBy(group_by, "w").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    found = values.groupBy(group_by, "w.decider", "w.dependent").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated"), F.sum(F.col("n") - F.col("most")).alias("contradictions")
+    )
+    names = F.array(*[F.struct(F.lit(a).alias("decider"), F.lit(b).alias("dependent")) for a in columns for b in columns if a != b])
+    asked = df.select(group_by).distinct().select(group_by, F.explode(names).alias("w")).select(group_by, "w.*")
+    return asked.join(found, [group_by, "decider", "dependent"], "left").fillna(0, ["rows", "repeated", "contradictions"])

@@ -504,3 +504,29 @@ def email_domain_quality(validated: DataFrame) -> DataFrame:
         F.count_if(F.col("is_valid")).alias("accepted"),
         F.count_if(~F.col("is_valid")).alias("rejected"),
     )
+
+
+def reject_counts(checked: DataFrame, validated: DataFrame) -> DataFrame:
+    """Lines and rejected lines per kind of file, site and business date."""
+    visits = checked.select(F.lit("Visits").alias("kind"), "site_clinic_id", "business_date", F.col("reason").isNotNull().alias("bad"))
+    patients = validated.select(F.lit("NewPatients").alias("kind"), "site_clinic_id", "business_date", (~F.col("is_valid")).alias("bad"))
+    by = ["kind", "site_clinic_id", "business_date"]
+    return visits.unionByName(patients).groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("rejected"))
+
+
+def unusual_reject_days(counts: DataFrame) -> DataFrame:
+    """Days whose rejected lines lie over three standard deviations above what the site's earlier days suggest.
+
+    The test is in exact whole numbers, so it never depends on rounding. The window holds one row per
+    day of a site.
+    """
+    earlier = Window.partitionBy("kind", "site_clinic_id").orderBy("business_date").rowsBetween(Window.unboundedPreceding, -1)
+    whole = {name: F.col(name).cast("decimal(18,0)") for name in ("lines", "rejected")}
+    days = counts.withColumn("_lines", F.sum("lines").over(earlier)).withColumn("_rejected", F.sum("rejected").over(earlier))
+    n, r = whole["lines"], whole["rejected"]
+    all_n, all_r = F.col("_lines").cast("decimal(18,0)"), F.col("_rejected").cast("decimal(18,0)")
+    above = (r * all_n - n * all_r).cast("decimal(19,0)")
+    unusual = (above > 0) & (above * above > 9 * (n * all_r).cast("decimal(19,0)") * (all_n - all_r))
+    return days.select(
+        "kind", "site_clinic_id", "business_date", "lines", "rejected", (F.col("_rejected") / F.col("_lines")).alias("expected_rate"), F.coalesce(unusual, F.lit(False)).alias("unusual")
+    )

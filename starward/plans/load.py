@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starward.operators.linkage import link_records
 from starward.plans import drops, reports
 from starward.plans.schedule import LAST_LOAD, LOAD_DATES
 from starward.plans.warehouse import Warehouse
@@ -158,6 +159,34 @@ def append_patients(validated: DataFrame, converted: DataFrame, patient_snapshot
     return _read_back(rows, f"{out}/patients")
 
 
+def flag_reject_days(checked: DataFrame, validated: DataFrame, out: str) -> DataFrame:
+    """Store the reject counts of the given days in ``<out>/reject_counts``, replacing those days, and flag unusual ones of all stored."""
+    counts = drops.reject_counts(checked, validated).checkpoint(eager=True)
+    _replace_dates(counts, f"{out}/reject_counts", counts.select("business_date").distinct())
+    return drops.unusual_reject_days(_read_back(counts, f"{out}/reject_counts"))
+
+
+#: What new registrations are compared on, and the combinations by which they find known patients.
+MATCHED_FIELDS = ("fname", "lname", "email", "address", "city", "state", "zip_code")
+MATCHING_KEYS = (("email",), ("address",), ("fname", "lname"), ("lname", "zip_code"))
+
+
+def recognise_patients(known: DataFrame, registrations: DataFrame, out: str) -> DataFrame:
+    """Tell registrations of known patients from new ones before they are appended.
+
+    Recognised ones go to ``<out>/recognised`` with their ``known_id`` and its ``probability``, all
+    others to ``<out>/new_patients``. Returns every registration's id, ``known_id`` and ``probability``.
+    """
+    spark = known.sparkSession
+    matches = link_records(known, registrations, "patient_id", MATCHED_FIELDS, MATCHING_KEYS).select("patient_id", "known_id", "probability")
+    matches.write.mode("overwrite").parquet(f"{out}/matches")
+    matches = spark.read.schema(matches.schema).parquet(f"{out}/matches")
+    split = registrations.join(matches, "patient_id")
+    split.filter(F.col("known_id").isNotNull()).write.mode("overwrite").parquet(f"{out}/recognised")
+    split.filter(F.col("known_id").isNull()).drop("known_id", "probability").write.mode("overwrite").parquet(f"{out}/new_patients")
+    return matches
+
+
 def append_visits(merged: DataFrame, orphans: DataFrame, visit_records: DataFrame, dates: DataFrame, out: str) -> DataFrame:
     """Store the visits of ``dates`` that name known ids in ``<out>/visits``, replacing those dates, and read them back."""
     rows = drops.visits_append(merged, orphans, _first_id(f"{out}/_first_ids/visits", visit_records, "visit_id"))

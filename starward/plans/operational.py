@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,7 @@ from starward.operators import (
     as_of_intervals,
     changed_columns,
     connected_components,
+    dependency_profile,
     duplicate_keys,
     null_counts,
     rebuild_as_of,
@@ -116,6 +118,75 @@ def column_constraint_check(tables: Tables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+@dataclass(frozen=True)
+class AllowedValues:
+    """A rule: the only values that a column of a table may hold, as text."""
+
+    table: str
+    column: str
+    values: tuple[str, ...]
+
+
+#: States of the clinics' region, which patients, doctors and clinics live in.
+REGION = ("WA", "OR", "ID", "MT", "CA", "NV", "AK")
+
+VALUE_RULES = (
+    AllowedValues("dim_patients", "is_current", ("1", "0")),
+    AllowedValues("drop_files", "kind", ("Visits", "NewPatients")),
+    *[AllowedValues(table, "state", REGION) for table in ("patient_snapshots", "doctor_snapshots", "clinic_sites")],
+)
+
+
+def allowed_value_check(frames: dict[str, DataFrame], rules: Sequence[AllowedValues], out: str) -> DataFrame:
+    """Values that a rule doesn't allow, each with the number of rows holding it; 0 and no value for a kept rule.
+
+    The rows themselves are set aside in ``<out>/<table>.<column>``. Values are compared exactly, as
+    text; null breaks no rule. ``frames`` holds the tables by name.
+    """
+    parts = []
+    for rule in rules:
+        frame, value = frames[rule.table], F.col(rule.column).cast("string")
+        path = f"{out}/{rule.table}.{rule.column}"
+        frame.filter(value.isNotNull() & ~value.isin(list(rule.values))).write.mode("overwrite").parquet(path)
+        broken = frame.sparkSession.read.schema(frame.schema).parquet(path)
+        counts = broken.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("violations"))
+        named = frame.sparkSession.createDataFrame([(rule.table, rule.column)], "table_name string, column_name string")
+        parts.append(named.join(counts, F.lit(True), "left").fillna(0, ["violations"]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def column_dependency_profile(tables: Tables) -> DataFrame:
+    """Which columns decide others in each snapshot of the operational tables, and how many rows contradict it."""
+    parts = []
+    for _, name, id_col in SNAPSHOT_ENTITIES:
+        table = getattr(tables, name)
+        profile = dependency_profile(table, "snapshot_date", [c for c in table.columns if c not in (id_col, "snapshot_date")])
+        parts.append(profile.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def charge_posting_ledger(visit_records: DataFrame) -> DataFrame:
+    """Charges posted in the month they were recorded: a new version takes back the one before it.
+
+    So the postings up to any month add up to the visits as they were recorded then, and later
+    records never alter an earlier month. The window holds the versions of one visit.
+    """
+    versions = visit_records.dropDuplicates(["visit_id", "recorded_at"])
+    row = F.struct("clinic_id", F.date_format("visit_ts", "yyyyMM").cast("int").alias("visit_month"), "charge", "is_void")
+    before = F.lag(row).over(Window.partitionBy("visit_id").orderBy("recorded_at"))
+    steps = versions.select(F.date_format("recorded_at", "yyyyMM").cast("int").alias("posted_month"), row.alias("v"), before.alias("b"))
+    own = F.when(~F.col("v.is_void"), F.struct("v.clinic_id", "v.visit_month", "v.charge", F.col("b").isNull().alias("new")))
+    back = F.when(~F.col("b.is_void"), F.struct("b.clinic_id", "b.visit_month", (-F.col("b.charge")).alias("charge"), F.lit(False).alias("new")))
+    postings = steps.select("posted_month", F.explode(F.array_compact(F.array(own, back))).alias("p")).select("posted_month", "p.*")
+
+    def total(which) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.col("charge"))), F.lit(0)).cast("decimal(38,4)")
+
+    return postings.groupBy("posted_month", "clinic_id", "visit_month").agg(
+        F.count(F.lit(1)).alias("postings"), total(F.col("new")).alias("new_charge"), total(~F.col("new")).alias("adjustment")
+    )
+
+
 def visit_corrections_report(visit_records: DataFrame) -> DataFrame:
     """Visits recorded in more than one version: first and last version compared."""
     versions = visit_records.dropDuplicates(["visit_id", "recorded_at"])

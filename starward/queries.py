@@ -113,6 +113,24 @@ def column_constraint_check(spark, root):
     return operational.column_constraint_check(_tables(spark, root))
 
 
+def allowed_value_check(spark, root, rules: Sequence[operational.AllowedValues] = operational.VALUE_RULES, out: str | None = None):
+    """Values that a column's declared list rules out; the rows go to ``out``, by default a new folder."""
+    tables = _tables(spark, root)
+    frames = {rule.table: None for rule in rules}
+    for name in frames:
+        stored = name.startswith(("dim_", "fact_"))
+        frames[name] = current_warehouse(spark, root).state(name, LAST_LOAD) if stored else getattr(tables, name)
+    return operational.allowed_value_check(frames, rules, out or scratch_path(spark, "disallowed"))
+
+
+def column_dependency_profile(spark, root):
+    return operational.column_dependency_profile(_tables(spark, root))
+
+
+def charge_posting_ledger(spark, root):
+    return operational.charge_posting_ledger(_tables(spark, root).visit_records)
+
+
 def visit_corrections_report(spark, root):
     return operational.visit_corrections_report(_tables(spark, root).visit_records)
 
@@ -556,6 +574,12 @@ def reject_reason_summary(spark, root):
     return drops.reject_reason_summary(visit_line_quarantine(spark, root))
 
 
+def unusual_reject_days(spark, root, out: str | None = None):
+    """Days with far more rejected lines than a site's earlier ones; counts are kept under ``out``, by default a new folder."""
+    t = _tables(spark, root)
+    return load.flag_reject_days(_checked_visits(t), _validated_patients(t), out or scratch_path(spark, "rejects"))
+
+
 def new_patient_duplicates(spark, root):
     return drops.new_patient_duplicates(_validated_patients(_tables(spark, root)))
 
