@@ -62,10 +62,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def has_table(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether ``path`` holds a table of files of format ``fmt``. Only a missing or empty folder counts as none; other errors surface."""
+def has_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> bool:
+    """Whether ``path`` holds a table of files of format ``fmt``, read with ``options``. Only a missing or empty folder counts as none; other errors surface."""
     try:
-        spark.read.format(fmt).load(path).schema
+        spark.read.format(fmt).options(**options).load(path).schema
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False

@@ -7,7 +7,10 @@ Deliveries land in a folder as they arrive:
 * ``<landing>/deliveries/`` receives manifest files (at any depth), one row per delivery with the
   columns of ``drop_files``; a file's arrival announces its deliveries.
 
-The stream reads the manifests oldest file first. Each micro-batch, in ``foreachBatch``:
+The stream reads the manifests oldest file first. Per file path it keeps a small state: the
+deliveries seen so far. It numbers redeliveries and passes each delivery on once, even if it is
+announced again; a timer drops the state of paths that have been silent for a year. Each
+micro-batch then, in ``foreachBatch``:
 
 1. parses the batch's visit lines by their own headers and stages them per delivery;
 2. recomputes the merged visits, and the per-date clinic totals, of the business dates the batch
@@ -18,16 +21,20 @@ The stream reads the manifests oldest file first. Each micro-batch, in ``foreach
 Every write replaces exactly the partitions a batch produces (by delivery or by business date),
 so when a restart replays the last uncommitted batch it writes the same rows again: each delivery
 is counted once however deliveries are grouped into batches. The checkpoint records which
-manifest files were processed.
+manifest files were processed, and the state. A batch reads its own deliveries' lines and the staged
+lines of the dates it touches, nothing else, so its cost doesn't grow with the job's history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starward.plans import drops
 from starward.session import has_table
@@ -43,6 +50,9 @@ DELIVERY_SCHEMA = T.StructType(
     ]
 )
 
+#: How long a file path's state is kept after its last delivery, in milliseconds.
+SILENT_FOR = 365 * 24 * 3600 * 1000
+
 #: Days after its business date from which a delivery raises an alert.
 LATE_AFTER_DAYS = 2
 
@@ -79,10 +89,6 @@ class IngestPaths:
     def alerts(self) -> str:
         return f"{self.out}/late_alerts"
 
-    @property
-    def seen(self) -> str:
-        return f"{self.out}/deliveries_seen"
-
 
 def _replace(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
@@ -94,14 +100,32 @@ def _replace(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def _lines(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
-    """Lines of the given deliveries; the filter prunes to their ``delivery_id=`` folders."""
-    schema = "line_no int, line string, delivery_id bigint"
-    if not ids or not has_table(spark, path):
+def _partitions(spark: SparkSession, path: str, column: str, values: Sequence, schema: str) -> DataFrame:
+    """The rows of ``path`` whose partition ``column`` has one of ``values``; no other partition is opened."""
+    folders = f"{path}/{column}={{{','.join(map(str, values))}}}"
+    if not values or not has_table(spark, folders, basePath=path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(F.col("delivery_id").isin(ids)).select(
-        F.col("delivery_id").cast("bigint"), F.col("line_no").cast("int"), "line"
-    )
+    return spark.read.schema(schema).option("basePath", path).parquet(folders)
+
+
+def _lines(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
+    """Lines of the given deliveries."""
+    return _partitions(spark, path, "delivery_id", ids, "line_no int, line string, delivery_id bigint")
+
+
+def number_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on a file path's new deliveries with their ``delivery_rank``, in order of arrival."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    seen = list(state.get[0]) if state.exists else []
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("delivery_id")
+    announced = rows["announced_at"]
+    rows = rows[~rows["delivery_id"].isin(seen)].sort_values(["arrived_at", "delivery_id"])
+    ranks = range(len(seen) + 1, len(seen) + len(rows) + 1)
+    state.update((seen + [int(i) for i in rows["delivery_id"]],))
+    state.setTimeoutTimestamp(int(announced.max().timestamp() * 1000) + SILENT_FOR)
+    yield rows.drop(columns="announced_at").assign(delivery_rank=pd.Series(ranks, index=rows.index, dtype="int32"))
 
 
 class DropIngest:
@@ -113,7 +137,7 @@ class DropIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch = batch.dropDuplicates(["delivery_id"]).persist()
+        batch = batch.persist()
         # The ids of one micro-batch's deliveries: bounded by the manifests per trigger.
         ids = [r[0] for r in batch.select("delivery_id").collect()]
         if not ids:
@@ -121,37 +145,28 @@ class DropIngest:
             return
         p = self.paths
 
-        # Late alerts, with each delivery's rank among the deliveries of its path seen so far.
-        seen = spark.read.parquet(p.seen).select(*DELIVERY_SCHEMA.names) if has_table(spark, p.seen) else None
-        history = batch if seen is None else seen.join(batch.select("file_path").distinct(), "file_path").unionByName(batch).dropDuplicates(["delivery_id"])
-        ranked = drops.drop_file_catalog_of(history, None).join(batch.select("delivery_id"), "delivery_id")
-        late = ranked.filter(F.col("days_late") >= LATE_AFTER_DAYS).join(batch.select("delivery_id", "arrived_at"), "delivery_id")
+        ranks = batch.select("delivery_id", "arrived_at", F.col("delivery_rank").alias("_rank"))
+        catalog = drops.drop_file_catalog_of(batch.drop("delivery_rank"), None).join(ranks, "delivery_id")
+        late = catalog.filter(F.col("days_late") >= LATE_AFTER_DAYS).withColumn("delivery_rank", F.col("_rank"))
         _replace(
             late.select("delivery_id", "file_path", "kind", "business_date", "arrived_at", "days_late", "delivery_rank"),
             p.alerts,
             ["delivery_id"],
         )
-        _replace(batch, p.seen, ["delivery_id"])
 
         # Visits: stage the batch's lines per delivery, then re-merge the business dates touched.
         visit_lines = _lines(spark, f"{p.landing}/visit_lines", ids)
-        parsed = drops.visit_line_parse(batch, visit_lines)
+        parsed = drops.visit_line_parse(batch, visit_lines).persist()  # staged, and asked for its dates
         staged = parsed.filter(F.col("status") == "ok").select(
             "business_date", "site_clinic_id", "delivery_id", "line_no", "file_path", *drops.VISIT_TEXT
         )
         _replace(staged, p.staging, ["business_date", "site_clinic_id", "delivery_id"])
         dates = [r[0] for r in parsed.select("business_date").distinct().collect() if r[0] is not None]
-        if dates and has_table(spark, p.staging):
-            touched = spark.read.parquet(p.staging).filter(F.col("business_date").isin(dates))
-            lines = touched.select(
-                F.col("delivery_id").cast("bigint"),
-                "line_no",
-                "file_path",
-                F.col("business_date").cast("date"),
-                F.col("site_clinic_id").cast("bigint"),
-                *drops.VISIT_TEXT,
-                F.lit("ok").alias("status"),
-            )
+        parsed.unpersist()
+        if dates:
+            texts = ", ".join(f"{name} string" for name in drops.VISIT_TEXT)
+            schema = f"line_no int, file_path string, {texts}, business_date date, site_clinic_id bigint, delivery_id bigint"
+            lines = _partitions(spark, p.staging, "business_date", dates, schema).withColumn("status", F.lit("ok"))
             merged = drops.visit_drop_merge(drops.visit_line_check(lines)).persist()
             _replace(merged, p.merged, ["business_date"])
             totals = merged.groupBy("business_date", "clinic_id").agg(
@@ -175,7 +190,16 @@ class DropIngest:
             .option("recursiveFileLookup", "true")
             .parquet(f"{self.paths.landing}/deliveries")
         )
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.paths.checkpoint)
+        # Timers run on the time of announcement, which never lies behind the watermark: no delivery is ever too late.
+        timed = stream.withColumn("announced_at", F.current_timestamp()).withWatermark("announced_at", "1 hour")
+        numbered = timed.groupBy("file_path").applyInPandasWithState(
+            number_deliveries,
+            T.StructType([*DELIVERY_SCHEMA.fields, T.StructField("delivery_rank", T.IntegerType())]),
+            "seen array<bigint>",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+        writer = numbered.writeStream.foreachBatch(self.process).option("checkpointLocation", self.paths.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
