@@ -9,7 +9,7 @@ survives is scored exactly, in whole numbers.
 
 Components are turned into whole numbers, ``floor(scale * x)``, first. Vectors that are null, or
 hold null or non-finite components, take no part. Ties go to the smaller id; rows that repeat an id
-are candidates of their own, except to a query with that id. Vectors of other lengths than the
+are candidates of their own, except to a query with that id; repeated queries are answered once. Vectors of other lengths than the
 most common one can't be compared with the rest and take no part either.
 
 Vectors and queries travel in blocks of bounded size, and each query block meets each vector block
@@ -133,7 +133,7 @@ def top_inner_products(
 
     placed = sequence_numbers(whole, [F.desc("norm"), "vec_id"], out_col="place")
     data = stored(_blocks(placed, block_rows, "vectors"), "vector-blocks")
-    asked = sequence_numbers(whole.filter(is_query), ["vec_id"], out_col="place")
+    asked = sequence_numbers(whole.filter(is_query).dropDuplicates(["vec_id", "v"]), ["vec_id"], out_col="place")
     queries = stored(_blocks(asked, query_rows, "queries"), "query-blocks").withColumnRenamed("block", "query_block")
     query_blocks = queries.count()
 

@@ -34,9 +34,13 @@ from pyspark.sql import functions as F
 
 from starward.llm.common import join_small, stored
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
+TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+TAG_PART = re.compile(r"=\s*([\"'])|>")
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
+#: A label path that ends in a heading.
+HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
+
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on inside a block of text.
@@ -128,6 +132,55 @@ def align(wrapper: Element, page: Element) -> None:
         child.optional |= i not in matched
 
 
+def read_tokens(source: str) -> Iterator[tuple[str | None, bool, str]]:
+    """Tags as (name, whether it is an end tag, attributes) and texts as (none, false, text), in one pass.
+
+    Comments and elements whose content is not text are left out. Such an element runs to its own end
+    tag, whatever else it holds.
+    """
+    at, size = 0, len(source)
+    last_quote = {quote: source.rfind(quote) for quote in "\"'"}
+
+    def after(mark: str, start: int) -> int:
+        end = source.find(mark, start)
+        return size if end < 0 else end + len(mark)
+
+    while at < size:
+        if source[at] != "<":
+            end = source.find("<", at)
+            end = size if end < 0 else end
+            yield None, False, source[at:end]
+            at = end
+            continue
+        name = TAG_NAME.match(source, at)
+        if name is None:
+            if source.startswith("<!--", at):
+                at = after("-->", at + 4)
+            elif source.startswith("<![CDATA[", at):
+                at = after("]]>", at)
+            elif source[at + 1 : at + 2] in ("!", "?", "/"):
+                at = after(">", at)
+            else:
+                yield None, False, "<"
+                at += 1
+            continue
+        at = name.end()
+        while part := TAG_PART.search(source, at):
+            at = part.end()
+            if part[1] is None:
+                break
+            if at <= last_quote[part[1]]:  # a quote that is never closed doesn't hide the rest of the page
+                at = source.index(part[1], at) + 1
+        else:
+            at = size
+        tag, attributes = name[2].lower(), source[name.end() : at].removesuffix(">")
+        if tag not in RAW or name[1]:
+            yield tag, bool(name[1]), attributes
+        elif not (attributes.endswith("/") and tag in ("svg", "math")):
+            end = re.compile(rf"</{re.escape(tag)}(?![^\s/>])", re.I).search(source, at)
+            at = after(">", end.end()) if end else size
+
+
 def _label(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's label, the words of its class, id and role, and whether it is hidden."""
     if not attributes.strip(" /"):
@@ -154,7 +207,7 @@ def read_blocks(source: str) -> list[Block]:
     # Open elements: tag, label path, outside the article, inside an article element, in a link.
     stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     text: list[str] = []
-    place, linked, raw = stack[0], 0, ""
+    place, linked = stack[0], 0
 
     def end_block() -> None:
         nonlocal linked
@@ -164,26 +217,18 @@ def read_blocks(source: str) -> list[Block]:
         text.clear()
         linked = 0
 
-    for token in TOKEN.finditer(source):
-        tag = token[2]
-        if raw:
-            if tag and token[1] and tag.lower() == raw:
-                raw = ""
-            continue
+    for tag, ends, content in read_tokens(source):
         if tag is None:
-            piece = token[0]
-            if piece[0] != "<" or piece == "<":
-                if stack[-1][2] or not text:
-                    block = next(e for e in reversed(stack) if e[0] not in INLINE)
-                    if stack[-1][2] and (text or not block[2]):  # only this piece is outside the article
-                        continue
-                    place = block
-                text.append(piece)
-                if stack[-1][4]:
-                    linked += len(piece)
+            if stack[-1][2] or not text:
+                block = next(e for e in reversed(stack) if e[0] not in INLINE)
+                if stack[-1][2] and (text or not block[2]):  # only this piece is outside the article
+                    continue
+                place = block
+            text.append(content)
+            if stack[-1][4]:
+                linked += len(content)
             continue
-        tag = tag.lower()
-        if token[1]:
+        if ends:
             if any(e[0] == tag for e in stack):
                 if tag not in INLINE:
                     end_block()
@@ -193,9 +238,6 @@ def read_blocks(source: str) -> list[Block]:
             elif tag == "p":
                 end_block()
             continue
-        if tag in RAW:
-            raw = "" if token[3].endswith("/") and tag in ("svg", "math") else tag
-            continue
         if tag in VOID:
             if tag == "hr":
                 end_block()
@@ -210,7 +252,7 @@ def read_blocks(source: str) -> list[Block]:
                     break
                 if stack[i][0] == "p" or stack[i][0] in closes.split():
                     del stack[i:]
-        label, words, hidden = _label(tag, token[3] or "")
+        label, words, hidden = _label(tag, content)
         _, path, outside, in_article, in_link = stack[-1]
         root = tag in ("html", "body", "main", "article")
         marks = words & (COMMENT_WORDS if root else OUTSIDE_WORDS) if not words & {"with", "has", "no"} else set()
@@ -269,7 +311,7 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     """One wrapper per host: ``host``, ``expression``, ``fixed`` (paths of template text), ``article_only``.
 
     Text counts as template text if it is the same on all of at least ``least_pages`` pages while
-    other text on them varies. Equal pages say nothing about a template, and count once.
+    other text on them varies. Headings never do: articles of one kind share them. Equal pages say nothing about a template, and count once.
     """
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -290,7 +332,7 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
         for counts in parts["found_on"]:
             n_pages.update(json.loads(counts))
         varied = sum(f.low != f.high for f in slots.values())
-        fixed = [path for path, f in slots.items() if f.low == f.high and n_pages[path] >= least_pages and varied]
+        fixed = [path for path, f in slots.items() if f.low == f.high and n_pages[path] >= least_pages and varied and not HEADING.search(path)]
         inside = sum(f.chars for path, f in slots.items() if re.search(r"/(article|main)\b", path))
         return pd.DataFrame({"host": [parts["host"].iloc[0]], "expression": [wrapper.expression()], "fixed": [fixed], "article_only": [2 * inside > sum(f.chars for f in slots.values())]})
 

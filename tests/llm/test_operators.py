@@ -6,6 +6,7 @@ import base64
 import hashlib
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -135,13 +136,15 @@ def test_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 1, (300, 12)) * rng.exponential(1, (300, 1))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, vectors[7].tolist()), (301, None), (302, [None] * 12), (303, [float("nan")] * 12), (310, [0.0] * 12)]
+    rows.append(rows[20])  # a repeated query, and a repeated candidate
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in rows if i not in (301, 302, 303)}
     got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in top_inner_products(df, F.col("vec_id") % 10 == 0, k=5, block_rows=64, query_rows=8).collect()}
     queries = [i for i in whole if i % 10 == 0]
     assert len(got) == 5 * len(queries)
     for q in queries:
-        best = sorted(((-int(whole[q] @ v), i) for i, v in whole.items() if i != q))[:5]
+        candidates = [i for i, v in rows if i in whole and i != q]
+        best = sorted((-int(whole[q] @ whole[i]), i) for i in candidates)[:5]
         assert [got[q, n + 1] for n in range(5)] == [(i, -s) for s, i in best]
     assert top_inner_products(df.limit(0), F.lit(True)).count() == 0
 
@@ -172,6 +175,26 @@ def test_a_marked_word_does_not_hide_its_paragraph():
     assert [(b.text, b.outside) for b in blocks] == [("long text", False), ("Buy", True)]
 
 
+def test_scripts_end_at_their_own_end_tag():
+    for script in ("for(i=0;i<n;i++)f()", "a='<p>'", "if(a<b)</p>", "x='</scripts>'"):
+        assert [b.text for b in read_blocks(f"<p>One</p><script>{script}</script><p title='a > b'>Two</p>")] == ["One", "Two"]
+    assert [b.text for b in read_blocks("<p>One</p><style>never closed <p>Two</p>")] == ["One"]
+
+
+def test_a_long_page_with_an_open_quote_is_read_in_linear_time():
+    start = time.process_time()
+    for piece in ('<p class="x>text ', "<p don't=1>text ", "<", "<!-", "< p =' "):
+        read_blocks(piece * (1_000_000 // len(piece)) + "<p>end</p>")
+    assert time.process_time() - start < 30
+    assert read_blocks("<p class='open>one</p><p>two</p>")[-1].text == "two"
+
+
+def test_headings_that_all_pages_share_stay(spark):
+    rows = [(i, "http://x.org", f"<article><h2>Summary</h2><p>Page {i}</p><p class='legal-note'>Ours</p><section><p>Sold here</p></section></article>") for i in range(8)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Summary\n\nPage {i}" for i in range(8)}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<article><h1>Long title</h1><p>One</p><p>Two</p>{0}</article>"
     cells = "<table><tr>" + "<td>same</td>" * 6 + "</tr></table>"
