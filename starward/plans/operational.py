@@ -346,3 +346,35 @@ def uncovered_dates(tables: Tables, calendar: DataFrame) -> DataFrame:
     days = visits.unionByName(shifts).distinct()
     missing = days.join(calendar.select(F.to_date("full_date").alias("day")), "day", "left_anti")
     return missing.groupBy("table").agg(F.count(F.lit(1)).alias("dates"), F.min("day").alias("first"), F.max("day").alias("last"))
+
+
+def merge_duplicate_patients(tables: Tables, out: str, on: dt.date = LAST_LOAD) -> DataFrame:
+    """Merge the patients of each cluster into the one with the smallest id, and move their visits there.
+
+    Values that are missing or blank come from the next id that has them. Writes ``<out>/merged_ids``
+    (old id and kept id), ``<out>/patients`` and ``<out>/visits``, both whole tables with the kept
+    ids, and returns one row per cluster. Everything is aggregated by id, so a patient with a third
+    of all visits is combined before the shuffle.
+    """
+    spark = tables.spark
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    clusters = duplicate_patient_match(tables.patient_snapshots, on)
+    kept_ids = stored(clusters.select("patient_id", F.col("cluster_id").alias("kept_id")), "merged_ids")
+    kept = F.coalesce("kept_id", "patient_id")
+    snapshot = _on(tables.patient_snapshots, "snapshot_date", on).dropDuplicates(["patient_id"]).join(kept_ids, "patient_id", "left")
+    columns = [c for c in tables.patient_snapshots.columns if c not in ("patient_id", "snapshot_date")]
+    alone = F.col("kept_id").isNull()
+    filled = [F.min_by(c, F.when(alone | (F.trim(F.col(c).cast("string")) != ""), F.col("patient_id"))).alias(c) for c in columns]
+    patients = stored(snapshot.withColumn("_kept", kept).groupBy("_kept").agg(F.count("kept_id").alias("merged_ids"), *filled).withColumnRenamed("_kept", "patient_id"), "patients")
+
+    visits = visits_as_of(tables.visit_records, [on]).drop("load_date", "is_void")
+    moved = stored(visits.join(kept_ids, "patient_id", "left").withColumn("patient_id", kept).drop("kept_id"), "visits")
+    totals = moved.groupBy("patient_id").agg(F.count(F.lit(1)).alias("visits"), F.sum("charge").cast("decimal(38,4)").alias("total_charge"))
+    return patients.filter("merged_ids > 0").join(totals, "patient_id", "left").select(
+        F.col("patient_id").alias("cluster_id"), "merged_ids", *columns,
+        F.coalesce("visits", F.lit(0)).alias("visits"), F.coalesce("total_charge", F.lit(0)).cast("decimal(38,4)").alias("total_charge"),
+    )

@@ -364,3 +364,35 @@ def changed_rows(wh: Warehouse, loads: Sequence[dt.date]) -> DataFrame:
         charge = F.col("charge") if step == "fact_visits" else F.lit(None)
         parts.append(rows.select(F.col("load_date").alias("run_date"), F.lit(step).alias("step"), F.col(id_col).cast("bigint").alias("id"), action.alias("action"), charge.cast("decimal(19,4)").alias("charge")))
     return reduce(DataFrame.unionByName, parts)
+
+
+#: Fewest patients who may share an area in an export for use outside the clinics.
+LEAST_SHARED = 10
+
+
+def shared_areas(patients: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
+    """Each zip code's ``area``: its longest start that at least ``least`` patients share.
+
+    Patients who find an area at one length no longer count for shorter ones. Whoever never finds
+    one has none. Only the table of zip codes, at most 100,000 rows, is looked at more than once.
+    """
+    zips = patients.filter(F.col("zip_code").between(0, 99999)).groupBy("zip_code").agg(F.count_distinct("patient_id").alias("n"))
+    zips = zips.withColumn("area", F.lit(None).cast("string"))
+    for length in range(5, 0, -1):
+        start = F.substring(F.lpad(F.col("zip_code").cast("string"), 5, "0"), 1, length)
+        left = F.sum(F.when(F.col("area").isNull(), F.col("n"))).over(Window.partitionBy("_start"))
+        zips = zips.withColumn("_start", start).withColumn("area", F.coalesce("area", F.when(left >= least, F.col("_start"))))
+    return zips.select("zip_code", "area")
+
+
+def deidentified_visits(wh: Warehouse, load: dt.date, secret: str) -> DataFrame:
+    """Visit facts without names, ids or days: the month, an area wide enough to hide in, and a code per patient.
+
+    Codes are hashes keyed with ``secret``: one secret gives a patient the same code in every export.
+    """
+    patients = wh.state("dim_patients", load).select("patient_key", "zip_code")
+    visits = wh.state("fact_visits", load).join(patients, "patient_key")
+    code = F.sha2(F.concat_ws(":", F.lit(secret), F.sha2(F.concat_ws(":", F.lit(secret), "patient_id"), 256)), 256)
+    return visits.join(shared_areas(visits.select("patient_id", "zip_code")), "zip_code", "left").select(
+        F.floor(F.col("date_key") / 100).cast("int").alias("visit_month"), "clinic_id", "procedure_id", "charge", "area", code.alias("patient_code")
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +156,11 @@ def duplicate_patient_match(spark, root):
     return operational.duplicate_patient_match(_tables(spark, root).patient_snapshots, LAST_LOAD)
 
 
+def duplicate_patient_merge(spark, root, out: str | None = None):
+    """Merge patients registered under several ids; the merged tables go to ``out``, by default a new folder."""
+    return operational.merge_duplicate_patients(_tables(spark, root), out or scratch_path(spark, "merged_patients"))
+
+
 # ------------------------------------------------------------------------- dimensions
 _TYPE1_COLUMNS = {
     "dim_clinics": ["load_date", "clinic_id", "action", "clinic_name", "city", "state", "zip", "clinic_key"],
@@ -396,6 +402,18 @@ def clinic_reports_export(spark, root, out: str | None = None, run_date: dt.date
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
+def deidentified_visit_export(spark, root, out: str | None = None, secret: str | None = None):
+    """Export the visits without identifying patients to ``out``, by default a new folder, and read them back.
+
+    Give the same ``secret`` again to keep patient codes comparable between exports; by default it is
+    made up and forgotten.
+    """
+    visits = reports.deidentified_visits(current_warehouse(spark, root), LAST_LOAD, secret or secrets.token_hex(32))
+    out = out or scratch_path(spark, "deidentified")
+    visits.write.mode("overwrite").parquet(out)
+    return spark.read.schema(visits.schema).parquet(out)
+
+
 def daily_clinic_revenue(spark, root):
     return reports.daily_clinic_revenue(reports.visit_measures(current_warehouse(spark, root), LAST_LOAD))
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starward.operators.linkage import link_records
 from starward.plans.drops import unusual_reject_days
 from starward.plans.load import MATCHED_FIELDS, MATCHING_KEYS, recognise_patients
-from starward.plans.operational import AllowedValues, allowed_value_check
+from starward.plans.operational import AllowedValues, allowed_value_check, merge_duplicate_patients, visits_as_of
+from starward.plans.reports import shared_areas
+from starward.plans.schedule import LAST_LOAD
+from starward.sources import Tables
+from tests.conftest import data_root
 
 PERSON = "patient_id long, fname string, lname string, email string, address string, city string, state string, zip_code int"
 
@@ -79,3 +85,33 @@ def test_values_outside_a_list(spark, scratch):
     found = Counter(map(tuple, allowed_value_check({"t": df, "u": df}, rules, scratch).collect()))
     assert found == Counter([("t", "state", "WA ", 1), ("t", "state", "wa", 2), ("u", "state", None, 0)])
     assert spark.read.parquet(f"{scratch}/t.state").count() == 3
+
+
+def test_areas_are_wide_enough(spark):
+    rng = random.Random(6)
+    people = [(n, rng.choice([1234, 1235, 1301, 50000, 98101, 98102, 98203, None, -5, 123456])) for n in range(60)]
+    people += [(100 + n, 77777) for n in range(10)]
+    valid = {n: f"{z:05d}" for n, z in people if z is not None and 0 <= z <= 99999}
+    expected: dict[str, str] = {}
+    for length in range(5, 0, -1):
+        left = Counter(z[:length] for n, z in valid.items() if z not in expected)
+        expected |= {z: z[:length] for z in valid.values() if z not in expected and left[z[:length]] >= 10}
+    found = shared_areas(spark.createDataFrame(people * 2, "patient_id long, zip_code int")).collect()
+    assert {f"{r['zip_code']:05d}": r["area"] for r in found} == {z: expected.get(z) for z in valid.values()}
+
+
+def test_merged_patients_keep_all_visits(spark, scratch):
+    tables = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    merged = merge_duplicate_patients(tables, scratch).collect()
+    ids = {r["patient_id"]: r["kept_id"] for r in spark.read.parquet(f"{scratch}/merged_ids").collect()}
+    people = {r["patient_id"]: r for r in tables.patient_snapshots.filter(F.col("snapshot_date") == F.lit(LAST_LOAD)).collect()}
+    visits = visits_as_of(tables.visit_records, [LAST_LOAD]).collect()
+    assert spark.read.parquet(f"{scratch}/visits").count() == len(visits)
+    assert spark.read.parquet(f"{scratch}/patients").count() == len(people) - len(ids) + len(merged)
+    assert {r["cluster_id"] for r in merged} == set(ids.values()) != set()
+    for row in merged:
+        members = sorted(i for i, kept in ids.items() if kept == row["cluster_id"])
+        charges = [v["charge"] for v in visits if v["patient_id"] in members]
+        assert (row["merged_ids"], row["visits"], row["total_charge"]) == (len(members), len(charges), sum(charges))
+        for column in ("fname", "lname", "email", "address", "city", "state", "zip_code"):
+            assert row[column] == next((people[i][column] for i in members if people[i][column] is not None and str(people[i][column]).strip(" ")), None)
