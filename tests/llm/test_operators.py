@@ -22,7 +22,7 @@ from starward.llm.mixing import mix_sources, plan_mix
 from starward.llm.near_dedup import BKTree, drop_near_duplicates, fingerprint_links, shard_masks, simhash_components, text_fingerprint
 from starward.llm.page_wrapper import extract_main_text, infer_wrappers, read_blocks
 from starward.llm.quality_classifier import fit_quality, quality_score
-from starward.llm.quality_rules import filter_quality, judge_quality, measure_text
+from starward.llm.quality_rules import filter_quality, fit_votes, judge_quality, measure_text
 
 DOCS = "doc_id long, text string, source string, quality string"
 
@@ -105,6 +105,32 @@ def test_quality_rules_reject_junk_and_keep_columns(spark, docs):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_votes_for_good_outweigh_a_common_fault(spark):
+    """Of two documents with one fault each, the model keeps the one whose fault good documents have too."""
+    rng = random.Random(11)
+    good = [prose(rng, 120) for _ in range(200)]
+    refrain = ["\n".join([prose(rng, 40), "So it goes on.", prose(rng, 40), "So it goes on."]) for _ in range(20)]  # a repeated line
+    junk = [" ".join(w + rng.choice(["###", "$$$"]) for w in prose(rng, 120).split()) for _ in range(40)]
+    rows = [(i, text) for i, text in enumerate(good + refrain + junk)]
+    judged = {r["doc_id"]: r["quality"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(judged[i]["n_dup_lines"] * 100 > 20 * judged[i]["n_lines"] for i in range(200, 220))
+    assert [i for i in range(260) if judged[i]["kept"]] == list(range(220))
+
+
+def test_vote_model_recovers_planted_rates():
+    rng = np.random.default_rng(5)
+    is_good = rng.random(40_000) < 0.7
+    rates = np.array([[0.95, 0.3], [0.8, 0.4], [0.9, 0.5], [0.99, 0.2], [0.85, 0.6]])
+    cast = np.where(rng.random((40_000, 5)) < np.where(is_good[:, None], rates[:, 0], rates[:, 1]), 1, -1)
+    cast[rng.random(cast.shape) < 0.2] = 0
+    patterns, counts = np.unique(cast, axis=0, return_counts=True)
+    start, up, down = fit_votes(patterns, counts.astype(float), assumed_share=0.0001)
+    assert np.allclose(up, np.log(rates[:, 0] / rates[:, 1]), atol=0.15)
+    assert np.allclose(down, np.log((1 - rates[:, 0]) / (1 - rates[:, 1])), atol=0.3)
+    odds = start + (cast == 1) @ up + (cast == -1) @ down
+    assert ((odds > 0) == is_good).mean() > max(((cast != -1).all(1) == is_good).mean(), 0.85)
+
+
 def test_mix_reaches_targets_and_repeats_rows(spark, docs):
     plan = plan_mix(docs).toPandas()
     total = plan["size"].sum()
