@@ -2,15 +2,16 @@
 
 Each page becomes a WARC record. Its payload goes into a store that keeps equal payloads once,
 under a strong digest, and its exact headers go into a table of their own. Reading back joins the
-two and gives the original records. Of the records with one payload, that of the smallest page id
+two and rebuilds the original records. Of the records with one payload, that of the smallest page id
 is the response and the others are revisits that refer to it.
 
 The digest is SHA-256 with the payload's length. Reading verifies it: every stored payload is
 hashed again, and one that doesn't match its address fails the read. Headers carry the SHA-1 that
-the WARC format asks for.
+the WARC format asks for, and a rebuilt record has to match that too.
 
-Null html is an empty payload. A page id that occurs on several rows gives one record for each row; a null URL is
-written as ``about:blank``. Other columns of the input aren't used.
+Null html is an empty payload. A page id that occurs on several rows gives one record for each row, and null ids come
+after all others: such a row is a revisit if any row with an id has its payload. A null URL is written as
+``about:blank``. Other columns of the input aren't used.
 """
 
 from __future__ import annotations
@@ -51,13 +52,13 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     firsts = spark.read.parquet(f"{path}/payloads").select("address", "first_id")
     listed = rows.select("page_id", "url", _address(F.col("payload")).alias("address"), base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("n_bytes"))
 
-    repeats = (F.col("page_id") != F.col("first_id")) & (F.col("n_bytes") >= least_bytes)
+    repeats = ~F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("n_bytes") >= least_bytes)
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit(BREAK))
 
     def record_id(page: Column) -> Column:
-        return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+        return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
 
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Content-Length: "), F.col("n_bytes").cast("string"), F.lit(BREAK * 2))
     body = F.octet_length(http) + F.when(repeats, 0).otherwise(F.col("n_bytes"))
@@ -81,36 +82,46 @@ def _field(name: str) -> Column:
     return F.regexp_extract("header", rf"\r\n{name}: ([^\r\n]*)\r\n", 1)
 
 
-def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """The archived records, from their headers and payloads.
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived records, rebuilt from their headers and payloads.
 
-    ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` and ``payload_bytes``,
-    the last two computed from the stored payload. ``with_payload`` adds ``payload``, for revisits
-    the one they refer to, and ``record``, the record's exact bytes.
+    ``page_id``, ``url``, ``record_type``, ``refers_to``, the bytes of two forms of the record, and
+    ``header_bytes``, where the payload starts in them: ``record`` as a WARC file holds it, in which a
+    revisit has no payload, and ``original`` with the payload that the page had.
     """
     payloads = spark.read.parquet(f"{path}/payloads").withColumn("actual", _address(F.col("payload")))
     verified = F.when(F.col("actual") == F.col("address"), F.col("address")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("address"))).cast("string"))
-    payloads = payloads.select(
-        verified.alias("address"), base32_sha1(F.col("payload")).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"), *(["payload"] if with_payload else [])
-    )
+    records = spark.read.parquet(f"{path}/headers").join(payloads.select(verified.alias("address"), "payload"), "address")
 
     def page_number(name: str) -> Column:
         return F.regexp_extract(_field(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
-    records = spark.read.parquet(f"{path}/headers").join(payloads, "address")
+    head = F.encode("header", "utf-8")
     return records.select(
         page_number("WARC-Record-ID").alias("page_id"),
         _field("WARC-Target-URI").alias("url"),
         _field("WARC-Type").alias("record_type"),
         page_number("WARC-Refers-To").alias("refers_to"),
-        "payload_digest",
-        "payload_bytes",
-        *(["payload", F.concat(F.encode("header", "utf-8"), F.when(_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))).alias("record")] if with_payload else []),
+        F.when(_field("WARC-Type") == "response", F.concat(head, F.col("payload"))).otherwise(head).alias("record"),
+        F.concat(head, F.col("payload")).alias("original"),
+        F.octet_length(head).alias("header_bytes"),
     )
 
 
+def payload_facts(records: DataFrame) -> DataFrame:
+    """``records`` of ``read_archive`` without their bytes, but with the size and SHA-1 of each payload.
+
+    Both are taken from the rebuilt record. One whose header names another digest fails the read.
+    """
+    payload = F.substring("original", F.col("header_bytes") + 1, F.octet_length("original"))
+    named = F.regexp_extract(F.decode(F.substring("original", F.lit(1), F.col("header_bytes")), "utf-8"), r"\r\nWARC-Payload-Digest: sha1:(\w+)\r\n", 1)
+    found = records.select("page_id", "url", "record_type", "refers_to", F.octet_length(payload).cast("long").alias("payload_bytes"), base32_sha1(payload).alias("payload_digest"), named.alias("named"))
+    differs = F.raise_error(F.concat(F.lit("record differs from its digest "), F.col("named"))).cast("string")
+    return found.withColumn("payload_digest", F.when(F.col("named") == F.col("payload_digest"), F.col("payload_digest")).otherwise(differs)).drop("named")
+
+
 def archive_round_trip(pages: DataFrame) -> DataFrame:
-    """Archive ``pages`` in a new folder of the shared checkpoint folder and read the records back."""
+    """Archive ``pages`` in a new folder of the shared checkpoint folder, rebuild all records and measure their payloads."""
     path = scratch_path(pages.sparkSession, "web-archive")
     write_archive(pages, path)
-    return read_archive(pages.sparkSession, path, with_payload=False)
+    return payload_facts(read_archive(pages.sparkSession, path))

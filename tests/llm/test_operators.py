@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starward.llm import language_model as lm
-from starward.llm.archive import read_archive, write_archive
+from starward.llm.archive import payload_facts, read_archive, write_archive
 from starward.llm.inner_product import top_inner_products
 from starward.llm.line_spread import drop_widespread_lines
 from starward.llm.mixing import mix_sources, plan_mix
@@ -146,18 +146,26 @@ def test_mix_reaches_targets_and_repeats_rows(spark, docs):
 def test_archive_returns_every_record(spark, scratch):
     rows = [(3, "http://a", "<p>x</p>"), (1, "http://b", "<p>x</p>"), (2, None, None), (7, "http://c", ""), (8, "http://d", "é\r\n\r\n" * 5000), (9, "http://e", "<p>x</p>")]
     write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("address", F.lit("x")), f"{scratch}/a")
-    found = {r["page_id"]: r for r in read_archive(spark, f"{scratch}/a").collect()}
+    records = read_archive(spark, f"{scratch}/a")
+    found, facts = ({r["page_id"]: r for r in table.collect()} for table in (records, payload_facts(records)))
     first = {"<p>x</p>": 1, "": 2, rows[4][2]: 8}
     for page, url, html in rows:
-        data, r = (html or "").encode(), found[page]
-        assert bytes(r["payload"]) == data and r["payload_bytes"] == len(data)
-        assert r["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
+        data, r, fact = (html or "").encode(), found[page], facts[page]
+        assert bytes(r["original"])[r["header_bytes"] :] == data and fact["payload_bytes"] == len(data)
+        assert fact["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
         head = first[html or ""]
         assert (r["record_type"], r["refers_to"]) == (("response", None) if head == page else ("revisit", head))
         block = bytes(r["record"]).partition(b"\r\n\r\n")
         assert int(block[0].rpartition(b"Content-Length: ")[2]) == len(block[2])
 
 
+def test_archive_keeps_pages_without_an_id(spark, scratch):
+    rows = [(None, "http://a", "<p>x</p>"), (4, "http://b", "<p>x</p>"), (None, "http://c", "<p>y</p>")]
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/a")
+    found = {r["url"]: (r["page_id"], r["record_type"], r["refers_to"]) for r in payload_facts(read_archive(spark, f"{scratch}/a")).collect()}
+    assert found == {"http://a": (None, "revisit", 4), "http://b": (4, "response", None), "http://c": (None, "response", None)}
+
+
 def test_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 1, (300, 12)) * rng.exponential(1, (300, 1))
