@@ -4,8 +4,9 @@ Pages of one host come from a few templates. A wrapper describes them as a union
 a tree of elements that are required, optional ``(...)?`` or repeated ``(...)+``, with text slots. It
 is inferred by aligning the host's pages with it one after another. Where a page's next element
 doesn't match the wrapper's, an earlier match means a repeated group, a later one means that what
-lies between is optional, and none means a new optional element. Slots whose text never changes
-belong to the template, the others hold content.
+lies between is optional, and none means a new optional element. Every page is then matched with its
+host's wrapper, which gives each of its blocks a slot. Slots whose text never changes belong to the
+template, the others hold content.
 
 Wrappers merge like the pages they come from, so each task aligns its own pages and only one
 small tree per task and host is shuffled.
@@ -25,7 +26,7 @@ import json
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -38,8 +39,11 @@ TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 TAG_PART = re.compile(r"=\s*([\"'])|>")
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
-#: A label path that ends in a heading.
-HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
+#: Elements nested deeper than this share the slot of the last one that isn't.
+DEEPEST = 100
+
+#: The label of a heading.
+HEADING = re.compile(r"h[1-6](\.|$)")
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -78,6 +82,7 @@ class Element:
     chars: int = 0
     low: int = 0  # smallest and largest hash of the text: equal if it never changes
     high: int = 0
+    blocks: list[int] = field(default_factory=list)  # in the tree of one page: which of its blocks are here
 
     def add_text(self, digest: int, chars: int) -> None:
         self.low, self.high = (min(self.low, digest), max(self.high, digest)) if self.texts else (digest, digest)
@@ -91,6 +96,11 @@ class Element:
     def from_list(x: list) -> Element:
         return Element(x[0], x[1], bool(x[2]), bool(x[3]), [Element.from_list(c) for c in x[8]], x[4], x[5], x[6], x[7])
 
+    @staticmethod
+    def of_slots(x: list) -> Element:
+        """The tree of ``template_slots``; ``texts`` is 1 for template text."""
+        return Element(x[0], texts=x[1], children=[Element.of_slots(c) for c in x[2]])
+
     def expression(self) -> str:
         """The wrapper as a union-free expression."""
         inner = " ".join(([("#text" if self.low != self.high else "text")] if self.texts else []) + [c.expression() for c in self.children])
@@ -98,6 +108,13 @@ class Element:
         return f"({body})+" if self.repeated and not self.optional else f"({body})*" if self.repeated else f"({body})?" if self.optional else body
 
 
+def _counterpart(children: list[Element], label: str, at: int) -> int | None:
+    """The child that an element with ``label`` matches after child ``at``: the next one, else the nearest before."""
+    ahead = (i for i in range(at, len(children)) if children[i].label == label)
+    behind = (i for i in range(min(at, len(children)) - 1, -1, -1) if children[i].label == label)
+    return next(ahead, next(behind, None))
+
+
 def align(wrapper: Element, page: Element) -> None:
     """Widen ``wrapper`` so that it also describes ``page``, which may itself be a wrapper."""
     before = wrapper.seen
@@ -108,17 +125,18 @@ def align(wrapper: Element, page: Element) -> None:
         wrapper.low, wrapper.high = (min(wrapper.low, page.low), max(wrapper.high, page.high)) if wrapper.texts else (page.low, page.high)
         wrapper.texts += page.texts
         wrapper.chars += page.chars
+    if not before:  # the first page is the first wrapper
+        wrapper.children = page.children
+        return
     at, matched, children = 0, set(), wrapper.children
     for part in page.children:
-        found = next((i for i in range(at, len(children)) if children[i].label == part.label), None)
-        if found is None:
-            found = next((i for i in range(at - 1, -1, -1) if children[i].label == part.label), None)
-            if found is not None:  # the page went back: what lies between comes again
-                for again in children[found : at + 1]:
-                    again.repeated = True
+        found = _counterpart(children, part.label, at)
+        if found is not None and found < at:  # the page went back: what lies between comes again
+            for again in children[found : at + 1]:
+                again.repeated = True
         if found is None:
             new = Element.from_list(part.to_list())
-            new.optional |= before > 0
+            new.optional = True
             found = min(at + 1, len(children)) if children else 0
             children.insert(found, new)
             matched = {i + (i >= found) for i in matched}
@@ -132,6 +150,39 @@ def align(wrapper: Element, page: Element) -> None:
         child.optional |= i not in matched
 
 
+def template_slots(wrapper: Element, least_pages: int) -> list:
+    """The wrapper's slots as nested ``[label, whether it is template text, children]``.
+
+    Template text is the same on all of at least ``least_pages`` pages. Headings never are, since
+    articles of one kind share them, nor is anything in a repeated group: its number varies by page.
+    """
+
+    def slots(node: Element, heading: bool, repeated: bool) -> list:
+        heading |= bool(HEADING.match(node.label))
+        repeated |= node.repeated
+        fixed = node.texts >= least_pages and node.low == node.high and not heading and not repeated
+        return [node.label, int(fixed), [slots(c, heading, repeated) for c in node.children]]
+
+    return slots(wrapper, False, False)
+
+
+def template_blocks(slots: list, page: Element) -> set[int]:
+    """The blocks of ``page`` that its match with the wrapper's ``slots`` puts in template slots."""
+    found: set[int] = set()
+    todo = [(Element.of_slots(slots), page)]
+    while todo:
+        wrapper, node = todo.pop()
+        if wrapper.texts:
+            found.update(node.blocks)
+        at = 0
+        for part in node.children:
+            place = _counterpart(wrapper.children, part.label, at)
+            if place is not None:  # a page's own element that the wrapper lacks holds content
+                todo.append((wrapper.children[place], part))
+                at = place
+    return found
+
+
 def read_tokens(source: str) -> Iterator[tuple[str | None, bool, str]]:
     """Tags as (name, whether it is an end tag, attributes) and texts as (none, false, text), in one pass.
 
@@ -206,6 +257,7 @@ def read_blocks(source: str) -> list[Block]:
     blocks: list[Block] = []
     # Open elements: tag, label path, outside the article, inside an article element, in a link.
     stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+    still_open = Counter()  # how many open elements each tag has
     text: list[str] = []
     place, linked = stack[0], 0
 
@@ -217,6 +269,10 @@ def read_blocks(source: str) -> list[Block]:
         text.clear()
         linked = 0
 
+    def close_from(i: int) -> None:
+        still_open.subtract(e[0] for e in stack[i:])
+        del stack[i:]
+
     for tag, ends, content in read_tokens(source):
         if tag is None:
             if stack[-1][2] or not text:
@@ -229,12 +285,10 @@ def read_blocks(source: str) -> list[Block]:
                 linked += len(content)
             continue
         if ends:
-            if any(e[0] == tag for e in stack):
+            if still_open[tag] > 0:
                 if tag not in INLINE:
                     end_block()
-                while stack[-1][0] != tag:
-                    stack.pop()
-                stack.pop()
+                close_from(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             elif tag == "p":
                 end_block()
             continue
@@ -247,11 +301,12 @@ def read_blocks(source: str) -> list[Block]:
         if tag not in INLINE:
             end_block()
             closes, limits = ENDS.get(tag, ("", ()))
+            closed = {"p", *closes.split()}
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in limits:
+                if stack[i][0] in limits or not any(still_open[t] > 0 for t in closed):
                     break
-                if stack[i][0] == "p" or stack[i][0] in closes.split():
-                    del stack[i:]
+                if stack[i][0] in closed:
+                    close_from(i)
         label, words, hidden = _label(tag, content)
         _, path, outside, in_article, in_link = stack[-1]
         root = tag in ("html", "body", "main", "article")
@@ -260,7 +315,9 @@ def read_blocks(source: str) -> list[Block]:
         if tag in INLINE:
             stack.append((tag, path, outside, in_article, in_link or tag == "a"))
         else:
-            stack.append((tag, f"{path}/{label}", outside, in_article or tag in ("article", "main") or "main" in words and not outside, in_link))
+            path = f"{path}/{label}" if len(stack) <= DEEPEST else path
+            stack.append((tag, path, outside, in_article or tag in ("article", "main") or "main" in words and not outside, in_link))
+        still_open[tag] += 1
     end_block()
     return blocks
 
@@ -268,7 +325,7 @@ def read_blocks(source: str) -> list[Block]:
 def page_tree(blocks: list[Block]) -> Element:
     """The elements of one page that lead to text. Neighbours with one label become one repeated element."""
     root = Element("")
-    for block in blocks:
+    for i, block in enumerate(blocks):
         node = root
         for label in block.path.split("/")[1:]:
             if not node.children or node.children[-1].label != label:
@@ -276,31 +333,23 @@ def page_tree(blocks: list[Block]) -> Element:
             node = node.children[-1]
         node.repeated |= node.texts > 0
         node.add_text(zlib.crc32(block.text.encode()), len(block.text))
+        node.blocks.append(i)
     return root
 
 
-def _fields(wrapper: Element) -> dict[str, Element]:
-    """Text slots by their path; slots that share a path count as one."""
-    found: dict[str, Element] = {}
-    todo = [("", wrapper)]
-    while todo:
-        path, node = todo.pop()
-        if node.texts:
-            if path in found:
-                both = found[path]
-                both.low, both.high, both.texts, both.chars = min(both.low, node.low), max(both.high, node.high), both.texts + node.texts, both.chars + node.chars
-            else:
-                found[path] = Element(node.label, texts=node.texts, chars=node.chars, low=node.low, high=node.high)
-        todo += [(f"{path}/{c.label}", c) for c in node.children]
-    return found
+def _chars(node: Element, in_article: bool = False) -> tuple[int, int]:
+    """Characters of text below ``node``: those in article or main elements, and all."""
+    in_article |= bool(re.match(r"(article|main)\b", node.label))
+    parts = [_chars(c, in_article) for c in node.children]
+    return node.chars * in_article + sum(p[0] for p in parts), node.chars + sum(p[1] for p in parts)
 
 
-def main_text(blocks: list[Block], fixed: frozenset[str], article_only: bool) -> str:
-    """The article's blocks. ``fixed`` holds the paths of template text."""
-    inside = [b for b in blocks if not b.outside]
+def main_text(blocks: list[Block], article_only: bool = False, template: Collection[int] = ()) -> str:
+    """The article's blocks. ``template`` holds the positions of template text."""
+    inside = [b for i, b in enumerate(blocks) if not b.outside and i not in template]
     if any(b.in_article for b in inside) and (article_only or sum(len(b.text) for b in inside if b.in_article) * 2 > sum(len(b.text) for b in inside)):
         inside = [b for b in inside if b.in_article]
-    return "\n\n".join(b.text for b in inside if b.path not in fixed and (b.in_article or b.linked < 0.8 * len(b.text)))
+    return "\n\n".join(b.text for b in inside if b.in_article or b.linked < 0.8 * len(b.text))
 
 
 def _host(url_col: str) -> F.Column:
@@ -308,33 +357,25 @@ def _host(url_col: str) -> F.Column:
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 5) -> DataFrame:
-    """One wrapper per host: ``host``, ``expression``, ``fixed`` (paths of template text), ``article_only``.
+    """One wrapper per host: ``host``, ``expression``, ``slots`` (see ``template_slots``), ``article_only``.
 
-    Text counts as template text if it is the same on all of at least ``least_pages`` pages while
-    other text on them varies. Headings never do: articles of one kind share them. Equal pages say nothing about a template, and count once.
+    ``slots`` is null if the host has no template text. Equal pages say nothing about a template, and count once.
     """
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, Element] = {}
-        found_on: dict[str, Counter] = {}
         for batch in batches:
             for host, source in zip(batch["host"], batch["html"]):
-                blocks = read_blocks(source)
-                align(wrappers.setdefault(host, Element("", seen=0)), page_tree(blocks))
-                found_on.setdefault(host, Counter()).update({b.path for b in blocks})
-        yield pd.DataFrame({"host": list(wrappers), "tree": [json.dumps(w.to_list()) for w in wrappers.values()], "found_on": [json.dumps(n) for n in found_on.values()]}, dtype=object)
+                align(wrappers.setdefault(host, Element("", seen=0)), page_tree(read_blocks(source)))
+        yield pd.DataFrame({"host": list(wrappers), "tree": [json.dumps(w.to_list()) for w in wrappers.values()]}, dtype=object)
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         wrapper = Element("", seen=0)
         for tree in sorted(parts["tree"]):
             align(wrapper, Element.from_list(json.loads(tree)))
-        slots, n_pages = _fields(wrapper), Counter()
-        for counts in parts["found_on"]:
-            n_pages.update(json.loads(counts))
-        varied = sum(f.low != f.high for f in slots.values())
-        fixed = [path for path, f in slots.items() if f.low == f.high and n_pages[path] >= least_pages and varied and not HEADING.search(path)]
-        inside = sum(f.chars for path, f in slots.items() if re.search(r"/(article|main)\b", path))
-        return pd.DataFrame({"host": [parts["host"].iloc[0]], "expression": [wrapper.expression()], "fixed": [fixed], "article_only": [2 * inside > sum(f.chars for f in slots.values())]})
+        slots = json.dumps(template_slots(wrapper, least_pages))
+        inside, every = _chars(wrapper)
+        return pd.DataFrame({"host": [parts["host"].iloc[0]], "expression": [wrapper.expression()], "slots": [slots if ", 1, [" in slots else None], "article_only": [2 * inside > every]})
 
     source = F.coalesce(F.col(f"`{html_col}`"), F.lit(""))
     rows = pages.select(_host(url_col).alias("host"), source.alias("html")).withColumn("digest", F.md5("html"))
@@ -343,16 +384,20 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     marked = join_small(rows, copied, (F.col("host") == F.col("copied_host")) & (F.col("digest") == F.col("copied_digest")), "left")
     once = marked.filter("copied_host is not null").groupBy("host", "digest").agg(F.first("html").alias("html")).select("host", "html")
     distinct = marked.filter("copied_host is null").select("host", "html").unionByName(once)
-    trees = distinct.mapInPandas(learn, "host string, tree string, found_on string")
-    return trees.groupBy("host").applyInPandas(merge, "host string, expression string, fixed array<string>, article_only boolean")
+    trees = distinct.mapInPandas(learn, "host string, tree string")
+    return trees.groupBy("host").applyInPandas(merge, "host string, expression string, slots string, article_only boolean")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page; blocks are joined by blank lines."""
-    wrappers = stored(infer_wrappers(pages, url_col, html_col), "page-wrappers").select(F.col("host").alias("wrapper_host"), "fixed", "article_only")
+    wrappers = stored(infer_wrappers(pages, url_col, html_col), "page-wrappers").select(F.col("host").alias("wrapper_host"), "slots", "article_only")
+
+    def text_of(source: str, slots: str | None, article_only: bool) -> str:
+        blocks = read_blocks(source)
+        return main_text(blocks, bool(article_only), template_blocks(json.loads(slots), page_tree(blocks)) if slots else ())
 
-    def extract(source: pd.Series, fixed: pd.Series, article_only: pd.Series) -> pd.Series:
-        return pd.Series([main_text(read_blocks(s), frozenset(f if f is not None else ()), bool(a)) for s, f, a in zip(source, fixed, article_only)], dtype=object)
+    def extract(source: pd.Series, slots: pd.Series, article_only: pd.Series) -> pd.Series:
+        return pd.Series([text_of(*row) for row in zip(source, slots, article_only)], dtype=object)
 
     rows = pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), _host(url_col).alias("host"), F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"))
-    return join_small(rows, wrappers, F.col("host") == F.col("wrapper_host"), "left").select("page_id", "url", F.pandas_udf(extract, "string")("html", "fixed", "article_only").alias("text"))
+    return join_small(rows, wrappers, F.col("host") == F.col("wrapper_host"), "left").select("page_id", "url", F.pandas_udf(extract, "string")("html", "slots", "article_only").alias("text"))

@@ -217,9 +217,10 @@ def test_scripts_end_at_their_own_end_tag():
 
 def test_a_long_page_with_an_open_quote_is_read_in_linear_time():
     start = time.process_time()
-    for piece in ('<p class="x>text ', "<p don't=1>text ", "<", "<!-", "< p =' "):
+    for piece in ('<p class="x>text ', "<p don't=1>text ", "<", "<!-", "< p =' ", "<div>", "<b>", "<ul><li>"):
         read_blocks(piece * (1_000_000 // len(piece)) + "<p>end</p>")
-    assert time.process_time() - start < 30
+    read_blocks("<div>" * 100_000 + "</i>" * 100_000)
+    assert time.process_time() - start < 60
     assert read_blocks("<p class='open>one</p><p>two</p>")[-1].text == "two"
 
 
@@ -229,6 +230,14 @@ def test_headings_that_all_pages_share_stay(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Summary\n\nPage {i}" for i in range(8)}
 
 
+def test_a_template_paragraph_after_a_figure_has_its_own_slot(spark):
+    page = "<article><p>Text {0}</p><figure><figcaption>Seen {0}</figcaption></figure><p>All pictures are ours.</p>{1}</article>"
+    rows = [(i, "http://x.org", page.format(i, "<ul><li>same</li></ul>" * (i % 3))) for i in range(9)] + [(9, "http://x.org", "<div>" * 3000 + "<p>Deep")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+    assert found == {i: "\n\n".join([f"Text {i}", f"Seen {i}"] + ["same"] * (i % 3)) for i in range(9)} | {9: "Deep"}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<article><h1>Long title</h1><p>One</p><p>Two</p>{0}</article>"
     cells = "<table><tr>" + "<td>same</td>" * 6 + "</tr></table>"
