@@ -7,6 +7,7 @@ from starward.operators.merge import (
     MergeError,
     any_changed,
     changed_columns,
+    changed_ranges,
     classify,
     fact_merge,
     scd1_merge,
@@ -22,6 +23,7 @@ __all__ = [
     "assign_surrogate_keys",
     "bucket_numbers",
     "changed_columns",
+    "changed_ranges",
     "classify",
     "connected_components",
     "dependency_profile",

@@ -39,6 +39,21 @@ def changed_columns(pairs: Sequence[tuple[str, Column, Column]]) -> Column:
     return F.nullif(names, F.lit(""))
 
 
+def changed_ranges(snapshots: DataFrame, date_col: str, nxt: DataFrame, id_range: Column) -> DataFrame:
+    """The ranges of ids in which a snapshot differs from the one before it: ``date_col`` and ``_range``.
+
+    ``nxt`` holds each date with the following one as ``_next``. A range's digest is two sums over
+    independent hashes of its rows and their number, so only one small row per task and range is
+    shuffled. Repeated rows can make a range look changed, never unchanged.
+    """
+    marked = [part for c in snapshots.columns if c != date_col for part in (F.col(c), F.col(c).isNull())]  # hashes skip nulls
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *marked).cast("decimal(20,0)")) for seed in (1, 2)]
+    digests = snapshots.groupBy(date_col, id_range.alias("_range")).agg(F.struct(F.count(F.lit(1)), *hashes).alias("_now"))
+    before = digests.join(nxt, date_col).filter("_next IS NOT NULL").select(F.col("_next").alias(date_col), "_range", F.col("_now").alias("_then"))
+    both = digests.join(before, [date_col, "_range"], "full_outer")
+    return both.filter(~F.col("_now").eqNullSafe(F.col("_then"))).select(date_col, "_range")
+
+
 def check_source(source: DataFrame, keys: Sequence[str], allow_empty: bool, duplicates: bool = True) -> None:
     """Refuse an empty source unless ``allow_empty``, and (with ``duplicates``) one with repeated keys.
 

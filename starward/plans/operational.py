@@ -18,6 +18,7 @@ from starward.functions import span_end
 from starward.operators import (
     as_of_intervals,
     changed_columns,
+    changed_ranges,
     connected_components,
     dependency_profile,
     duplicate_keys,
@@ -262,14 +263,15 @@ def next_dates(dates: DataFrame, col: str, next_col: str) -> DataFrame:
     return dates.withColumn(next_col, F.lead(col).over(Window.orderBy(col)))
 
 
-def with_previous_snapshot(snapshots: DataFrame, id_col: str) -> DataFrame:
+def with_previous_snapshot(snapshots: DataFrame, id_col: str, nxt: DataFrame | None = None) -> DataFrame:
     """Full outer join of each snapshot with the one before it, on the id.
 
     Returns ``snapshot_date``, the id, ``_in_cur``, ``_in_prev`` and ``cur_<c>``/``prev_<c>`` for
     every other column. The previous date of each snapshot comes from the small table of
-    distinct snapshot dates, so each row is read once as current and once as previous.
+    distinct snapshot dates, so each row is read once as current and once as previous. Pass those
+    dates with their next ones as ``nxt`` if ``snapshots`` lacks some.
     """
-    nxt = next_dates(snapshots.select("snapshot_date").distinct(), "snapshot_date", "_next")
+    nxt = nxt if nxt is not None else next_dates(snapshots.select("snapshot_date").distinct(), "snapshot_date", "_next")
     values = [c for c in snapshots.columns if c not in (id_col, "snapshot_date")]
     cur = snapshots.select("snapshot_date", id_col, *[F.col(c).alias(f"cur_{c}") for c in values], F.lit(True).alias("_in_cur"))
     prev = (
@@ -283,32 +285,59 @@ def with_previous_snapshot(snapshots: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+def _classified(entity: str, snaps: DataFrame, id_col: str, nxt: DataFrame | None = None) -> DataFrame:
+    """Each id of consecutive snapshots with what happened to it; see ``snapshot_diff``."""
+    values = [c for c in snaps.columns if c not in (id_col, "snapshot_date")]
+    j = with_previous_snapshot(snaps, id_col, nxt)
+    diff = changed_columns([(c, F.col(f"cur_{c}"), F.col(f"prev_{c}")) for c in values])
+    action = (
+        F.when(F.col("_in_cur") & ~F.col("_in_prev"), F.lit("insert"))
+        .when(~F.col("_in_cur"), F.lit("delete"))
+        .when(diff.isNotNull(), F.lit("update"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return j.select(
+        F.lit(entity).alias("entity"),
+        "snapshot_date",
+        F.col(id_col).cast("bigint").alias("id"),
+        action.alias("action"),
+        F.when(F.col("_in_cur") & F.col("_in_prev"), diff).alias("changed_columns"),
+    )
+
+
 def snapshot_diff(tables: Tables) -> DataFrame:
     """Every id of consecutive snapshots classified insert, delete, update or unchanged."""
+    parts = [_classified(entity, getattr(tables, name).dropDuplicates(["snapshot_date", id_col]), id_col) for entity, name, id_col in SNAPSHOT_ENTITIES]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def snapshot_changes(tables: Tables, width: int = 256) -> DataFrame:
+    """The inserted, updated and deleted ids of ``snapshot_diff``, found without joining whole snapshots.
+
+    Ids are cut into ranges of ``width``. Only ranges whose digest differs from that of the snapshot
+    before are joined row by row, so the rows that travel are in proportion to the changes.
+    """
     parts = []
     for entity, name, id_col in SNAPSHOT_ENTITIES:
-        snaps = getattr(tables, name).dropDuplicates(["snapshot_date", id_col])
-        values = [c for c in snaps.columns if c not in (id_col, "snapshot_date")]
-        j = with_previous_snapshot(snaps, id_col)
-        diff = changed_columns([(c, F.col(f"cur_{c}"), F.col(f"prev_{c}")) for c in values])
-        action = (
-            F.when(F.col("_in_cur") & ~F.col("_in_prev"), F.lit("insert"))
-            .when(~F.col("_in_cur"), F.lit("delete"))
-            .when(diff.isNotNull(), F.lit("update"))
-            .otherwise(F.lit("unchanged"))
-        )
-        parts.append(
-            j.select(
-                F.lit(entity).alias("entity"),
-                "snapshot_date",
-                F.col(id_col).cast("bigint").alias("id"),
-                action.alias("action"),
-                F.when(F.col("_in_cur") & F.col("_in_prev"), diff).alias("changed_columns"),
-            )
-        )
+        snaps = getattr(tables, name)
+        nxt = next_dates(snaps.select("snapshot_date").distinct(), "snapshot_date", "_next")
+        id_range = F.floor(F.col(id_col) / width)
+        touched = changed_ranges(snaps, "snapshot_date", nxt, id_range).checkpoint()
+        before = touched.join(nxt.select(F.col("snapshot_date").alias("_before"), F.col("_next").alias("snapshot_date")), "snapshot_date")
+        needed = touched.unionByName(before.select(F.col("_before").alias("snapshot_date"), "_range")).distinct()
+        rows = snaps.withColumn("_range", id_range).join(_sized(needed), ["snapshot_date", "_range"], "left_semi")
+        found = _classified(entity, rows.drop("_range").dropDuplicates(["snapshot_date", id_col]), id_col, nxt)
+        # A range read only as the state before a change was not itself compared with the one before it.
+        compared = found.withColumn("_range", F.floor(F.col("id") / width)).join(_sized(touched), ["snapshot_date", "_range"], "left_semi")
+        parts.append(compared.filter("action != 'unchanged'").select("entity", "snapshot_date", "id", "action", "changed_columns"))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _sized(ranges: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """``ranges``, to be broadcast if there are few enough."""
+    return F.broadcast(ranges) if ranges.count() <= most_rows else ranges
+
+
 def procedure_price_history(procedure_catalog: DataFrame) -> DataFrame:
     """List-price changes between consecutive catalog snapshots."""
     snaps = procedure_catalog.dropDuplicates(["snapshot_date", "procedure_id"]).select("snapshot_date", "procedure_id", "charge")

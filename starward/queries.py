@@ -148,6 +148,10 @@ def snapshot_diff(spark, root):
     return operational.snapshot_diff(_tables(spark, root))
 
 
+def snapshot_changes(spark, root):
+    return operational.snapshot_changes(_tables(spark, root))
+
+
 def procedure_price_history(spark, root):
     return operational.procedure_price_history(_tables(spark, root).procedure_catalog)
 
