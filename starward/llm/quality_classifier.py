@@ -62,7 +62,7 @@ def _linear_and_pairs(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray,
 
 def text_inputs(text: bytes, word_slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Slots and values of one UTF-8 text. Words share a total of one; each structure level is one."""
-    n, chars, symbols, lines, dup_lines, repeats, upper, distinct, closed, marked = measure_text(text)
+    n, chars, symbols, lines, dup_lines, repeats, upper, distinct, closed, marked, *_ = measure_text(text)
     words = set(text.lower().split())
     slots = np.fromiter(map(zlib.crc32, words), dtype=np.int64, count=len(words)) % word_slots
     per_word, per_line = max(n, 1), max(lines, 1)
