@@ -21,7 +21,7 @@ from starward.llm.line_spread import drop_widespread_lines
 from starward.llm.mixing import mix_sources, plan_mix
 from starward.llm.near_dedup import BKTree, drop_near_duplicates, fingerprint_links, shard_masks, simhash_components, text_fingerprint
 from starward.llm.page_wrapper import extract_main_text, infer_wrappers, read_blocks
-from starward.llm.quality_classifier import fit_quality, quality_score
+from starward.llm.quality_classifier import LEVELS, fit_quality, quality_score, text_inputs
 from starward.llm.quality_rules import filter_quality, fit_votes, judge_quality, measure_text
 
 DOCS = "doc_id long, text string, source string, quality string"
@@ -246,6 +246,13 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found[3] == "Long title\n\nOne\n\nTwo\n\nSaid" and found[8].count("same") == 6
 
 
+def test_classifier_inputs_are_words_and_nine_levels():
+    for text, words in ((b"", 0), (b"One two. Two THREE!", 4)):
+        slots, values = text_inputs(text, 1000)
+        assert len(slots) == len(values) == words + 9
+        assert [int(s - 1000) // LEVELS for s in slots[words:]] == list(range(9))
+
+
 def test_classifier_on_held_out_rows(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 80) if i % 3 else " ".join(w + "$$" for w in prose(rng, 80).split()), int(i % 3 > 0)) for i in range(300)] + [(400, None, None), (401, "", 1)]
