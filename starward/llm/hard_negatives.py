@@ -129,6 +129,7 @@ def _search(blocks: DataFrame, anchors: DataFrame, groups: int, anchor_rows: int
     """``look(block, anchor vector, anchor)`` for every block of vectors and every anchor.
 
     Anchors are gathered into lists of about ``anchor_rows`` and sent once to each of ``groups`` groups of blocks.
+    They travel by a shuffle: their copies for all groups together would be too large to broadcast.
     """
     lists = max(1, -(-anchors.count() // anchor_rows))
     gathered = anchors.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(lists)).alias("list")).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
@@ -143,7 +144,7 @@ def _search(blocks: DataFrame, anchors: DataFrame, groups: int, anchor_rows: int
                 found = [hit for a, v in zip(row["anchors"], vectors.astype(block.columns.dtype)) for hit in look(block, v, a)]
                 yield pd.DataFrame(found, columns=["anchor", "positive", "vec_id", "score"]).astype("int64").astype({"positive": "int32"})
 
-    return dealt.join(sent, "group").drop("group", "block").mapInPandas(run, FOUND)
+    return dealt.repartition(groups, "group").join(sent.repartition(groups, "group").hint("merge"), "group").drop("group", "block").mapInPandas(run, FOUND)
 
 
 def _first(found: DataFrame, by: list[str], k: int) -> DataFrame:

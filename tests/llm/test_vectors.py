@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starward.llm.hard_negatives import ColumnBlock, mine_hard_negatives
+from starward.llm.common import stored
+from starward.llm.hard_negatives import BLOCK, ColumnBlock, _search, mine_hard_negatives
 from starward.llm.whitening import spectral_components, whiten
 
 ROWS = "vec_id long, embedding array<double>, label int, rank string, anchor int"
@@ -42,6 +43,14 @@ def mined_by_loops(rows: list[tuple]) -> list[tuple]:
     return sorted(out)
 
 
+def test_anchors_are_shuffled_to_the_blocks(spark, capsys):
+    """Each group of blocks gets a copy of all anchors; together they may be far too large to broadcast."""
+    blocks = stored(spark.createDataFrame([(0, [1], [0], 2, b"\0\0")], BLOCK), "blocks")
+    anchors = stored(spark.createDataFrame([(0, [1])], "anchor long, v array<long>"), "anchors")
+    _search(blocks, anchors, groups=4, anchor_rows=10, look=None).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("block_rows", [7, 8192])
 def test_hard_negatives_equal_a_plain_search(spark, block_rows):
     rows = made_up(150)
