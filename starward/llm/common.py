@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starward.session import scratch_path
+from starward.session import stored as stored
 
 #: The ASCII white-space characters that separate words.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -17,16 +17,6 @@ WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    Cuts the lineage: a lost executor costs one step, and later steps don't repeat the work.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(name: str) -> Column:
     """The text column ``name`` as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.encode(F.col(f"`{name}`"), "utf-8"), F.lit(b""))

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starward.session import stored
+
 
 @dataclass
 class DropFolder:
@@ -31,7 +33,8 @@ def read_drop_folder(spark: SparkSession, root: str) -> DropFolder:
 
     ``file_path`` is the path relative to ``root``; ``site_code`` its first folder; ``kind`` the
     text after the eight date digits of the file name. Lines keep their text exactly, except
-    that a trailing carriage return (CRLF files) is dropped.
+    that a trailing carriage return (CRLF files) is dropped. The files are opened once: the numbered
+    lines are stored in the checkpoint folder, as a tree of many small files is slow to read.
     """
     base = root.rstrip("/")
     raw = (
@@ -54,10 +57,10 @@ def read_drop_folder(spark: SparkSession, root: str) -> DropFolder:
     splits = splits.select("_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     numbered = raw.withColumn("_place", place).join(splits, ["_path", "_block"])
     numbered = numbered.withColumn("line_no", (F.col("_place") + F.col("_before")).cast("int")).drop("_block", "_pos", "_place", "_before")
-    relative = F.regexp_extract(F.col("_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
-    numbered = numbered.withColumn("file_path", relative).withColumn(
+    numbered = numbered.withColumn("file_path", F.substring_index("_path", "/", -3)).withColumn(
         "delivery_id", F.abs(F.xxhash64(F.col("_path"), F.col("_mtime")))
     )
+    numbered = stored(numbered.drop("_path"), "drop-lines")
     file_name = F.element_at(F.split("file_path", "/"), -1)
     drop_files = numbered.filter(F.col("line_no") == 1).select(
         "delivery_id",

@@ -30,6 +30,7 @@ def test_drop_folder_reads_deliveries_and_lines(spark, scratch):
         ["FName,LName,Email,Address,City,State,ZipCode", 'Ann,Lee,ann@example.com,"1 Main St, Apt 2",Town,WA,98001', "Bo,,bo@example,,,,"],
     )
     folder = read_drop_folder(spark, root)
+    assert not any(f.endswith(".csv") for part in (folder.drop_files, folder.visit_lines) for f in part.inputFiles())  # opened once
     files = {r["file_path"]: r for r in folder.drop_files.collect()}
     assert set(files) == {
         "north_01/desk1/20240102Visits.csv",
