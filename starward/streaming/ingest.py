@@ -2,8 +2,9 @@
 
 Deliveries land in a folder as they arrive:
 
-* ``<landing>/visit_lines/delivery_id=<id>/`` and ``<landing>/patient_lines/delivery_id=<id>/``
-  hold each delivery's lines (``line_no``, ``line``), written before the delivery is announced;
+* ``<landing>/visit_lines/arrived_on=<date>/`` and ``<landing>/patient_lines/arrived_on=<date>/``
+  hold the lines (``delivery_id``, ``line_no``, ``line``) of the deliveries that arrived on that
+  day, written before they are announced;
 * ``<landing>/deliveries/`` receives manifest files (at any depth), one row per delivery with the
   columns of ``drop_files``; a file's arrival announces its deliveries.
 
@@ -12,21 +13,25 @@ deliveries seen so far. It numbers redeliveries and passes each delivery on once
 announced again; a timer drops the state of paths that have been silent for a year. Each
 micro-batch then, in ``foreachBatch``:
 
-1. parses the batch's visit lines by their own headers and stages them per delivery;
+1. parses the batch's visit lines by their own headers and stages them per business date;
 2. recomputes the merged visits, and the per-date clinic totals, of the business dates the batch
    touched only, reading staging with partition pruning;
 3. validates the batch's new-patient lines into an accepted and a rejected sink;
 4. raises one late-arrival alert per delivery that came two or more days after its date.
 
-Every write replaces exactly the partitions a batch produces (by delivery or by business date),
-so when a restart replays the last uncommitted batch it writes the same rows again: each delivery
-is counted once however deliveries are grouped into batches. The checkpoint records which
-manifest files were processed, and the state. A batch reads its own deliveries' lines and the staged
-lines of the dates it touches, nothing else, so its cost doesn't grow with the job's history.
+Every write replaces exactly the partitions a batch produces (its own, or those of the business
+dates it touches), so when a restart replays the last uncommitted batch it writes the same rows
+again: each delivery is counted once however deliveries are grouped into batches. Folders follow
+days and batches, never single deliveries, so a batch of many small deliveries writes few files.
+The checkpoint records which manifest files were processed, and the state; the outputs are numbered
+by its batches, so a new checkpoint needs a new output folder. A batch reads the lines that arrived
+on its deliveries' days and the staged lines of the dates it touches, nothing else, so its cost
+doesn't grow with the job's history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -108,9 +113,14 @@ def _partitions(spark: SparkSession, path: str, column: str, values: Sequence, s
     return spark.read.schema(schema).option("basePath", path).parquet(folders)
 
 
-def _lines(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
-    """Lines of the given deliveries."""
-    return _partitions(spark, path, "delivery_id", ids, "line_no int, line string, delivery_id bigint")
+def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's own rows, in place of those of an earlier attempt at it."""
+    df.hint("rebalance").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def _lines(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """Lines of the deliveries that arrived on the given days."""
+    return _partitions(spark, path, "arrived_on", days, "delivery_id bigint, line_no int, line string, arrived_on date").drop("arrived_on")
 
 
 def number_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -138,9 +148,8 @@ class DropIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch = batch.persist()
-        # The ids of one micro-batch's deliveries: bounded by the manifests per trigger.
-        ids = [r[0] for r in batch.select("delivery_id").collect()]
-        if not ids:
+        days = [r[0] for r in batch.select(F.to_date("arrived_at")).distinct().collect()]
+        if not days:
             batch.unpersist()
             return
         p = self.paths
@@ -148,25 +157,25 @@ class DropIngest:
         ranks = batch.select("delivery_id", "arrived_at", F.col("delivery_rank").alias("_rank"))
         catalog = drops.drop_file_catalog_of(batch.drop("delivery_rank"), None).join(ranks, "delivery_id")
         late = catalog.filter(F.col("days_late") >= LATE_AFTER_DAYS).withColumn("delivery_rank", F.col("_rank"))
-        _replace(
+        _replace_batch(
             late.select("delivery_id", "file_path", "kind", "business_date", "arrived_at", "days_late", "delivery_rank"),
             p.alerts,
-            ["delivery_id"],
+            batch_id,
         )
 
-        # Visits: stage the batch's lines per delivery, then re-merge the business dates touched.
-        visit_lines = _lines(spark, f"{p.landing}/visit_lines", ids)
+        # Visits: stage the batch's lines per business date, then re-merge the business dates touched.
+        visit_lines = _lines(spark, f"{p.landing}/visit_lines", days)
         parsed = drops.visit_line_parse(batch, visit_lines).persist()  # staged, and asked for its dates
         staged = parsed.filter(F.col("status") == "ok").select(
-            "business_date", "site_clinic_id", "delivery_id", "line_no", "file_path", *drops.VISIT_TEXT
+            "business_date", "site_clinic_id", "delivery_id", "line_no", "file_path", *drops.VISIT_TEXT, F.lit(batch_id).alias("batch")
         )
-        _replace(staged, p.staging, ["business_date", "site_clinic_id", "delivery_id"])
+        _replace(staged, p.staging, ["business_date", "batch"])
         dates = [r[0] for r in parsed.select("business_date").distinct().collect() if r[0] is not None]
         parsed.unpersist()
         if dates:
             texts = ", ".join(f"{name} string" for name in drops.VISIT_TEXT)
-            schema = f"line_no int, file_path string, {texts}, business_date date, site_clinic_id bigint, delivery_id bigint"
-            lines = _partitions(spark, p.staging, "business_date", dates, schema).withColumn("status", F.lit("ok"))
+            schema = f"site_clinic_id bigint, delivery_id bigint, line_no int, file_path string, {texts}, business_date date, batch bigint"
+            lines = _partitions(spark, p.staging, "business_date", dates, schema).drop("batch").withColumn("status", F.lit("ok"))
             merged = drops.visit_drop_merge(drops.visit_line_check(lines)).persist()
             _replace(merged, p.merged, ["business_date"])
             totals = merged.groupBy("business_date", "clinic_id").agg(
@@ -175,15 +184,18 @@ class DropIngest:
             _replace(totals, p.totals, ["business_date"])
             merged.unpersist()
 
-        # New patients: validate the batch's lines into the two sinks, per delivery.
-        patient_lines = _lines(spark, f"{p.landing}/patient_lines", ids)
-        validated = drops.patient_drop_validation(drops.patient_line_parse(batch, patient_lines))
-        _replace(validated.filter(F.col("is_valid")), p.accepted, ["delivery_id"])
-        _replace(validated.filter(~F.col("is_valid")), p.rejected, ["delivery_id"])
+        # New patients: validate the batch's lines into the two sinks.
+        patient_lines = _lines(spark, f"{p.landing}/patient_lines", days)
+        validated = drops.patient_drop_validation(drops.patient_line_parse(batch, patient_lines)).persist()
+        _replace_batch(validated.filter(F.col("is_valid")), p.accepted, batch_id)
+        _replace_batch(validated.filter(~F.col("is_valid")), p.rejected, batch_id)
+        validated.unpersist()
         batch.unpersist()
 
     def start(self, max_files_per_trigger: int = 1, available_now: bool = True):
         """Start the stream over the manifests; returns the running query."""
+        if has_table(self.spark, self.paths.alerts) and not has_table(self.spark, f"{self.paths.checkpoint}/offsets", "text"):
+            raise ValueError(f"{self.paths.out} holds the outputs of another checkpoint; a new one needs a new folder")
         stream = (
             self.spark.readStream.schema(DELIVERY_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -232,8 +244,8 @@ class DropIngest:
 
     def late_alerts(self) -> DataFrame:
         schema = (
-            "file_path string, kind string, business_date date, arrived_at timestamp_ntz, days_late int, "
-            "delivery_rank int, delivery_id bigint"
+            "delivery_id bigint, file_path string, kind string, business_date date, arrived_at timestamp_ntz, days_late int, "
+            "delivery_rank int"
         )
         return self.spark.read.schema(schema).parquet(self.paths.alerts).select(
             "delivery_id", "file_path", "kind", "business_date", "arrived_at", "days_late", "delivery_rank"
