@@ -40,3 +40,9 @@ def _folders(path: str) -> list[str]:
 def test_late_alerts_take_one_folder_per_batch(ingest):
     assert sorted((r["delivery_id"], r["days_late"]) for r in ingest.late_alerts().collect()) == [(2, 2), (3, 3)]
     assert _folders(ingest.paths.alerts) == ["batch=0"]
+
+
+def test_visit_text_is_staged_by_date_and_batch(ingest):
+    visits = ingest.merged_visits().collect()
+    assert sorted(r["visit_ts"].minute for r in visits) == [0, 1, 2, 3]
+    assert [_folders(f"{ingest.paths.staging}/{day}") for day in _folders(ingest.paths.staging)] == [["batch=0"]]
