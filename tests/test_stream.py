@@ -46,3 +46,8 @@ def test_visit_text_is_staged_by_date_and_batch(ingest):
     visits = ingest.merged_visits().collect()
     assert sorted(r["visit_ts"].minute for r in visits) == [0, 1, 2, 3]
     assert [_folders(f"{ingest.paths.staging}/{day}") for day in _folders(ingest.paths.staging)] == [["batch=0"]]
+
+
+def test_totals_count_each_delivery_once_after_a_replay(ingest):
+    assert [(r["clinic_id"], r["visits"], int(r["total_charge"])) for r in ingest.daily_clinic_totals().collect()] == [(1, 4, 40)]
+    assert len(_folders(f"{ingest.paths.staging}/business_date=2024-01-02")) == 1
