@@ -51,3 +51,8 @@ def test_visit_text_is_staged_by_date_and_batch(ingest):
 def test_totals_count_each_delivery_once_after_a_replay(ingest):
     assert [(r["clinic_id"], r["visits"], int(r["total_charge"])) for r in ingest.daily_clinic_totals().collect()] == [(1, 4, 40)]
     assert len(_folders(f"{ingest.paths.staging}/business_date=2024-01-02")) == 1
+
+
+def test_patient_split_takes_one_folder_per_batch(ingest):
+    assert sorted((r["delivery_id"], r["is_valid"]) for r in ingest.patient_split().collect()) == [(8, True), (9, False)]
+    assert [_folders(path) for path in (ingest.paths.accepted, ingest.paths.rejected)] == [["batch=0"]] * 2
