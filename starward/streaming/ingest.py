@@ -32,6 +32,7 @@ doesn't grow with the job's history.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -58,6 +59,9 @@ DELIVERY_SCHEMA = T.StructType(
 #: How long a file path's state is kept after its last delivery, in milliseconds.
 SILENT_FOR = 365 * 24 * 3600 * 1000
 
+#: Groups that share a call and a state when deliveries are numbered: a call costs far more than numbering a path.
+PATH_GROUPS = 64
+
 #: Days after its business date from which a delivery raises an alert.
 LATE_AFTER_DAYS = 2
 
@@ -124,18 +128,29 @@ def _lines(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
 
 
 def number_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on a file path's new deliveries with their ``delivery_rank``, in order of arrival."""
-    if state.hasTimedOut:
+    """Pass on the new deliveries of a group of file paths with their ``delivery_rank``, in order of arrival."""
+    seen = {(path, delivery): at for path, delivery, at in zip(*state.get)} if state.exists else {}
+    if not state.hasTimedOut:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrived_at", "delivery_id"])
+        deliveries, ranks = Counter(path for path, _ in seen), []
+        announced = [int(at.timestamp() * 1000) for at in rows["announced_at"]]
+        for path, delivery, at in zip(rows["file_path"].tolist(), rows["delivery_id"].tolist(), announced):
+            is_new = (path, delivery) not in seen
+            deliveries[path] += is_new
+            ranks.append(deliveries[path] if is_new else 0)
+            seen[path, delivery] = at
+        rows = rows[DELIVERY_SCHEMA.names].assign(delivery_rank=pd.Series(ranks, index=rows.index, dtype="int32"))
+        yield rows[rows["delivery_rank"] > 0]
+    last: dict[str, int] = {}
+    for (path, _), at in seen.items():
+        last[path] = max(at, last.get(path, at))
+    watermark = state.getCurrentWatermarkMs()
+    kept = [(path, delivery, at) for (path, delivery), at in seen.items() if last[path] + SILENT_FOR > watermark]
+    if kept:
+        state.update(tuple(map(list, zip(*kept))))
+        state.setTimeoutTimestamp(min(last[path] for path, _, _ in kept) + SILENT_FOR)
+    elif state.exists:
         state.remove()
-        return
-    seen = list(state.get[0]) if state.exists else []
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("delivery_id")
-    announced = rows["announced_at"]
-    rows = rows[~rows["delivery_id"].isin(seen)].sort_values(["arrived_at", "delivery_id"])
-    ranks = range(len(seen) + 1, len(seen) + len(rows) + 1)
-    state.update((seen + [int(i) for i in rows["delivery_id"]],))
-    state.setTimeoutTimestamp(int(announced.max().timestamp() * 1000) + SILENT_FOR)
-    yield rows.drop(columns="announced_at").assign(delivery_rank=pd.Series(ranks, index=rows.index, dtype="int32"))
 
 
 class DropIngest:
@@ -204,10 +219,11 @@ class DropIngest:
         )
         # Timers run on the time of announcement, which never lies behind the watermark: no delivery is ever too late.
         timed = stream.withColumn("announced_at", F.current_timestamp()).withWatermark("announced_at", "1 hour")
-        numbered = timed.groupBy("file_path").applyInPandasWithState(
+        grouped = timed.withColumn("path_group", F.pmod(F.xxhash64("file_path"), F.lit(PATH_GROUPS)))
+        numbered = grouped.groupBy("path_group").applyInPandasWithState(
             number_deliveries,
             T.StructType([*DELIVERY_SCHEMA.fields, T.StructField("delivery_rank", T.IntegerType())]),
-            "seen array<bigint>",
+            "file_path array<string>, delivery_id array<bigint>, announced_at array<bigint>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )

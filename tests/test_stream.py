@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 
 from starward.streaming import DropIngest, IngestPaths
+from starward.streaming.ingest import DELIVERY_SCHEMA, SILENT_FOR, number_deliveries
 
 DAY = dt.datetime(2024, 1, 2, 22)
 VISITS, PATIENTS = "Time,Patient,Doctor,Procedure,Charge", "FName,LName,Email,Address,City,State,ZipCode"
@@ -56,3 +58,42 @@ def test_totals_count_each_delivery_once_after_a_replay(ingest):
 def test_patient_split_takes_one_folder_per_batch(ingest):
     assert sorted((r["delivery_id"], r["is_valid"]) for r in ingest.patient_split().collect()) == [(8, True), (9, False)]
     assert [_folders(path) for path in (ingest.paths.accepted, ingest.paths.rejected)] == [["batch=0"]] * 2
+
+
+class KeptState:
+    """Stands in for the state that a stream keeps for one group of file paths."""
+
+    exists = hasTimedOut = False
+    watermark, timer = 0, None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value, self.exists = value, True
+
+    def remove(self):
+        self.exists = False
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, at):
+        self.timer = at
+
+
+def test_one_call_numbers_the_deliveries_of_many_paths():
+    def announce(*rows, day):
+        frame = pd.DataFrame([(i, path, "north_01", "Visits", VISITS, DAY + dt.timedelta(days=i)) for i, path in rows], columns=DELIVERY_SCHEMA.names)
+        frame["announced_at"] = pd.Timestamp("2024-01-01") + pd.Timedelta(days=day)
+        return [tuple(r) for part in number_deliveries((0,), iter([frame]), state) for r in part[["delivery_id", "delivery_rank"]].to_numpy()]
+
+    state = KeptState()
+    assert announce((3, "a"), (1, "a"), (2, "b"), (1, "a"), day=0) == [(1, 1), (2, 1), (3, 2)]
+    assert announce((3, "a"), (5, "a"), (4, "c"), day=9) == [(4, 1), (5, 3)]
+    state.hasTimedOut, state.watermark = True, state.timer
+    assert list(number_deliveries((0,), iter([]), state)) == []
+    assert set(state.value[0]) == {"a", "c"} and state.timer == state.watermark + 9 * 24 * 3600 * 1000
+    state.watermark += SILENT_FOR
+    assert list(number_deliveries((0,), iter([]), state)) == [] and not state.exists
