@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starward.functions.dates import at_time_of_day
-
 # Accepted email addresses: word characters, dots or hyphens; '@'; dotted labels or '[' and three
 # numbers; an ending of 2 to 4 ASCII letters or 1 to 3 digits; an optional ']'. \w is a Unicode
 # letter, Unicode decimal digit or underscore, and the text must end right after the pattern.
@@ -88,11 +86,7 @@ def visit_charge_ok(text: Column | str) -> Column:
 
 def visit_timestamp(business_date: Column | str, time_text: Column | str) -> Column:
     """Business date plus a valid ``H:mm[:ss]`` time of day."""
-    t = F.trim(_c(time_text))
-    hours = F.regexp_extract(t, VISIT_TIME_PATTERN, 1).try_cast("int")
-    minutes = F.regexp_extract(t, VISIT_TIME_PATTERN, 2).try_cast("int")
-    secs = F.coalesce(F.nullif(F.regexp_extract(t, VISIT_TIME_PATTERN, 3), F.lit("")).try_cast("int"), F.lit(0))
-    return at_time_of_day(business_date, hours * 3600 + minutes * 60 + secs)
+    return F.concat(_c(business_date).cast("string"), F.lit(" "), F.trim(_c(time_text))).try_cast("timestamp_ntz")
 
 
 def id_value(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starward.functions import (
@@ -113,13 +113,18 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["delivery_id", "line_no"])
 
 
+def _computed_once(rows: DataFrame, keep: Sequence[str], computed: Sequence[Column]) -> DataFrame:
+    """The columns ``keep`` and ``computed``. Filters stay behind the explode, so they never repeat what they read."""
+    return rows.select(*keep, F.explode(F.array(F.struct(*computed))).alias("_c")).select(*keep, "_c.*")
+
+
 def visit_line_parse(drop_files: DataFrame, visit_lines: DataFrame) -> DataFrame:
     """Every distinct visit line split at commas and named by its own delivery's header."""
     layouts = drop_layouts(drop_files).select(
         "delivery_id", "file_path", "business_date", F.col("clinic_id").alias("site_clinic_id"), "names", "layout_ok"
     )
-    joined = _distinct_lines(visit_lines).join(layouts, "delivery_id")
-    values = split_plain("line")
+    joined = _distinct_lines(visit_lines).join(layouts, "delivery_id").withColumn("_values", split_plain("line"))
+    values = F.col("_values")
     status = (
         F.when(~F.col("layout_ok"), F.lit("bad_header"))
         .when(F.size(values) != F.size("names"), F.lit("field_count"))
@@ -135,15 +140,8 @@ def visit_line_parse(drop_files: DataFrame, visit_lines: DataFrame) -> DataFrame
         "procedure_text": "procedure",
         "charge_text": "charge",
     }
-    return named.select(
-        "delivery_id",
-        "line_no",
-        "file_path",
-        "business_date",
-        "site_clinic_id",
-        *[F.when(ok, field_named(values, F.col("names"), name)).alias(col) for col, name in fields.items()],
-        "status",
-    )
+    texts = [F.when(ok, field_named(values, F.col("names"), name)).alias(col) for col, name in fields.items()]
+    return _computed_once(named, ["delivery_id", "line_no", "file_path", "business_date", "site_clinic_id"], [*texts, F.col("status")])
 
 
 def visit_line_check(parsed: DataFrame) -> DataFrame:
