@@ -325,22 +325,16 @@ def patient_line_parse(drop_files: DataFrame, patient_lines: DataFrame) -> DataF
     layouts = drop_layouts(drop_files).select(
         "delivery_id", "business_date", F.col("clinic_id").alias("site_clinic_id"), "names", "layout_ok"
     )
-    joined = _distinct_lines(patient_lines).join(layouts, "delivery_id")
-    values = split_quoted("line")
+    joined = _distinct_lines(patient_lines).join(layouts, "delivery_id").withColumn("_values", split_quoted("line"))
+    values = F.col("_values")
     status = (
         F.when(~F.col("layout_ok"), F.lit("bad_header"))
         .when(F.size(values) != len(PATIENT_FIELDS), F.lit("field_count"))
         .otherwise(F.lit("ok"))
     )
     ok = F.col("status") == "ok"
-    return joined.withColumn("status", status).select(
-        "delivery_id",
-        "line_no",
-        "business_date",
-        "site_clinic_id",
-        *[F.when(ok, field_named(values, F.col("names"), name)).alias(name) for name in PATIENT_FIELDS],
-        "status",
-    )
+    texts = [F.when(ok, field_named(values, F.col("names"), name)).alias(name) for name in PATIENT_FIELDS]
+    return _computed_once(joined.withColumn("status", status), ["delivery_id", "line_no", "business_date", "site_clinic_id"], [*texts, F.col("status")])
 
 
 def email_validate(parsed: DataFrame) -> DataFrame:

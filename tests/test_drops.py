@@ -162,3 +162,13 @@ def test_the_report_at_visit_shows_the_snapshot_in_force(spark):
         row = (v.visit_ts.to_pydatetime(), v.patient_id, p["full_name"], p["city"], p["state"], p["zip_code"], v.doctor_id, d["full_name"])
         expected[(*row, v.clinic_id, c["clinic_name"], v.procedure_id, m["procedure_name"], m["charge"], v.charge)] += 1
     assert Counter(map(tuple, queries.visit_report_at_visit(spark, root).collect())) == expected
+
+
+def test_merging_and_validating_split_each_line_once(spark):
+    files = spark.createDataFrame([], "delivery_id long, file_path string, site_code string, kind string, header string, arrived_at timestamp_ntz")
+    lines = spark.createDataFrame([(1, 2, "")], "delivery_id long, line_no int, line string")
+    files = files.unionByName(spark.range(1).select(F.col("id").alias("delivery_id"), *[F.lit(None).cast(files.schema[c].dataType).alias(c) for c in files.columns[1:]]))
+    merged = drops.visit_drop_merge(drops.visit_line_check(drops.visit_line_parse(files, lines)))
+    rejected = drops.patient_drop_validation(drops.patient_line_parse(files, lines)).filter("NOT is_valid")
+    for df, splitter in ((merged, "split(line"), (rejected, "regexp_extract_all(")):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count(splitter) == 1
