@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starward import queries
 from starward.operators import point_in_time_join, splice_snapshot
+from starward.plans.operational import foreign_key_check
 from starward.plans.schedule import LAST_LOAD, LOAD_DATES
 from starward.plans.warehouse import STEPS, Warehouse
 from starward.sources import Tables
@@ -47,6 +48,13 @@ def test_touched_visits_give_the_changes_of_a_full_comparison(spark, root, wareh
         assert changed <= count < warehouse.visits_at(load).count()
 
 
+def test_unknown_ids_are_found_without_reading_every_visit(spark, warehouse):
+    orphans = spark.read.parquet(f"{warehouse.root}/orphans/load_date={LAST_LOAD}")
+    assert rows(orphans) == rows(foreign_key_check(warehouse.tables, LAST_LOAD))
+    unknown = spark.read.parquet(f"{warehouse.root}/_unknown/load_date={LAST_LOAD}")
+    assert {r["missing_id"] for r in orphans.collect()} == {r["id"] for r in unknown.collect()}
+
+
 @pytest.mark.parametrize("table", ["patient_snapshots", "visit_records"])
 def test_a_repeated_load_runs_only_what_the_change_reaches(spark, warehouse, scratch, table):
     assert warehouse.outdated(LAST_LOAD) == []
