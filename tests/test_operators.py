@@ -56,6 +56,13 @@ def test_as_of_latest_version_copies_and_voids(spark):
     assert got == [(loads[0], 1, 10), (loads[1], 1, 11), (loads[1], 4, 40)]
 
 
+def test_as_of_shuffles_the_versions_once(spark):
+    rows = [(i, dt.datetime(2023, 12, 1), "v", False) for i in range(10)]
+    df = spark.createDataFrame(rows, "id bigint, rec timestamp_ntz, v string, void boolean")
+    plan = rebuild_as_of(df, "id", "rec", [dt.date(2024, 1, 1)], void_col="void")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def _brute_pairs(rows):
     out = set()
     for a in rows:
