@@ -48,6 +48,15 @@ def test_touched_visits_give_the_changes_of_a_full_comparison(spark, root, wareh
         assert changed <= count < warehouse.visits_at(load).count()
 
 
+def test_changes_of_the_visit_fact_are_found_without_reading_it(warehouse, scratch):
+    twin = warehouse.branch(warehouse.tables, scratch)
+    del twin._runs["fact_visits"][LAST_LOAD]
+    changes, base = twin._step_fact_visits(LAST_LOAD, "trial")
+    assert base and not any("/fact_visits/" in f for f in changes.inputFiles())
+    stored = warehouse.changes_at("fact_visits", LAST_LOAD, unchanged=False)
+    assert rows(changes.drop("_written")) == rows(stored)
+
+
 def test_unknown_ids_are_found_without_reading_every_visit(spark, warehouse):
     orphans = spark.read.parquet(f"{warehouse.root}/orphans/load_date={LAST_LOAD}")
     assert rows(orphans) == rows(foreign_key_check(warehouse.tables, LAST_LOAD))
