@@ -62,6 +62,17 @@ def test_visit_facts_hold_the_visits_with_four_known_ids(spark, root):
     assert got == restated and got
 
 
+def test_exported_reports_are_compressed_and_complete(spark, root, scratch):
+    counts = {r["report"]: r["rows"] for r in queries.clinic_reports_export(spark, root, scratch, dt.date(2024, 7, 2)).collect()}
+    for report, query in (("patient_visits", queries.rpt_patient_visits), ("doctor_shifts", queries.rpt_doctor_shifts)):
+        folder = os.path.join(scratch, "clinic_reports_2024-07-02", report)
+        files = [name for name in os.listdir(folder) if name.startswith("part-")]
+        assert files and all(name.endswith(".csv.gz") for name in files)
+        expected = query(spark, root)
+        found = spark.read.option("header", True).option("escape", '"').csv(folder)
+        assert found.columns == expected.columns and found.count() == expected.count() == counts[report]
+
+
 def test_a_snapshot_shows_the_warehouse_of_its_day(spark, root):
     rows = queries.warehouse_snapshot_at(spark, root)
     counts = {r["table_name"]: r["count"] for r in rows.groupBy("table_name").count().collect()}
