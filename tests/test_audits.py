@@ -62,6 +62,13 @@ def test_visit_facts_hold_the_visits_with_four_known_ids(spark, root):
     assert got == restated and got
 
 
+def test_reconciliation_compares_all_loads_in_one_pass(spark, root, capsys):
+    found = queries.warehouse_reconciliation(spark, root)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Window [") == 1
+
+
 def test_exported_reports_are_compressed_and_complete(spark, root, scratch):
     counts = {r["report"]: r["rows"] for r in queries.clinic_reports_export(spark, root, scratch, dt.date(2024, 7, 2)).collect()}
     for report, query in (("patient_visits", queries.rpt_patient_visits), ("doctor_shifts", queries.rpt_doctor_shifts)):
