@@ -218,7 +218,7 @@ VISIT_REFERENCES = (
 )
 
 
-def _with_missing(merged: DataFrame, tables: Tables) -> DataFrame:
+def with_missing(merged: DataFrame, tables: Tables) -> DataFrame:
     """Merged visits with ``_missing``, the names of their references that the snapshot in force lacks.
 
     The visits are read once and joined with each reference table; the small ones are broadcast.
@@ -235,7 +235,12 @@ def _with_missing(merged: DataFrame, tables: Tables) -> DataFrame:
 
 def visit_drop_orphans(merged: DataFrame, tables: Tables) -> DataFrame:
     """Merged visits with an id unknown to the snapshot in force on their business date."""
-    return _with_missing(merged, tables).select(*MERGED_COLUMNS, F.explode("_missing").alias("reference"))
+    return orphans_of(with_missing(merged, tables))
+
+
+def orphans_of(checked: DataFrame) -> DataFrame:
+    """One row per visit and reference that it lacks, from visits with ``_missing``."""
+    return checked.select(*MERGED_COLUMNS, F.explode("_missing").alias("reference"))
 
 
 def visit_report_at_visit(visits: DataFrame, tables: Tables) -> DataFrame:
@@ -271,7 +276,7 @@ def held_visits(merged: DataFrame, tables: Tables, loads: Sequence[dt.date]) ->
     ``released_on`` is the first of ``loads`` after the business date whose snapshots know all four
     ids together; null while none does. Loads are few, so each id carries a short list of them.
     """
-    held = _with_missing(merged, tables).filter(F.size("_missing") > 0).select(*MERGED_COLUMNS)
+    held = with_missing(merged, tables).filter(F.size("_missing") > 0).select(*MERGED_COLUMNS)
     dates, known_at = F.array(*[F.lit(d) for d in loads]), None
     for name, col, table, id_col in VISIT_REFERENCES:
         spans = snapshot_in_force(getattr(tables, table), id_col)
@@ -307,9 +312,14 @@ def visits_append(merged: DataFrame, orphans: DataFrame, base: int) -> DataFrame
     appends nothing.
     """
     bad = orphans.select(*MERGED_COLUMNS).distinct()
+    return checked_visits_append(merged, merged.join(bad, MERGED_COLUMNS, "left_anti"), base)
+
+
+def checked_visits_append(merged: DataFrame, known: DataFrame, base: int) -> DataFrame:
+    """``visits_append`` where ``known``, the merged visits whose references all exist, is at hand."""
     failed = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in MERGED_COLUMNS])
     unconverted = merged.filter(failed).select("business_date").distinct()
-    clean = merged.filter(~failed).join(unconverted, "business_date", "left_anti").join(bad, MERGED_COLUMNS, "left_anti")
+    clean = known.filter(~failed).join(unconverted, "business_date", "left_anti")
     return _ids_by_date(clean, _VISIT_ORDER, base, "visit_id").select("visit_id", *MERGED_COLUMNS)
 
 

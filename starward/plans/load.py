@@ -194,6 +194,18 @@ def append_visits(merged: DataFrame, orphans: DataFrame, visit_records: DataFram
     return _read_back(rows, f"{out}/visits")
 
 
+def append_checked_visits(checked: DataFrame, visit_records: DataFrame, dates: DataFrame, out: str) -> DataFrame:
+    """``append_visits`` for stored visits that carry the references they lack.
+
+    The numbering reads its rows twice; this way it neither checks references again nor has to find
+    the orphans among all visits.
+    """
+    base = _first_id(f"{out}/_first_ids/visits", visit_records, "visit_id")
+    rows = drops.checked_visits_append(checked, checked.filter(F.size("_missing") == 0), base)
+    _replace_dates(rows, f"{out}/visits", dates)
+    return _read_back(rows, f"{out}/visits")
+
+
 def release_held_visits(merged: DataFrame, tables: Tables, loads: Sequence[dt.date], out: str) -> DataFrame:
     """Append held-back visits once a load knows all their ids; returns every held visit with its release date.
 

@@ -148,6 +148,22 @@ def test_a_date_with_an_unconvertible_visit_appends_nothing(spark):
     assert rows[0]["visit_id"] > 99
 
 
+def test_checked_visits_append_without_looking_for_orphans_again(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from starward.plans.load import append_checked_visits
+
+    schema = "business_date date, visit_ts timestamp_ntz, clinic_id bigint, patient_id bigint, doctor_id bigint, procedure_id bigint, charge decimal(19,4), _missing array<string>"
+    d1, d2, t = dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.datetime(2024, 1, 2, 9, 0)
+    rows = [(d1, t, 1, 2, 3, 4, Decimal(10), []), (d1, t, 1, 9, 3, 4, None, ["patient"]), (d2, t, 1, 2, 3, 4, Decimal(11), []), (d2, t, 1, 9, 3, 4, Decimal(12), ["patient"])]
+    checked = spark.createDataFrame(rows, schema)
+    records = spark.createDataFrame([(100,)], "visit_id bigint")
+    found = append_checked_visits(checked, records, checked.select("business_date").distinct(), scratch).collect()
+    assert [(r["business_date"], r["charge"]) for r in found] == [(d2, Decimal(11))]  # the other date holds a visit that didn't convert
+    assert found[0]["visit_id"] > 100
+
+
 def test_the_report_at_visit_shows_the_snapshot_in_force(spark):
     root = os.path.join(data_root(), "sf0.001")
     visits = queries.visits_append(spark, root).toPandas()
